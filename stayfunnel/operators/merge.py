@@ -5,7 +5,8 @@ A :class:`BucketedTable` is a Parquet folder partitioned by
 buckets its keys hash to: those partitions are read, combined with the
 batch, materialised with ``checkpoint()`` (which also cuts the plan's link
 to the files about to be replaced) and written back with dynamic partition
-overwrite. Every other bucket is left as it is.
+overwrite. Every other bucket is left as it is. Rows are clustered by
+bucket before each write, so a bucket is written by one task as one file.
 
 All merges here are idempotent: applying the same batch twice gives the
 same table, so a micro-batch that is replayed after a failure does no harm.
@@ -58,7 +59,8 @@ class BucketedTable:
 
     def write_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.with_bucket(rows).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self.with_bucket(rows).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET) \
+            .parquet(self.path)
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Overwrite exactly the buckets present in ``rows`` (which carry ``bucket``)."""
@@ -78,7 +80,7 @@ class BucketedTable:
         if self.exists():
             stored = self.read(touched).select(BUCKET, id_col)
             batch = batch.join(stored, [BUCKET, id_col], "left_anti")
-        batch.checkpoint().write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        batch.repartition(BUCKET).checkpoint().write.mode("append").partitionBy(BUCKET).parquet(self.path)
         return touched
 
     def upsert(self, rows: DataFrame) -> None:
@@ -91,10 +93,10 @@ class BucketedTable:
             old = self.read(touched).select(*batch.columns)
             batch = old.join(batch.select(*self.keys, BUCKET), [*self.keys, BUCKET], "left_anti") \
                        .unionByName(batch)
-        self.replace_buckets(batch.checkpoint())
+        self.replace_buckets(batch.repartition(BUCKET).checkpoint())
 
     def recompute(self, touched: list[int], build) -> None:
         """Replace the given buckets by ``build(touched)`` (rows without ``bucket``)."""
         if not touched:
             return
-        self.replace_buckets(self.with_bucket(build(touched)).checkpoint())
+        self.replace_buckets(self.with_bucket(build(touched)).repartition(BUCKET).checkpoint())

@@ -33,7 +33,7 @@ def keyed_searches(search_log: DataFrame) -> DataFrame:
              .select(session_key().alias("session_key"), "search_id", "user_name", "ts",
                      lead_days().alias("lead"), "city_name", booked_flag().alias("booked"))
              .where(F.col("session_key").isNotNull()))
-    return keyed.repartition("session_key").dropDuplicates(["session_key", "search_id"])
+    return keyed.repartition("session_key").distinct()
 
 
 def _instant_rollup(keyed: DataFrame) -> DataFrame:
@@ -100,7 +100,7 @@ def keyed_bookings(booking_log: DataFrame) -> DataFrame:
                     hotel_key().alias("hotel_key"),
                     nightly_price(parse_amount("booking_amount"), "room_nights").alias("nightly_price"))
             .where(F.col("session_key").isNotNull())
-            .dropDuplicates(["booking_id"]))
+            .distinct())
 
 
 def session_bookings(search_log: DataFrame, booking_log: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def _extreme_bookings(booking_log: DataFrame, pick, name: str) -> DataFrame:
     extreme = timed.groupBy("user_name").agg(pick("ts").alias("ts"))
     return (timed.join(extreme, ["user_name", "ts"], "inner")
             .select("user_name", "booking_id", F.col("ts").alias(name))
-            .dropDuplicates(["booking_id"]))
+            .distinct())
 
 
 def first_bookings(booking_log: DataFrame) -> DataFrame:

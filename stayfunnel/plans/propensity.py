@@ -21,6 +21,8 @@ Both are NULL when the test part has a single class.
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -42,6 +44,11 @@ LEAK_FREE_FEATURES = ["searches", "city_search", "ap_bucket_n"]
 ENCODED_COLUMNS = ["pscore", "searches", "fav_city", "city_search"] + [f"{c}_n" for c in CATEGORY_COLUMNS]
 METRIC_COLUMNS = ["n_rows", "n_dropped", "n_train", "n_test", "auc_hard", "auc_score"]
 
+# Rows per partition of the cached training data: each solver iteration runs
+# one task per partition, so tiny inputs use few partitions and large inputs
+# use the whole cluster.
+ROWS_PER_TRAINING_PARTITION = 200_000
+
 # Model settings: at most 100 iterations, regularisation 0.02, elastic-net mixing 0.8.
 LR_PARAMS = {"maxIter": 100, "regParam": 0.02, "elasticNetParam": 0.8, "family": "binomial"}
 
@@ -109,6 +116,11 @@ def train_propensity(features: DataFrame, feature_cols=DEFAULT_FEATURES, seed: i
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
     coded = assign_split(assembler.transform(encoder.transform(features)), key, seed, test_share)
     coded = coded.withColumn("label", F.col("pscore").cast("double"))
+    spark = features.sparkSession
+    wanted = max(1, min(spark.sparkContext.defaultParallelism * 2,
+                        math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+    if wanted < coded.rdd.getNumPartitions():
+        coded = coded.coalesce(wanted)
     coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
     parts = {r["part"]: (r["n"], r["p"] or 0)
              for r in coded.groupBy("part").agg(F.count(F.lit(1)).alias("n"),

@@ -41,8 +41,8 @@ class ProfileStore:
 
     def initialize(self, search_log: DataFrame, booking_log: DataFrame) -> None:
         """Store the history and its profile, replacing any previous store."""
-        s = search_log.where(F.col("user_name").isNotNull()).select(*SEARCH_COLUMNS).dropDuplicates(["search_id"])
-        b = booking_log.where(F.col("user_name").isNotNull()).select(*BOOKING_COLUMNS).dropDuplicates(["booking_id"])
+        s = search_log.where(F.col("user_name").isNotNull()).select(*SEARCH_COLUMNS).distinct()
+        b = booking_log.where(F.col("user_name").isNotNull()).select(*BOOKING_COLUMNS).distinct()
         self.searches.write_all(s)
         self.bookings.write_all(b)
         stored_s = self.searches.read().select(*SEARCH_COLUMNS)
