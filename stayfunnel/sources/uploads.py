@@ -7,8 +7,8 @@ parsing stays inside the JVM. A file's header reaches its data lines through
 an equi-join on the file name; a huge file is split by AQE's skew handling.
 
 Fields are typed leniently -- anything that is not a valid value becomes
-NULL -- and lines lacking a required field go to a quarantine table with the
-reason instead of being silently dropped.
+NULL -- and lines lacking a required field are kept, with the reason, in the
+quarantined part of the stored table instead of being silently dropped.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfunnel.functions import parse_date, parse_timestamp, parse_whole_int
-from stayfunnel.plans.profile import write_table
 from stayfunnel.session import fresh_dir
 from stayfunnel.tables import Tables
 
@@ -79,36 +78,55 @@ def parse_upload_lines(upload_lines: DataFrame, prefix: str, fields) -> DataFram
     return data.select("file_name", "line_no", "line", *typed)
 
 
-def _validate(parsed: DataFrame, required: list[str]) -> DataFrame:
+def check_upload_lines(upload_lines: DataFrame, prefix: str, fields, required: list[str],
+                       defaults: dict) -> DataFrame:
+    """Every data line with its typed fields, ``reason`` and ``status``.
+
+    ``reason`` lists the missing required fields ('' when none); ``status``
+    is 'accepted' or 'quarantined'. Defaults fill missing optional fields.
+    """
+    parsed = parse_upload_lines(upload_lines, prefix, fields)
     reasons = [F.when(F.col(c).isNull(), F.lit(f"missing_{c}")) for c in required]
-    return parsed.withColumn("reason", F.concat_ws(",", *reasons))
+    reason = F.concat_ws(",", *reasons)
+    typed = [F.coalesce(F.col(n), F.lit(defaults[n])).cast(_sql_type(k)).alias(n) if n in defaults
+             else F.col(n) for n, k in fields]
+    return parsed.select("file_name", "line_no", "line", *typed, reason.alias("reason"),
+                         F.when(reason == "", "accepted").otherwise("quarantined").alias("status"))
 
 
 def ingest_uploads(upload_lines: DataFrame, prefix: str, fields, required: list[str],
-                   defaults: dict) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, quarantined lines with the reason) of one kind of upload."""
-    checked = _validate(parse_upload_lines(upload_lines, prefix, fields), required)
-    accepted = (checked.where(F.col("reason") == "")
-                .select("file_name", "line_no",
-                        *[F.coalesce(F.col(n), F.lit(defaults[n])).cast(_sql_type(k)).alias(n)
-                          if n in defaults else F.col(n) for n, k in fields]))
-    rejected = checked.where(F.col("reason") != "").select("file_name", "line_no", "line", "reason")
-    return accepted, rejected
+                   defaults: dict, output: str) -> tuple[DataFrame, DataFrame]:
+    """Store checked lines under ``output`` and return (accepted rows, quarantined lines).
+
+    All lines are written in one pass, partitioned by status, and the two
+    results are read back by partition. Filtering the parsed lines directly
+    would let the optimizer push the filter below the parse and re-parse
+    each line once per field the filter touches.
+    """
+    checked = check_upload_lines(upload_lines, prefix, fields, required, defaults)
+    checked.write.mode("overwrite").partitionBy("status").parquet(output)
+    stored = upload_lines.sparkSession.read.schema(checked.schema).parquet(output)
+    accepted = stored.where(F.col("status") == "accepted") \
+                     .select("file_name", "line_no", *[n for n, _ in fields])
+    quarantined = stored.where(F.col("status") == "quarantined") \
+                        .select("file_name", "line_no", "line", "reason")
+    return accepted, quarantined
 
 
 def _sql_type(kind: str) -> str:
     return {"int": "int", "text": "string", "date": "date", "timestamp": "timestamp_ntz"}[kind]
 
 
-def ingest_search_uploads(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_search_uploads(upload_lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Accepted uploaded searches (missing booked flag = 1) and quarantined lines."""
-    return ingest_uploads(upload_lines, "searches/", SEARCH_FIELDS, SEARCH_REQUIRED, {"bounced_at": 1})
+    return ingest_uploads(upload_lines, "searches/", SEARCH_FIELDS, SEARCH_REQUIRED, {"bounced_at": 1},
+                          output)
 
 
-def ingest_booking_uploads(upload_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_booking_uploads(upload_lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
     """Accepted uploaded bookings (missing amount = 99) and quarantined lines."""
     return ingest_uploads(upload_lines, "bookings/", BOOKING_FIELDS, BOOKING_REQUIRED,
-                          {"booking_amount": 99})
+                          {"booking_amount": 99}, output)
 
 
 def user_search_counts_from_text(upload_lines: DataFrame,
@@ -127,19 +145,17 @@ def user_search_counts_from_text(upload_lines: DataFrame,
 
 
 def _ingest_job(spark, folder, ingest, name, output):
-    out = output or fresh_dir(spark, name)
-    accepted, rejected = ingest(Tables(spark, folder).upload_lines)
-    write_table(rejected, f"{out}/quarantine")
-    return write_table(accepted, f"{out}/accepted")
+    accepted, _ = ingest(Tables(spark, folder).upload_lines, output or fresh_dir(spark, name))
+    return accepted
 
 
 def ingest_search_uploads_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse uploaded search files; store accepted rows and the quarantine."""
+    """Parse uploaded search files; store accepted and quarantined lines; return accepted."""
     return _ingest_job(spark, folder, ingest_search_uploads, "search_uploads", output)
 
 
 def ingest_booking_uploads_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse uploaded booking files; store accepted rows and the quarantine."""
+    """Parse uploaded booking files; store accepted and quarantined lines; return accepted."""
     return _ingest_job(spark, folder, ingest_booking_uploads, "booking_uploads", output)
 
 

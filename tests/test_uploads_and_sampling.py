@@ -73,17 +73,17 @@ def brute_force_ingest(lines: pd.DataFrame, prefix, fields, required, defaults):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("kind", ["searches", "bookings"])
-def test_ingest_matches_python_csv_parser(spark, kind, scale):
+def test_ingest_matches_python_csv_parser(spark, kind, scale, scratch):
     folder = data_dir(scale)
     lines = pd.read_parquet(f"{folder}/upload_lines.parquet")
     if kind == "searches":
         expected = brute_force_ingest(lines, "searches/", uploads.SEARCH_FIELDS, uploads.SEARCH_REQUIRED,
                                       {"bounced_at": 1})
-        accepted, rejected = uploads.ingest_search_uploads(Tables(spark, folder).upload_lines)
+        accepted, rejected = uploads.ingest_search_uploads(Tables(spark, folder).upload_lines, scratch)
     else:
         expected = brute_force_ingest(lines, "bookings/", uploads.BOOKING_FIELDS, uploads.BOOKING_REQUIRED,
                                       {"booking_amount": 99})
-        accepted, rejected = uploads.ingest_booking_uploads(Tables(spark, folder).upload_lines)
+        accepted, rejected = uploads.ingest_booking_uploads(Tables(spark, folder).upload_lines, scratch)
     got = sorted((tuple(r) for r in accepted.collect()), key=lambda r: (r[0], r[1]))
     assert len(got) == len(expected)
     assert got == expected
@@ -95,7 +95,7 @@ def test_ingest_job_writes_accepted_and_quarantine(spark, scratch):
     out = f"{scratch}/uploads"
     accepted = uploads.ingest_search_uploads_job(spark, data_dir("sf0.01"), output=out)
     assert accepted.count() > 0
-    assert spark.read.parquet(f"{out}/quarantine").count() > 0
+    assert spark.read.parquet(out).where("status = 'quarantined'").count() > 0
 
 
 def _exact(folder, sql):
