@@ -3,8 +3,8 @@
 A :class:`BucketedTable` is a Parquet folder partitioned by
 ``bucket = pmod(xxhash64(keys), n)``. Merging a batch touches only the
 buckets its keys hash to: those partitions are read, combined with the
-batch, materialised with ``checkpoint()`` (which also cuts the plan's link
-to the files about to be replaced) and written back with dynamic partition
+batch, materialised in the checkpoint folder (which also cuts the plan's
+link to the files about to be replaced) and written back with dynamic partition
 overwrite. Every other bucket is left as it is. Rows are clustered by
 bucket before each write, so a bucket is written by one task as one file.
 
@@ -17,16 +17,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayfunnel.session import materialize
+
 BUCKET = "bucket"
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """One bucket per shuffle partition: the cluster's own sizing of a keyed stage.
+
+    A table is only ever created with one bucket count; pass ``buckets``
+    explicitly to reopen a table created under another setting.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 class BucketedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64,
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None,
                  schema: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets
+        self.buckets = buckets or default_buckets(spark)
         self.schema = schema
 
     def bucket_of(self) -> F.Column:
@@ -80,7 +91,8 @@ class BucketedTable:
         if self.exists():
             stored = self.read(touched).select(BUCKET, id_col)
             batch = batch.join(stored, [BUCKET, id_col], "left_anti")
-        batch.repartition(BUCKET).checkpoint().write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        # an append adds files and never replaces the ones this plan reads
+        batch.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)
         return touched
 
     def upsert(self, rows: DataFrame) -> None:
@@ -93,10 +105,10 @@ class BucketedTable:
             old = self.read(touched).select(*batch.columns)
             batch = old.join(batch.select(*self.keys, BUCKET), [*self.keys, BUCKET], "left_anti") \
                        .unionByName(batch)
-        self.replace_buckets(batch.repartition(BUCKET).checkpoint())
+        self.replace_buckets(materialize(batch.repartition(BUCKET)))
 
     def recompute(self, touched: list[int], build) -> None:
         """Replace the given buckets by ``build(touched)`` (rows without ``bucket``)."""
         if not touched:
             return
-        self.replace_buckets(self.with_bucket(build(touched)).repartition(BUCKET).checkpoint())
+        self.replace_buckets(materialize(self.with_bucket(build(touched)).repartition(BUCKET)))

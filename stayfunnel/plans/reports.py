@@ -39,9 +39,16 @@ def _conversion(df: DataFrame, keys: list[str], extra=()) -> DataFrame:
 def conversion_by_city_type(search_log: DataFrame, city_master: DataFrame) -> DataFrame:
     """Search booking rate and searchers for business versus leisure cities."""
     s = distinct_searches(search_log.select("search_id", "city_id", "bounced_at", "user_name"))
-    typed = (s.join(_city_types(city_master), "city_id", "left")
+    # one row per city and searcher before the dimension join: a popular city
+    # reaches the join as its distinct searchers, not as all of its searches
+    per_user = (s.groupBy("city_id", "user_name")
+                .agg(F.count(F.lit(1)).alias("n"), F.sum(booked_flag()).alias("b")))
+    typed = (per_user.join(_city_types(city_master), "city_id", "left")
              .withColumn("city_type", F.coalesce("city_type", F.lit("NA"))))
-    return (_conversion(typed, ["city_type"], [F.count_distinct("user_name").alias("searchers")])
+    return (typed.groupBy("city_type")
+            .agg(F.sum("n").alias("searches"), F.sum("b").cast("long").alias("booked"),
+                 F.count_distinct("user_name").alias("searchers"))
+            .withColumn("rate", _rate())
             .select("city_type", "searches", "booked", "rate", "searchers"))
 
 
@@ -135,15 +142,18 @@ def monthly_revenue_by_city_type(booking_log: DataFrame, city_master: DataFrame)
     """Bookings, room nights and revenue per month and city type."""
     b = (_priced_bookings(booking_log.select("booking_id", "city_id", "ts", "room_nights",
                                              "booking_amount"))
-         .where(F.col("ts").isNotNull())
-         .join(_city_types(city_master), "city_id", "left"))
+         .where(F.col("ts").isNotNull()))
+    # sums per city and month first; only those rows meet the city dimension
+    per_city = (b.groupBy("city_id", month_start("ts").alias("month"))
+                .agg(F.count(F.lit(1)).alias("bookings"), F.sum("room_nights").alias("room_nights"),
+                     F.sum("amount").alias("revenue"), F.count("amount").alias("priced")))
+    typed = per_city.join(_city_types(city_master), "city_id", "left")
     zero = F.lit(0).cast("long")
-    return (b.groupBy(month_start("ts").alias("month"),
-                      F.coalesce("city_type", F.lit("NA")).alias("city_type"))
-            .agg(F.count(F.lit(1)).alias("bookings"),
+    return (typed.groupBy("month", F.coalesce("city_type", F.lit("NA")).alias("city_type"))
+            .agg(F.sum("bookings").alias("bookings"),
                  F.coalesce(F.sum("room_nights").cast("long"), zero).alias("room_nights"),
-                 F.coalesce(F.sum("amount").cast("long"), zero).alias("revenue"),
-                 F.count("amount").alias("priced")))
+                 F.coalesce(F.sum("revenue").cast("long"), zero).alias("revenue"),
+                 F.sum("priced").alias("priced")))
 
 
 def top_hotels_by_revenue(booking_log: DataFrame, k: int = 3) -> DataFrame:
@@ -163,17 +173,31 @@ def top_hotels_by_revenue(booking_log: DataFrame, k: int = 3) -> DataFrame:
 def nightly_occupancy(booking_log: DataFrame) -> DataFrame:
     """Booked stays and arrivals per city and night.
 
-    Each booking is expanded into the nights it occupies (check-in up to the
-    night before check-out), a bounded explode of at most the stay length.
+    A stay adds +1 on its check-in day and -1 on its check-out day. Those
+    events are counted per city and day, a running sum over each city's
+    event days (at most two per calendar day) gives the stays in force, and
+    only then is each occupied interval expanded into its nights. The work
+    follows the number of occupied city-nights, not bookings times stay
+    length, so a corrupt multi-year stay cannot blow up the job.
     """
     b = (distinct_bookings(booking_log.select("booking_id", "city_id", "check_in", "check_out"))
          .where(F.col("city_id").isNotNull() & (F.col("check_out") > F.col("check_in"))))
-    nights = b.select("city_id", "check_in",
-                      F.explode(F.sequence("check_in", F.date_sub("check_out", 1))).alias("night"))
-    return (nights.groupBy("city_id", "night")
-            .agg(F.count(F.lit(1)).alias("stays"),
-                 F.sum(F.when(F.col("night") == F.col("check_in"), 1).otherwise(0)).cast("long")
-                 .alias("arrivals")))
+    events = (b.select("city_id", F.col("check_in").alias("day"), F.lit(1).alias("delta"),
+                       F.lit(1).alias("arrival"))
+              .unionByName(b.select("city_id", F.col("check_out").alias("day"), F.lit(-1).alias("delta"),
+                                    F.lit(0).alias("arrival"))))
+    per_day = (events.groupBy("city_id", "day")
+               .agg(F.sum("delta").alias("delta"), F.sum("arrival").alias("arrivals")))
+    w = Window.partitionBy("city_id").orderBy("day")
+    per_day = (per_day
+               .withColumn("stays", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("next_day", F.lead("day").over(w)))
+    nights = (per_day.where(F.col("stays") > 0)
+              .select("city_id", "day", "stays", "arrivals",
+                      F.explode(F.sequence("day", F.date_sub("next_day", 1))).alias("night")))
+    return nights.select(
+        "city_id", "night", F.col("stays").cast("long").alias("stays"),
+        F.when(F.col("night") == F.col("day"), F.col("arrivals")).otherwise(0).cast("long").alias("arrivals"))
 
 
 def nightly_price_bands(booking_log: DataFrame) -> DataFrame:

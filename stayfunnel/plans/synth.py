@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from stayfunnel.functions import surrogate_id, uniform, uniform_int, weighted_choice
 from stayfunnel.operators.sampling import DEFAULT_SEED, dense_index, draw_from, inject_nulls
-from stayfunnel.session import work_dir
+from stayfunnel.session import materialize, work_dir
 from stayfunnel.tables import SEARCH_LOG, Tables
 
 # The five hotel names every generated city gets.
@@ -41,7 +41,7 @@ def dimension_index(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     once in the checkpoint folder (which also cuts its lineage).
     """
     rows = df.where(F.col(key).isNotNull()).dropDuplicates([key])
-    indexed = dense_index(rows, key).checkpoint()
+    indexed = materialize(dense_index(rows, key))
     return indexed, indexed.count()
 
 
@@ -155,7 +155,7 @@ def build_dataset(spark: SparkSession, travelers: DataFrame, city_master: DataFr
     work_dir(spark)
     users, n_users = dimension_index(travelers.select("user_name"), "user_name")
     cities, n_cities = dimension_index(city_master.select("city_name", "city_type", "city_id"), "city_id")
-    hotels = dense_index(expand_hotels(cities, seed=seed), "hotel_uuid").checkpoint()
+    hotels = materialize(dense_index(expand_hotels(cities, seed=seed), "hotel_uuid"))
     n_hotels = n_cities * len(HOTEL_NAMES)
     n_independent = searches_per_user * n_users
     independent = independent_searches(spark, n_independent, users, n_users, cities, n_cities, at, seed)

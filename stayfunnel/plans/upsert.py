@@ -29,7 +29,7 @@ BOOKING_COLUMNS = ["booking_id", "user_name", "ts"]
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, buckets: int | None = None):
         work_dir(spark)
         self.spark = spark
         self.as_of = as_of

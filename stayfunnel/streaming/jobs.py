@@ -129,7 +129,7 @@ def keyed_search_rows(searches: DataFrame) -> DataFrame:
 class SessionStore:
     """Stored distinct keyed searches and the session table, bucketed by session key."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         work_dir(spark)
         self.rows = BucketedTable(spark, f"{root}/searches", ["session_key"], buckets)
         self.sessions = BucketedTable(spark, f"{root}/sessions", ["session_key"], buckets)
