@@ -6,7 +6,9 @@ buckets its keys hash to: those partitions are read, combined with the
 batch, materialised in the checkpoint folder (which also cuts the plan's
 link to the files about to be replaced) and written back with dynamic partition
 overwrite. Every other bucket is left as it is. Rows are clustered by
-bucket before each write, so a bucket is written by one task as one file.
+bucket before each write with a ``rebalance`` hint: a normal bucket is
+written by one task as one file, and AQE splits a bucket that holds a very
+heavy key over several tasks.
 
 All merges here are idempotent: applying the same batch twice gives the
 same table, so a micro-batch that is replayed after a failure does no harm.
@@ -31,6 +33,10 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    return rows.hint("rebalance", BUCKET)
+
+
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None,
                  schema: str | None = None):
@@ -70,8 +76,7 @@ class BucketedTable:
 
     def write_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self.with_bucket(rows).repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET) \
-            .parquet(self.path)
+        _clustered(self.with_bucket(rows)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Overwrite exactly the buckets present in ``rows`` (which carry ``bucket``)."""
@@ -92,7 +97,7 @@ class BucketedTable:
             stored = self.read(touched).select(BUCKET, id_col)
             batch = batch.join(stored, [BUCKET, id_col], "left_anti")
         # an append adds files and never replaces the ones this plan reads
-        batch.repartition(BUCKET).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        _clustered(batch).write.mode("append").partitionBy(BUCKET).parquet(self.path)
         return touched
 
     def upsert(self, rows: DataFrame) -> None:
@@ -105,10 +110,10 @@ class BucketedTable:
             old = self.read(touched).select(*batch.columns)
             batch = old.join(batch.select(*self.keys, BUCKET), [*self.keys, BUCKET], "left_anti") \
                        .unionByName(batch)
-        self.replace_buckets(materialize(batch.repartition(BUCKET)))
+        self.replace_buckets(materialize(_clustered(batch)))
 
     def recompute(self, touched: list[int], build) -> None:
         """Replace the given buckets by ``build(touched)`` (rows without ``bucket``)."""
         if not touched:
             return
-        self.replace_buckets(materialize(self.with_bucket(build(touched)).repartition(BUCKET)))
+        self.replace_buckets(materialize(_clustered(self.with_bucket(build(touched)))))

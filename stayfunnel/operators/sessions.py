@@ -1,12 +1,13 @@
 """Roll searches up into sessions.
 
 A session is one user's searches made on one day for one check-in day; its
-key is ``user#search-day#check-in``. The roll-up has three levels (search
-instant and city, search instant, session), all keyed by a superset of the
-session key. The searches are therefore hash-partitioned by session key once,
-and every later aggregate, and the join to bookings, reuses that partitioning
-without another shuffle. Copies of a search land in the same partition and
-are dropped there.
+key is ``user#search-day#check-in``. The roll-up is a stack of hash
+aggregates -- distinct searches, then per search instant and city, per
+search instant, and per session -- each with a map-side partial step. No
+exchange ever carries the uncombined rows of one key, so neither a session
+holding a large share of all searches nor a search re-sent a great many
+times can load a single task; the price is one exchange per level, each
+smaller than the last.
 
 Per-instant maxima are kept on purpose: ``searches`` is the largest number of
 searches sharing one timestamp, so searches minutes apart give 1.
@@ -25,15 +26,16 @@ SESSION_COLUMNS = ["user_name", "session_key", "city_search", "ap_period",
 
 
 def keyed_searches(search_log: DataFrame) -> DataFrame:
-    """Distinct searches with a non-NULL session key, clustered by that key.
+    """Distinct searches with a non-NULL session key.
 
     Columns: session_key, search_id, user_name, ts, lead, city_name, booked.
+    Copies are equal rows, so ``distinct`` collapses them map-side.
     """
-    keyed = (search_log
-             .select(session_key().alias("session_key"), "search_id", "user_name", "ts",
-                     lead_days().alias("lead"), "city_name", booked_flag().alias("booked"))
-             .where(F.col("session_key").isNotNull()))
-    return keyed.repartition("session_key").distinct()
+    return (search_log
+            .select(session_key().alias("session_key"), "search_id", "user_name", "ts",
+                    lead_days().alias("lead"), "city_name", booked_flag().alias("booked"))
+            .where(F.col("session_key").isNotNull())
+            .distinct())
 
 
 def _instant_rollup(keyed: DataFrame) -> DataFrame:

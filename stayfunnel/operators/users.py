@@ -54,11 +54,11 @@ def user_booking_stats(search_log: DataFrame, booking_log: DataFrame) -> DataFra
 
 
 def _extreme_bookings(booking_log: DataFrame, pick, name: str) -> DataFrame:
-    timed = booking_log.select("booking_id", "user_name", "ts").where(F.col("ts").isNotNull())
+    timed = distinct_bookings(booking_log.select("booking_id", "user_name", "ts")
+                              .where(F.col("ts").isNotNull()))
     extreme = timed.groupBy("user_name").agg(pick("ts").alias("ts"))
     return (timed.join(extreme, ["user_name", "ts"], "inner")
-            .select("user_name", "booking_id", F.col("ts").alias(name))
-            .distinct())
+            .select("user_name", "booking_id", F.col("ts").alias(name)))
 
 
 def first_bookings(booking_log: DataFrame) -> DataFrame:

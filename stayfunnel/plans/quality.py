@@ -98,7 +98,7 @@ def orphan_bookings(booking_log: DataFrame, search_log: DataFrame) -> DataFrame:
     cols = ["booking_id", "user_name", "ts", "city_id"]
     no_id = b.where(F.col("search_id").isNull()).select(*cols, F.lit("no_search_id").alias("reason"))
     unknown = (b.where(F.col("search_id").isNotNull())
-               .join(search_log.select("search_id"), "search_id", "left_anti")
+               .join(search_log.select("search_id").distinct(), "search_id", "left_anti")
                .select(*cols, F.lit("unknown_search").alias("reason")))
     return no_id.unionByName(unknown)
 
@@ -107,7 +107,7 @@ def booked_searches_without_booking(search_log: DataFrame, booking_log: DataFram
     """Searches flagged as booked that no booking names."""
     booked = distinct_searches(search_log.where(F.col("bounced_at") == 0)
                                .select("search_id", "user_name", "ts", "city_id"))
-    named = booking_log.where(F.col("search_id").isNotNull()).select("search_id")
+    named = booking_log.where(F.col("search_id").isNotNull()).select("search_id").distinct()
     return booked.join(named, "search_id", "left_anti")
 
 

@@ -17,10 +17,15 @@ def tables(spark):
     return Tables(spark, data_dir("sf0.01"))
 
 
-def test_sessions_shuffle_once_and_never_join(tables):
+def test_sessions_combine_map_side_before_every_shuffle_and_never_join(tables):
     plan = _plan(S.sessions(tables.search_log))
-    assert plan.count("Exchange") == 1
     assert "Join" not in plan
+    assert "REPARTITION" not in plan
+    # every exchange is fed by a map-side aggregate (the final one sits above it)
+    lines = [ln.strip() for ln in plan.splitlines()]
+    for i, ln in enumerate(lines):
+        if "Exchange hashpartitioning" in ln:
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
 
 
 def test_no_python_or_cartesian_in_core_jobs(spark, tables):
