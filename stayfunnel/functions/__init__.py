@@ -7,8 +7,9 @@ from stayfunnel.functions.buckets import (
 from stayfunnel.functions.draws import surrogate_id, uniform, uniform_int, weighted_choice
 from stayfunnel.functions.keys import hotel_key, session_key, session_user
 from stayfunnel.functions.values import (
-    days_between, iso_weekday, lead_days, month_start, nightly_price, parse_amount,
-    parse_date, parse_timestamp, parse_whole_int, room_nights, safe_ratio,
+    days_between, inactivity_ratio, iso_weekday, lead_days, mean_booking_gap, month_start,
+    nightly_price, parse_amount, parse_date, parse_timestamp, parse_whole_int, recency_days,
+    room_nights, safe_ratio,
 )
 
 __all__ = [
@@ -16,7 +17,7 @@ __all__ = [
     "lead_bucket", "loyalty_bucket", "orientation_flag", "price_bucket",
     "surrogate_id", "uniform", "uniform_int", "weighted_choice",
     "hotel_key", "session_key", "session_user",
-    "days_between", "iso_weekday", "lead_days", "month_start", "nightly_price",
-    "parse_amount", "parse_date", "parse_timestamp", "parse_whole_int", "room_nights",
-    "safe_ratio",
+    "days_between", "inactivity_ratio", "iso_weekday", "lead_days", "mean_booking_gap",
+    "month_start", "nightly_price", "parse_amount", "parse_date", "parse_timestamp",
+    "parse_whole_int", "recency_days", "room_nights", "safe_ratio",
 ]

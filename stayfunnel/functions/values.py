@@ -57,6 +57,22 @@ def days_between(start, end) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def recency_days(ts, as_of=None) -> Column:
+    """Calendar days from a booking's day to ``as_of`` (today when None)."""
+    anchor = F.current_date() if as_of is None else F.lit(str(as_of)[:10]).cast("date")
+    return F.datediff(anchor, F.to_date(_col(ts)))
+
+
+def mean_booking_gap(first, last, n) -> Column:
+    """Average days between bookings: (last day - first day) / (n - 1); NULL for n <= 1."""
+    return safe_ratio(days_between(first, last), _col(n) - 1)
+
+
+def inactivity_ratio(recency, gap) -> Column:
+    """Days since the reference booking over the average gap; NULL for a NULL or zero gap."""
+    return safe_ratio(recency, gap)
+
+
 def room_nights(check_in="check_in", check_out="check_out") -> Column:
     """Length of stay in nights (not multiplied by rooms)."""
     return F.datediff(_col(check_out), _col(check_in))

@@ -54,6 +54,18 @@ def instant_stats(search_log: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_search"), F.max("booked").alias("txn_tag")))
 
 
+def match_instants(stats: DataFrame, city_counts: DataFrame) -> DataFrame:
+    """Join per-instant statistics to per-instant city counts on (session key, search count).
+
+    Matching on the search count as well as the key pairs every instant with
+    every instant of its session that has the same number of searches (a
+    many-to-many join). :func:`sessions` gets the same maxima from one stack
+    of aggregates, so this join is kept for comparisons only.
+    """
+    b = city_counts.select("session_key", F.col("ts").alias("city_ts"), "total_search", "city_search")
+    return stats.join(b, ["session_key", "total_search"], "inner")
+
+
 def instant_city_counts(search_log: DataFrame) -> DataFrame:
     """Per (session_key, ts): number of searches and of distinct city names."""
     return (_instant_rollup(keyed_searches(search_log))

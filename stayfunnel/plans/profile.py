@@ -17,10 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayfunnel.functions import activity_bucket, days_between, loyalty_bucket, orientation_flag, safe_ratio
+from stayfunnel.functions import (
+    activity_bucket, inactivity_ratio, loyalty_bucket, mean_booking_gap, orientation_flag,
+)
 from stayfunnel.operators.users import user_booking_stats
 from stayfunnel.session import fresh_dir
 from stayfunnel.tables import Tables
@@ -44,11 +46,10 @@ def derive_profile(stats: DataFrame, as_of=DEFAULT_AS_OF, recency_from: str = "f
     """Add recency, rhythm, inactivity and loyalty to per-user booking stats."""
     anchor = "first_txn_date" if recency_from == "first" else "last_txn_date"
     recency = F.datediff(_as_of(as_of), F.to_date(anchor))
-    adgbt = safe_ratio(days_between("first_txn_date", "last_txn_date"), F.col("num_txn") - 1)
     return (stats
             .withColumn("recency", recency)
-            .withColumn("adgbt", adgbt)
-            .withColumn("inactivity_ratio", safe_ratio("recency", "adgbt"))
+            .withColumn("adgbt", mean_booking_gap("first_txn_date", "last_txn_date", "num_txn"))
+            .withColumn("inactivity_ratio", inactivity_ratio("recency", "adgbt"))
             .withColumn("loyalty_bucket", loyalty_bucket("num_txn", close_gaps=close_gaps))
             .select(*PROFILE_COLUMNS))
 
@@ -93,15 +94,10 @@ def loyalty_activity_matrix(profile: DataFrame) -> DataFrame:
     counts = (profile_segments(profile)
               .groupBy("loyalty_bucket", "activity")
               .agg(F.count(F.lit(1)).alias("users")))
-    total = F.sum("users").over(_whole())
+    total = F.sum("users").over(Window.partitionBy(F.lit(0)))
     return counts.withColumn("share", F.col("users") / total)
 
 
-def _whole():
-    from pyspark.sql import Window
-    return Window.partitionBy(F.lit(0))
-
-
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a table, replacing the previous one, and return it read back."""
     writer = df.write.mode("overwrite")

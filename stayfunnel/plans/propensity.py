@@ -102,9 +102,19 @@ def auc_or_null(predictions: DataFrame, score_col: str, label_col: str = "label"
     return float(evaluator.evaluate(predictions))
 
 
+def booked_label(df: DataFrame, mode: str = "identity") -> DataFrame:
+    """Add the double ``label``: ``pscore`` itself, or (``mode="frequency"``) its
+    frequency index, where 0.0 is the more common class, so 1.0 means "rarer"
+    and flips meaning when bookings are the majority."""
+    if mode == "identity":
+        return df.withColumn("label", F.col("pscore").cast("double"))
+    indexer = StringIndexer(inputCol="pscore", outputCol="label", stringOrderType="frequencyDesc")
+    return indexer.fit(df).transform(df)
+
+
 def train_propensity(features: DataFrame, feature_cols=DEFAULT_FEATURES, seed: int = DEFAULT_SEED,
                      test_share: float = 0.2, key: str = "session_key",
-                     lr_params: dict | None = None) -> tuple[PipelineModel, dict]:
+                     lr_params: dict | None = None, label_mode: str = "identity") -> tuple[PipelineModel, dict]:
     """Encode, split, fit and evaluate; returns the full fitted pipeline and metrics.
 
     ``features`` should be a stored table (or checkpointed): it is read by
@@ -115,7 +125,7 @@ def train_propensity(features: DataFrame, feature_cols=DEFAULT_FEATURES, seed: i
     encoder = fit_encoder(features)
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol="features")
     coded = assign_split(assembler.transform(encoder.transform(features)), key, seed, test_share)
-    coded = coded.withColumn("label", F.col("pscore").cast("double"))
+    coded = booked_label(coded, label_mode)
     spark = features.sparkSession
     wanted = max(1, min(spark.sparkContext.defaultParallelism * 2,
                         math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))

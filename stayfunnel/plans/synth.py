@@ -23,6 +23,17 @@ from stayfunnel.tables import SEARCH_LOG, Tables
 # The five hotel names every generated city gets.
 HOTEL_NAMES = ["Palm Woods", "The Robe Hotel", "Hotel City Lake", "The Pink Sheet", "Carpe Diem"]
 
+# Parts of generated e-mail-shaped user names and of generated city names.
+FIRST_NAMES = ["ana", "ben", "cato", "dara", "elin", "finn", "gia", "hugo", "ines", "jon",
+               "kaia", "liam", "mira", "noah", "orla", "pia", "quin", "rosa", "sami", "tove"]
+LAST_NAMES = ["berg", "costa", "dahl", "evans", "fagan", "grove", "holt", "ivers", "jensen", "kerr",
+              "lund", "moss", "nash", "okafor", "park", "quist", "reyes", "stone", "tate", "vance"]
+MAIL_DOMAINS = ["mail.example", "post.example", "inbox.example", "net.example"]
+CITY_STEMS = ["Alder", "Bright", "Cedar", "Dun", "Elm", "Fair", "Glen", "Hart", "Iron", "Kings",
+              "Lake", "Mill", "North", "Oak", "Port", "Queens", "Red", "Stone", "West", "York"]
+CITY_ENDINGS = ["ford", "ton", "bury", "field", "haven", "mouth", "wick", "dale", "stead", "ville"]
+BUSINESS_SHARE = 0.28
+
 BOOKED_SHARE = 0.3          # independent searches that end in a booking
 ANDROID_SHARE = 0.6
 JOURNEY_BOOKED_SHARE = 0.2  # chance that a journey's last step books
@@ -34,6 +45,31 @@ def _draw(seed, salt, key):
     return uniform(seed, salt, key)
 
 
+def _pick(words, u):
+    arr = F.array(*[F.lit(w) for w in words])
+    return F.element_at(arr, (F.floor(u * len(words)) + 1).cast("int"))
+
+
+def generate_users(spark: SparkSession, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` e-mail-shaped user names (they may repeat, as in an account export)."""
+    k = "id"
+    name = F.concat(_pick(FIRST_NAMES, uniform(seed, "u:first", k)), F.lit("."),
+                    _pick(LAST_NAMES, uniform(seed, "u:last", k)),
+                    uniform_int(uniform(seed, "u:num", k), 1, 9999).cast("string"), F.lit("@"),
+                    _pick(MAIL_DOMAINS, uniform(seed, "u:domain", k)))
+    return spark.range(n).select(name.alias("user_name"))
+
+
+def generate_cities(spark: SparkSession, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``n`` cities: a made-up name (names can repeat), a type (28% Business) and a UUID id."""
+    k = "id"
+    name = F.concat(_pick(CITY_STEMS, uniform(seed, "c:stem", k)), _pick(CITY_ENDINGS, uniform(seed, "c:end", k)))
+    city_type = weighted_choice(uniform(seed, "c:type", k), ["Business", "Leisure"],
+                                [BUSINESS_SHARE, 1 - BUSINESS_SHARE])
+    return spark.range(n).select(name.alias("city_name"), city_type.alias("city_type"),
+                                 surrogate_id(seed, "city", k).alias("city_id"))
+
+
 def dimension_index(df: DataFrame, key: str) -> tuple[DataFrame, int]:
     """Distinct non-NULL rows by ``key`` with a dense index, and their number.
 

@@ -121,3 +121,38 @@ def test_category_coding_keeps_rows_without_null_categories(golden, spark):
     searches, bookings, cities, hotels = golden
     enc = encoded_features(session_features(searches, bookings, cities, hotels, AS_OF))
     assert enc.count() == 2
+
+
+def test_sessions_equal_the_roll_up_over_matched_instants(golden, spark):
+    from pyspark.sql import functions as F
+
+    from stayfunnel.operators.sessions import instant_city_counts, instant_stats, match_instants, sessions
+    from conftest import data_dir
+    from stayfunnel.tables import Tables
+    for searches in (golden[0], Tables(spark, data_dir("sf0.01")).search_log):
+        joined = match_instants(instant_stats(searches), instant_city_counts(searches))
+        rolled = (joined.groupBy("session_key")
+                  .agg(F.max("city_search").alias("city_search"), F.max("lead").alias("ap_period"),
+                       F.max("txn_tag").alias("txn"), F.max("total_search").alias("searches")))
+        direct = sessions(searches).select("session_key", "city_search", "ap_period", "txn", "searches")
+        assert rolled.exceptAll(direct).count() == 0 and direct.exceptAll(rolled).count() == 0
+
+
+def test_cast_lenient(spark):
+    from pyspark.sql import types as T
+
+    from stayfunnel.operators.cleaning import cast_lenient
+    raw = spark.createDataFrame([("12", "2024-02-30", "2024-01-01 10:00:00", "x"),
+                                 ("12.0", "2024-02-29", "bad", "y")], "a string, d string, t string, s string")
+    schema = T.StructType([T.StructField("a", T.IntegerType()), T.StructField("d", T.DateType()),
+                           T.StructField("t", T.TimestampNTZType())])
+    rows = cast_lenient(raw, schema).collect()
+    assert [(r.a, r.d, r.t, r.s) for r in rows] == [
+        (12, None, dt.datetime(2024, 1, 1, 10), "x"), (12, dt.date(2024, 2, 29), None, "y")]
+
+
+def test_frequency_label_mode(spark):
+    from stayfunnel.plans.propensity import booked_label
+    df = spark.createDataFrame([(1,), (1,), (1,), (0,)], "pscore int")
+    got = sorted((r.pscore, r.label) for r in booked_label(df, "frequency").collect())
+    assert got == [(0, 1.0), (1, 0.0), (1, 0.0), (1, 0.0)]

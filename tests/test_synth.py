@@ -81,3 +81,17 @@ def test_noise_blanks_cells(spark, generated):
         share = s.where(F.col(c).isNull()).count() / total
         assert 0.2 < share < 0.4, c
     assert s.where("check_in IS NULL AND check_out IS NOT NULL").count() == 0
+
+
+def test_generated_dimensions(spark):
+    users = synth.generate_users(spark, 500, seed=9)
+    cities = synth.generate_cities(spark, 400, seed=9)
+    assert users.count() == 500 and users.where("user_name NOT LIKE '%@%.example'").count() == 0
+    assert cities.select("city_id").distinct().count() == 400
+    share = cities.where("city_type = 'Business'").count() / 400
+    assert 0.2 < share < 0.36
+    again = synth.generate_cities(spark.range(1).sparkSession, 400, seed=9)
+    assert cities.exceptAll(again).count() == 0
+    # a generated data set can be built from generated dimensions alone
+    out = synth.build_dataset(spark, users, cities, searches_per_user=2, journey_fraction=0.05)
+    assert out["searches"].count() >= 2 * users.distinct().count()
