@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayfunnel.functions import lead_days, month_start, nightly_price, parse_amount
+from stayfunnel.functions import lead_bucket, lead_days, month_start, nightly_price, parse_amount
 from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
 from stayfunnel.tables import Tables
 
@@ -71,6 +71,25 @@ def approx_price_quantiles(booking_log: DataFrame, city_master: DataFrame,
                     F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
 
 
+def booking_lead_price_quartiles(booking_log: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Nightly-price quartiles per lead-time band of the booking (days from booking to check-in).
+
+    Do travellers who book late pay more per night? Bookings are distinct
+    booking ids with a time, a check-in and a price (readable amount over a
+    positive number of nights); past check-ins form the 'negative' band.
+    """
+    b = (distinct_bookings(booking_log.select("booking_id", "ts", "check_in", "room_nights",
+                                              "booking_amount"))
+         .where(F.col("ts").isNotNull() & F.col("check_in").isNotNull() & (F.col("room_nights") > 0))
+         .withColumn("price", nightly_price(parse_amount("booking_amount"), "room_nights"))
+         .where(F.col("price").isNotNull()))
+    q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
+    return (b.groupBy(lead_bucket(lead_days(), negative="negative").alias("ap_bucket"))
+            .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+            .select("ap_bucket", "n", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"),
+                    F.col("q")[2].alias("q75")))
+
+
 def approx_city_daily_searchers_job(spark: SparkSession, folder: str) -> DataFrame:
     return approx_city_daily_searchers(Tables(spark, folder).search_log)
 
@@ -86,3 +105,7 @@ def approx_lead_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
 def approx_price_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return approx_price_quantiles(t.booking_log, t.city_master)
+
+
+def booking_lead_price_quartiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    return booking_lead_price_quartiles(Tables(spark, folder).booking_log)

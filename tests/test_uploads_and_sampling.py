@@ -224,3 +224,26 @@ def test_dense_index_is_a_permutation(spark):
     assert sorted(idx.idx) == list(range(1000))
     con = duckdb.connect()
     assert con.execute("SELECT 1").fetchone()[0] == 1
+
+
+def test_booking_lead_price_quartiles_rank_bound(spark):
+    folder = data_dir("sf0.01")
+    got = approx.booking_lead_price_quartiles_job(spark, folder).toPandas()
+    prices = _exact(folder, """
+        WITH b AS (SELECT DISTINCT booking_id, ts, check_in, room_nights, booking_amount FROM booking_log
+                   WHERE ts IS NOT NULL AND check_in IS NOT NULL AND room_nights > 0),
+        p AS (SELECT CAST(check_in - CAST(ts AS DATE) AS INTEGER) AS lead,
+                     CAST(CASE WHEN regexp_matches(trim(booking_amount), '^[+-]?[0-9]+(\\.[0-9]+)?$')
+                     THEN CAST(trunc(CAST(trim(booking_amount) AS DOUBLE)) AS INTEGER) END AS DOUBLE) / room_nights AS price
+              FROM b)
+        SELECT CASE WHEN lead = 0 THEN '0' WHEN lead = 1 THEN '1' WHEN lead BETWEEN 2 AND 5 THEN '2-5'
+                    WHEN lead BETWEEN 6 AND 10 THEN '6-10' WHEN lead BETWEEN 11 AND 30 THEN '11-30'
+                    WHEN lead BETWEEN 31 AND 60 THEN '31-60' WHEN lead > 60 THEN '>60' ELSE 'negative' END AS band,
+               price FROM p WHERE price IS NOT NULL""")
+    groups = prices.groupby("band")["price"].apply(list).to_dict()
+    assert set(groups) == set(got.ap_bucket)
+    for r in got.itertuples():
+        vals = groups[r.ap_bucket]
+        assert r.n == len(vals)
+        for q, v in [(0.25, r.q25), (0.5, r.q50), (0.75, r.q75)]:
+            assert _rank_ok(vals, r.n, q, v)
