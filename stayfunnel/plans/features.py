@@ -28,9 +28,9 @@ from stayfunnel.functions import booked_label, is_favourite, label_missing, lead
 from stayfunnel.operators.catalog import hotel_catalog
 from stayfunnel.operators.favourites import favourite_city
 from stayfunnel.operators.sessions import keyed_bookings, sessions
-from stayfunnel.plans.profile import DEFAULT_AS_OF, profile_segments, user_profile, write_table
+from stayfunnel.plans.profile import DEFAULT_AS_OF, profile_segments, user_profile
 from stayfunnel.session import fresh_dir
-from stayfunnel.tables import Tables
+from stayfunnel.tables import Tables, write_table
 
 FEATURE_COLUMNS = ["user_name", "session_key", "ap_bucket", "city_type", "asp_bucket",
                    "loyalty_bucket", "txn", "searches", "fav_city", "city_search",

@@ -25,7 +25,7 @@ from stayfunnel.functions import (
 )
 from stayfunnel.operators.users import user_booking_stats
 from stayfunnel.session import fresh_dir
-from stayfunnel.tables import Tables
+from stayfunnel.tables import Tables, write_table
 
 DEFAULT_AS_OF = "2026-01-01"
 
@@ -98,15 +98,6 @@ def loyalty_activity_matrix(profile: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("users") / total)
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a table, replacing the previous one, and return it read back."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
-
-
 # Jobs over a folder of raw tables -------------------------------------------------
 
 def user_profile_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from stayfunnel.operators.sampling import DEFAULT_SEED, assign_split
 from stayfunnel.plans.features import features_from_folder
-from stayfunnel.plans.profile import write_table
+from stayfunnel.tables import write_table
 from stayfunnel.session import fresh_dir
 from stayfunnel.sources.files import write_metric
 

@@ -14,7 +14,8 @@ Sinks are exactly-once in one of two ways:
 
 Copies of a record are dropped with streaming ``dropDuplicates`` on its id,
 whose state keeps every id seen (no watermark: a copy may arrive days
-later). For very large streams, run with the RocksDB state store provider.
+later). For very large streams, run with the RocksDB state store provider,
+or bound the state with a copy horizon where the re-send delay is known.
 Windowed counts keep one state row per key and window and take no
 watermark either, so rows arriving late still update their window.
 """
@@ -59,8 +60,24 @@ def _start(writer, checkpoint: str, available_now: bool, path: str | None = None
 
 # Ingest ---------------------------------------------------------------------------
 
-def deduplicated_searches(stream: DataFrame) -> DataFrame:
-    return stream.dropDuplicates(["search_id"])
+def deduplicated_searches(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
+    """One row per search_id.
+
+    Without ``copy_horizon`` every id stays in state, so a copy is dropped
+    however late it comes, whatever the order of arrival. With a horizon
+    such as ``"2 days"`` the state is bounded: ids leave it once the newest
+    ``logged_at`` seen is that far past them. This is only right for a log
+    that arrives in ``logged_at`` order (copies keep their original
+    ``logged_at``): any row trailing the newest one by more than the horizon
+    is dropped as late.
+    """
+    if copy_horizon is None:
+        return stream.dropDuplicates(["search_id"])
+    # event-time watermarks need a zoned timestamp; a copy of logged_at serves
+    return (stream.withColumn("_arrived", F.col("logged_at").cast("timestamp"))
+            .withWatermark("_arrived", copy_horizon)
+            .dropDuplicatesWithinWatermark(["search_id"])
+            .drop("_arrived"))
 
 
 def typed_bookings(stream: DataFrame) -> DataFrame:

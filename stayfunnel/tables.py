@@ -94,3 +94,16 @@ class Tables:
         if name in SCHEMAS:
             return read_table(self.spark, self.folder, name)
         raise AttributeError(name)
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a Parquet table, replacing the previous one, and return it read back.
+
+    Reading the stored table back cuts the lineage: later stages start from
+    the files, not from the plan that produced them.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from stayfunnel.plans import pipeline, propensity
 from stayfunnel.plans.features import features_from_folder
-from stayfunnel.plans.profile import write_table
+from stayfunnel.tables import write_table
 
 
 @pytest.fixture(scope="module")

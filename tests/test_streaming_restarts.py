@@ -99,3 +99,22 @@ def test_hourly_counts_take_late_rows(spark, staged, tmp_path):
 def _sql(name):
     from stayfunnel.reference_sql import sql_files
     return sql_files()[name]
+
+
+def test_search_ingest_with_a_copy_horizon_in_arrival_order(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    months = t.search_log.withColumn("_split", F.date_format("logged_at", "yyyyMM"))
+    paths = []
+    for m in sorted(r[0] for r in months.select("_split").distinct().collect()):
+        out = str(tmp_path / f"stage{m}")
+        months.where(F.col("_split") == m).drop("_split").coalesce(1).write.parquet(out)
+        paths += sorted(glob.glob(os.path.join(out, "*.parquet")))
+    landing = str(tmp_path / "land")
+    _deliver(paths, landing)
+    stream = jobs.folder_stream(spark, landing, "search_log", max_files_per_trigger=1)
+    target = str(tmp_path / "table")
+    jobs.start_ingest(jobs.deduplicated_searches(stream, copy_horizon="3 days"), target,
+                      str(tmp_path / "ck")).awaitTermination()
+    got = spark.read.parquet(target)
+    assert got.count() == t.search_log.distinct().count()
+    assert got.exceptAll(t.search_log.distinct()).count() == 0
