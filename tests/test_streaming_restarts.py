@@ -109,12 +109,13 @@ def test_search_ingest_with_a_copy_horizon_in_arrival_order(spark, tmp_path):
         out = str(tmp_path / f"stage{m}")
         months.where(F.col("_split") == m).drop("_split").coalesce(1).write.parquet(out)
         paths += sorted(glob.glob(os.path.join(out, "*.parquet")))
-    landing = str(tmp_path / "land")
-    _deliver(paths, landing)
-    stream = jobs.folder_stream(spark, landing, "search_log", max_files_per_trigger=1)
-    target = str(tmp_path / "table")
-    jobs.start_ingest(jobs.deduplicated_searches(stream, copy_horizon="3 days"), target,
-                      str(tmp_path / "ck")).awaitTermination()
+    landing, target = str(tmp_path / "land"), str(tmp_path / "table")
+    # one month arrives per run, oldest first, as a log does
+    for path in paths:
+        _deliver([path], landing)
+        stream = jobs.folder_stream(spark, landing, "search_log")
+        jobs.start_ingest(jobs.deduplicated_searches(stream, copy_horizon="3 days"), target,
+                          str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(target)
     assert got.count() == t.search_log.distinct().count()
     assert got.exceptAll(t.search_log.distinct()).count() == 0
