@@ -1,10 +1,11 @@
 """Booking-propensity model on the session feature table.
 
 Encoding: the five categorical features are coded by frequency (most
-frequent value 0; ties by text) with chained ``StringIndexer`` stages, each
-fitted on the rows that survive the previous stages, and rows with a NULL
-(or, when scoring, an unseen) category are skipped. The fitted indexers are
-saved inside the model, so scoring reuses the training codes.
+frequent value 0; ties by text), each column counted on the rows that the
+earlier columns keep, as chained ``StringIndexer`` fits would do -- but in
+one aggregate instead of one pass per column. Rows with a NULL (or, when
+scoring, an unseen) category are skipped. The fitted indexer is saved
+inside the model, so scoring reuses the training codes.
 
 Training: the coded rows are split 80/20 by a hash of the session key
 (repeatable whatever the partitioning, rows of a session kept together) and
@@ -27,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,7 +60,26 @@ def category_indexers(columns=CATEGORY_COLUMNS) -> list[StringIndexer]:
 
 
 def fit_encoder(features: DataFrame, columns=CATEGORY_COLUMNS) -> PipelineModel:
-    """Chained frequency indexers, each fitted after the previous ones dropped rows."""
+    """Frequency codes of the category columns, as chained indexers would assign them.
+
+    Chained ``StringIndexer`` fits would read the table once per column;
+    :func:`category_codes` computes the same codes (each column counted on
+    the rows the earlier columns keep) in one aggregate, and the fitted
+    indexer is built from those labels. Rows with a NULL or unseen category
+    are skipped when it transforms.
+    """
+    codes = category_codes(features, columns).collect()
+    labels = {c: [] for c in columns}
+    for row in sorted(codes, key=lambda r: (r["column_name"], r["code"])):
+        labels[row["column_name"]].append(row["value"])
+    model = StringIndexerModel.from_arrays_of_labels(
+        [labels[c] for c in columns], inputCols=list(columns), outputCols=[f"{c}_n" for c in columns],
+        handleInvalid="skip")
+    return PipelineModel(stages=[model])
+
+
+def fit_chained_indexers(features: DataFrame, columns=CATEGORY_COLUMNS) -> PipelineModel:
+    """The same codes from chained ``StringIndexer`` fits (one pass per column)."""
     return Pipeline(stages=category_indexers(columns)).fit(features)
 
 

@@ -33,7 +33,7 @@ def test_metric_table_and_model_are_stored(spark, trained):
     stored = spark.read.csv(f"{out}/metric", header=True, inferSchema=True).first()
     assert stored.n_rows == m.n_rows and stored.n_test == m.n_test
     model = propensity.load_model(f"{out}/model")
-    assert len(model.stages) == len(propensity.CATEGORY_COLUMNS) + 2
+    assert len(model.stages) == 3  # category indexer, assembler, classifier
 
 
 def test_reloaded_model_scores_identically_and_keeps_codes(spark, trained):
@@ -48,9 +48,9 @@ def test_reloaded_model_scores_identically_and_keeps_codes(spark, trained):
     # a batch with shifted category frequencies keeps the stored codes
     shifted = features.unionByName(features.where("asp_bucket = '>5000'")) \
                       .unionByName(features.where("asp_bucket = '>5000'"))
-    idx = model.stages[1]
-    recoded = idx.transform(model.stages[0].transform(shifted)).select("asp_bucket", "asp_bucket_n").distinct()
-    labels = {v: float(i) for i, v in enumerate(idx.labelsArray[0])}
+    idx = model.stages[0]
+    recoded = idx.transform(shifted).select("asp_bucket", "asp_bucket_n").distinct()
+    labels = {v: float(i) for i, v in enumerate(idx.labelsArray[1])}
     for row in recoded.collect():
         assert labels[row.asp_bucket] == row.asp_bucket_n
 
@@ -102,13 +102,18 @@ def test_propensity_by_segment_counts_are_exact(spark, trained):
     assert m.auc_score.dropna().between(0, 1).all()
 
 
-def test_category_codes_equal_indexer_labels(spark):
-    features = features_from_folder(spark, data_dir("sf0.01"))
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_one_pass_codes_equal_chained_indexers(spark, scale):
+    features = features_from_folder(spark, data_dir(scale))
     codes = propensity.category_codes(features).toPandas()
-    encoder = propensity.fit_encoder(features)
-    for col, stage in zip(propensity.CATEGORY_COLUMNS, encoder.stages):
+    chained = propensity.fit_chained_indexers(features)
+    for col, stage in zip(propensity.CATEGORY_COLUMNS, chained.stages):
         mine = codes[codes.column_name == col].sort_values("code").value.tolist()
         assert mine == list(stage.labelsArray[0])
+    one_pass = propensity.fit_encoder(features)
+    a = one_pass.transform(features)
+    b = chained.transform(features)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
 def test_end_to_end_run_stores_everything_and_reruns(spark, tmp_path):
