@@ -24,13 +24,18 @@ from stayfunnel.session import materialize
 BUCKET = "bucket"
 
 
+MAX_DEFAULT_BUCKETS = 64
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """One bucket per shuffle partition: the cluster's own sizing of a keyed stage.
+    """One bucket per shuffle partition, at most 64.
 
-    A table is only ever created with one bucket count; pass ``buckets``
-    explicitly to reopen a table created under another setting.
+    More buckets would not add write parallelism (the ``rebalance`` hint
+    already splits a large bucket over several tasks) but would multiply
+    small files. A table is only ever created with one bucket count; pass
+    ``buckets`` explicitly to reopen a table created under another setting.
     """
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_DEFAULT_BUCKETS)
 
 
 def _clustered(rows: DataFrame) -> DataFrame:
