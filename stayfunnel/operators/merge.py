@@ -48,8 +48,27 @@ class BucketedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.buckets = buckets or default_buckets(spark)
         self.schema = schema
+        stored = self._stored_buckets()
+        if stored is not None and buckets is not None and buckets != stored:
+            raise ValueError(f"{self.path} was created with {stored} buckets, not {buckets}")
+        self.buckets = stored or buckets or default_buckets(spark)
+
+    # The bucket count is kept beside the data (Parquet readers skip names
+    # starting with '_'), so a reopened table hashes keys exactly as before.
+    def _meta_path(self) -> str:
+        return f"{self.path}/_buckets"
+
+    def _stored_buckets(self) -> int | None:
+        try:
+            return int(self.spark.read.text(self._meta_path()).first()[0])
+        except Exception:
+            return None
+
+    def _remember_buckets(self) -> None:
+        if self._stored_buckets() is None:
+            self.spark.createDataFrame([(str(self.buckets),)], "value string").coalesce(1) \
+                .write.mode("overwrite").text(self._meta_path())
 
     def bucket_of(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
@@ -82,11 +101,13 @@ class BucketedTable:
     def write_all(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         _clustered(self.with_bucket(rows)).write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+        self._remember_buckets()
 
     def replace_buckets(self, rows: DataFrame) -> None:
         """Overwrite exactly the buckets present in ``rows`` (which carry ``bucket``)."""
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET).parquet(self.path))
+        self._remember_buckets()
 
     def append_new(self, rows: DataFrame, id_col: str) -> list[int]:
         """Append rows whose ``id_col`` is not stored yet; returns the touched buckets.
@@ -103,6 +124,7 @@ class BucketedTable:
             batch = batch.join(stored, [BUCKET, id_col], "left_anti")
         # an append adds files and never replaces the ones this plan reads
         _clustered(batch).write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        self._remember_buckets()
         return touched
 
     def upsert(self, rows: DataFrame) -> None:

@@ -119,3 +119,15 @@ def test_search_ingest_with_a_copy_horizon_in_arrival_order(spark, tmp_path):
     got = spark.read.parquet(target)
     assert got.count() == t.search_log.distinct().count()
     assert got.exceptAll(t.search_log.distinct()).count() == 0
+
+
+def test_bucketed_table_keeps_its_bucket_count(spark, tmp_path):
+    path = str(tmp_path / "t")
+    table = jobs.BucketedTable(spark, path, ["k"], buckets=5)
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int"))
+    again = jobs.BucketedTable(spark, path, ["k"])
+    assert again.buckets == 5
+    again.upsert(spark.createDataFrame([("a", 3)], "k string, v int"))
+    assert sorted(tuple(r) for r in again.read().select("k", "v").collect()) == [("a", 3), ("b", 2)]
+    with pytest.raises(ValueError):
+        jobs.BucketedTable(spark, path, ["k"], buckets=7)
