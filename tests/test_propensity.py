@@ -137,3 +137,33 @@ def test_features_table_written_equals_query(spark, tmp_path):
     folder = data_dir("sf0.01")
     stored = write_table(features_from_folder(spark, folder), str(tmp_path / "f"))
     assert stored.exceptAll(features_from_folder(spark, folder)).count() == 0
+
+
+def _planted(spark, n=4000, all_unbooked=False):
+    # made-up feature rows for the test: a session books exactly when it has 3 searches
+    bands = ["0", "1", "2-5", "6-10", "11-30", "31-60", ">60"]
+    rows = []
+    for i in range(n):
+        searches = 1 + i % 3
+        booked = 0 if all_unbooked else int(searches == 3)
+        rows.append((f"u{i % 97}", f"s{i}", bands[i % len(bands)], "NA" if not booked else "Leisure",
+                     "NA" if not booked else "0-1000", "New", booked, searches, 0, 1, "Not_Available",
+                     booked))
+    schema = ("user_name string, session_key string, ap_bucket string, city_type string, asp_bucket string, "
+              "loyalty_bucket string, txn int, searches bigint, fav_city int, city_search bigint, "
+              "activity string, pscore int")
+    return spark.createDataFrame(rows, schema)
+
+
+def test_leak_free_model_recovers_a_planted_signal(spark):
+    model, metrics = propensity.train_propensity(_planted(spark), propensity.LEAK_FREE_FEATURES)
+    assert metrics["n_dropped"] == 0
+    assert metrics["auc_score"] > 0.95
+
+
+def test_single_class_test_part_gives_null_auc(spark):
+    _, metrics = propensity.train_propensity(_planted(spark, n=700, all_unbooked=True),
+                                             propensity.LEAK_FREE_FEATURES,
+                                             lr_params={"maxIter": 5, "regParam": 0.02,
+                                                        "elasticNetParam": 0.8, "family": "binomial"})
+    assert metrics["auc_hard"] is None and metrics["auc_score"] is None
