@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from stayfunnel.functions import lead_bucket, lead_days, month_start, nightly_price, parse_amount
 from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
+from stayfunnel.operators.joins import left_join
 from stayfunnel.tables import Tables
 
 # Relative standard errors: 0.01 keeps a 5% bound five deviations away;
@@ -63,7 +64,7 @@ def approx_price_quantiles(booking_log: DataFrame, city_master: DataFrame,
          .where(F.col("price").isNotNull()))
     types = city_master.select("city_id", "city_type").dropDuplicates(["city_id"])
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
-    return (b.join(types, "city_id", "left")
+    return (left_join(b, types, "city_id")
             .groupBy(F.coalesce("city_type", F.lit("NA")).alias("city_type"),
                      month_start("ts").alias("month"))
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))

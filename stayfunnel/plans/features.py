@@ -11,10 +11,10 @@ booking gives one row with empty booking values). Columns:
 * ``fav_city`` 1 when the booked hotel is in the user's favourite city,
 * ``pscore`` the 0/1 booked label.
 
-Plan shape: searches are clustered by session key once (see
+Plan shape: searches are rolled up with map-side combining (see
 ``operators.sessions``) and bookings are joined to the hotel catalog *before*
 they meet the sessions, so unbooked sessions (NULL hotel key) never pile up
-in one join partition. The two per-user lookups (profile segment and
+in one join partition; bookings without a hotel key bypass that join too. The two per-user lookups (profile segment and
 favourite city) are joined to each other first, so the sessions are shuffled
 by user only once; AQE splits the partition of a very heavy user.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from stayfunnel.functions import booked_label, is_favourite, label_missing, lead_bucket, price_bucket
 from stayfunnel.operators.catalog import hotel_catalog
 from stayfunnel.operators.favourites import favourite_city
+from stayfunnel.operators.joins import left_join
 from stayfunnel.operators.sessions import keyed_bookings, sessions
 from stayfunnel.plans.profile import DEFAULT_AS_OF, profile_segments, user_profile
 from stayfunnel.session import fresh_dir
@@ -45,7 +46,7 @@ def session_features(search_log: DataFrame, booking_log: DataFrame, city_master:
         profile = user_profile(search_log, booking_log, as_of, close_gaps=close_gaps)
     catalog = hotel_catalog(hotel_map, city_master).select(
         "hotel_key", "city_type", F.col("city_id").alias("hotel_city_id"))
-    bookings = keyed_bookings(booking_log).join(catalog, "hotel_key", "left")
+    bookings = left_join(keyed_bookings(booking_log), catalog, "hotel_key")
 
     per_user = (profile_segments(profile, close_gaps=close_gaps)
                 .select("user_name", "loyalty_bucket", "activity")

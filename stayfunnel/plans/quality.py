@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from stayfunnel.functions import hotel_key, parse_amount, room_nights
 from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
+from stayfunnel.operators.joins import left_join
 from stayfunnel.tables import SCHEMAS, Tables
 
 RAW_TABLES = ["city_master", "hotel_map", "travelers", "search_log", "booking_log", "upload_lines"]
@@ -135,9 +136,7 @@ def booking_validation_flags(booking_log: DataFrame, hotel_map: DataFrame) -> Da
     """Per booking: which checks fail, and whether it is valid."""
     known = (hotel_map.select(hotel_key().alias("hotel_key")).where(F.col("hotel_key").isNotNull())
              .distinct().withColumn("known_hotel", F.lit(True)))
-    b = (distinct_bookings(booking_log)
-         .withColumn("hotel_key", hotel_key())
-         .join(known, "hotel_key", "left"))
+    b = left_join(distinct_bookings(booking_log).withColumn("hotel_key", hotel_key()), known, "hotel_key")
     no = F.lit(False)
     flags = {
         "missing_dates": F.col("check_in").isNull() | F.col("check_out").isNull(),

@@ -58,3 +58,12 @@ def test_first_bookings_do_not_window_over_users(tables):
     from stayfunnel.operators.users import first_bookings
     plan = _plan(first_bookings(tables.booking_log))
     assert "Window" not in plan
+
+
+def test_left_join_keeps_null_keys_out_of_the_exchange(spark):
+    from stayfunnel.operators.joins import left_join
+    left = spark.createDataFrame([(1, "a"), (None, "b"), (2, "c"), (None, "d")], "k int, x string")
+    right = spark.createDataFrame([(1, 10.0), (3, 30.0)], "k int, y double")
+    got = sorted(str((r.k, r.x, r.y)) for r in left_join(left, right, "k").collect())
+    want = sorted(str((r.k, r.x, r.y)) for r in left.join(right, "k", "left").collect())
+    assert got == want
