@@ -17,6 +17,7 @@ from stayfunnel.functions import (
     room_nights,
 )
 from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
+from stayfunnel.operators.joins import left_join
 from stayfunnel.operators.sessions import sessions
 from stayfunnel.tables import Tables
 
@@ -43,7 +44,7 @@ def conversion_by_city_type(search_log: DataFrame, city_master: DataFrame) -> Da
     # reaches the join as its distinct searchers, not as all of its searches
     per_user = (s.groupBy("city_id", "user_name")
                 .agg(F.count(F.lit(1)).alias("n"), F.sum(booked_flag()).alias("b")))
-    typed = (per_user.join(_city_types(city_master), "city_id", "left")
+    typed = (left_join(per_user, _city_types(city_master), "city_id")
              .withColumn("city_type", F.coalesce("city_type", F.lit("NA"))))
     return (typed.groupBy("city_type")
             .agg(F.sum("n").alias("searches"), F.sum("b").cast("long").alias("booked"),
