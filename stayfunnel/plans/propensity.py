@@ -260,9 +260,7 @@ def train_job(spark: SparkSession, folder: str, feature_cols=DEFAULT_FEATURES,
     features = _stored_features(spark, folder, out)
     model, metrics = train_propensity(features, feature_cols, seed=seed)
     save_model(model, f"{out}/model")
-    frame = metrics_frame(spark, metrics)
-    write_metric(spark, metrics, f"{out}/metric")
-    return frame
+    return write_metric(metrics_frame(spark, metrics), f"{out}/metric")
 
 
 def train_booking_propensity_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

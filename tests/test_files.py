@@ -62,9 +62,10 @@ def test_append_batches_and_metric(spark, scratch):
     for k in range(2):
         files.append_csv_batch(spark.createDataFrame([(k,)], "k int"), out)
     assert files.read_csv_header(spark, out).count() == 2
-    files.write_metric(spark, {"auc": 0.5, "n": 3}, os.path.join(scratch, "metric"))
+    metric = spark.createDataFrame([(None, 3)], "auc double, n bigint")
+    files.write_metric(metric, os.path.join(scratch, "metric"))
     row = files.read_csv_header(spark, os.path.join(scratch, "metric")).first()
-    assert (row.auc, row.n) == ("0.5", "3")
+    assert (row.auc, row.n) == (None, "3")
 
 
 def test_sql_over_views(spark):

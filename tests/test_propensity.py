@@ -161,9 +161,12 @@ def test_leak_free_model_recovers_a_planted_signal(spark):
     assert metrics["auc_score"] > 0.95
 
 
-def test_single_class_test_part_gives_null_auc(spark):
+def test_single_class_test_part_gives_null_auc_and_a_stored_metric(spark, tmp_path):
+    from stayfunnel.sources.files import write_metric
     _, metrics = propensity.train_propensity(_planted(spark, n=700, all_unbooked=True),
                                              propensity.LEAK_FREE_FEATURES,
                                              lr_params={"maxIter": 5, "regParam": 0.02,
                                                         "elasticNetParam": 0.8, "family": "binomial"})
     assert metrics["auc_hard"] is None and metrics["auc_score"] is None
+    stored = write_metric(propensity.metrics_frame(spark, metrics), str(tmp_path / "metric"))
+    assert stored.first().auc_score is None
