@@ -44,15 +44,22 @@ def _clustered(rows: DataFrame) -> DataFrame:
 
 class BucketedTable:
     def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int | None = None,
-                 schema: str | None = None):
+                 schema: str | None = None, period=None):
+        """``period`` optionally maps a row to a coarse time label (a Column
+        function of the key columns); the bucket then becomes
+        ``<period>_<hash bucket>``, so data arriving for recent periods only
+        touches those periods' buckets."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
+        self.period = period
         stored = self._stored_buckets()
         if stored is not None and buckets is not None and buckets != stored:
             raise ValueError(f"{self.path} was created with {stored} buckets, not {buckets}")
-        self.buckets = stored or buckets or default_buckets(spark)
+        # with a period, one bucket per period by default: a merge touches all of
+        # a period's keys anyway, and the rebalance hint spreads a big period's write
+        self.buckets = stored or buckets or (1 if period is not None else default_buckets(spark))
 
     # The bucket count is kept beside the data (Parquet readers skip names
     # starting with '_'), so a reopened table hashes keys exactly as before.
@@ -71,7 +78,10 @@ class BucketedTable:
                 .write.mode("overwrite").text(self._meta_path())
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        hashed = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        if self.period is None:
+            return hashed
+        return F.concat_ws("_", self.period().cast("string"), F.lpad(hashed.cast("string"), 4, "0"))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn(BUCKET, self.bucket_of())
@@ -94,8 +104,8 @@ class BucketedTable:
             df = df.where(F.col(BUCKET).isin(buckets))
         return df
 
-    def touched_buckets(self, rows: DataFrame) -> list[int]:
-        """Distinct buckets of a batch: at most ``buckets`` small integers."""
+    def touched_buckets(self, rows: DataFrame) -> list:
+        """Distinct buckets of a batch: at most ``buckets`` (per period) small labels."""
         return sorted(r[0] for r in self.with_bucket(rows).select(BUCKET).distinct().collect())
 
     def write_all(self, rows: DataFrame) -> None:
@@ -109,7 +119,7 @@ class BucketedTable:
          .partitionBy(BUCKET).parquet(self.path))
         self._remember_buckets()
 
-    def append_new(self, rows: DataFrame, id_col: str) -> list[int]:
+    def append_new(self, rows: DataFrame, id_col: str) -> list:
         """Append rows whose ``id_col`` is not stored yet; returns the touched buckets.
 
         Copies of a record carry the same keys, so an existing copy can only
@@ -139,7 +149,7 @@ class BucketedTable:
                        .unionByName(batch)
         self.replace_buckets(materialize(_clustered(batch)))
 
-    def recompute(self, touched: list[int], build) -> None:
+    def recompute(self, touched: list, build) -> None:
         """Replace the given buckets by ``build(touched)`` (rows without ``bucket``)."""
         if not touched:
             return

@@ -143,13 +143,32 @@ def keyed_search_rows(searches: DataFrame) -> DataFrame:
             .where(F.col("session_key").isNotNull()))
 
 
+def session_day(key="session_key") -> F.Column:
+    """The search day inside a session key (``...#search-day#check-in``), from its end."""
+    return F.substring(F.col(key), -21, 10)
+
+
+def session_period(unit: str):
+    """Column function: the search day, or the first day of its week or month."""
+    if unit == "day":
+        return session_day
+    return lambda: F.trunc(F.to_date(session_day()), unit).cast("string")
+
+
 class SessionStore:
-    """Stored distinct keyed searches and the session table, bucketed by session key."""
+    """Stored distinct keyed searches and the session table, bucketed by search period.
+
+    New searches fall on recent search days, so a merge touches the buckets
+    of recent periods only (plus any late stragglers), not the whole table.
+    ``period`` trades the size of one merge (smaller with "day") against the
+    number of partitions a full load writes (fewer with "month").
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None, period: str = "week"):
         work_dir(spark)
-        self.rows = BucketedTable(spark, f"{root}/searches", ["session_key"], buckets)
-        self.sessions = BucketedTable(spark, f"{root}/sessions", ["session_key"], buckets)
+        by = session_period(period)
+        self.rows = BucketedTable(spark, f"{root}/searches", ["session_key"], buckets, period=by)
+        self.sessions = BucketedTable(spark, f"{root}/sessions", ["session_key"], buckets, period=by)
 
     def merge(self, search_batch: DataFrame) -> None:
         touched = self.rows.append_new(keyed_search_rows(search_batch), "search_id")

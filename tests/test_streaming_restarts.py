@@ -62,7 +62,7 @@ def test_search_ingest_survives_restarts(spark, staged, tmp_path):
 def test_session_rollup_and_profile_survive_restarts(spark, staged, tmp_path):
     _, s_paths, b_paths, t = staged
     s_land, b_land = str(tmp_path / "s"), str(tmp_path / "b")
-    sess_store = jobs.SessionStore(spark, str(tmp_path / "sessions"), buckets=8)
+    sess_store = jobs.SessionStore(spark, str(tmp_path / "sessions"))
     prof_store = ProfileStore(spark, str(tmp_path / "profile"), buckets=8)
     for k in range(4):
         _deliver(s_paths[k:k + 1], s_land)
@@ -131,3 +131,15 @@ def test_bucketed_table_keeps_its_bucket_count(spark, tmp_path):
     assert sorted(tuple(r) for r in again.read().select("k", "v").collect()) == [("a", 3), ("b", 2)]
     with pytest.raises(ValueError):
         jobs.BucketedTable(spark, path, ["k"], buckets=7)
+
+
+def test_session_store_touches_only_the_days_it_receives(spark, tmp_path):
+    t = Tables(spark, data_dir("sf0.01"))
+    store = jobs.SessionStore(spark, str(tmp_path / "s"), period="day")
+    march = t.search_log.where("to_date(ts) BETWEEN '2025-03-01' AND '2025-03-31'")
+    store.merge(march)
+    touched = store.rows.touched_buckets(jobs.keyed_search_rows(
+        t.search_log.where("to_date(ts) = '2025-03-31'")))
+    assert touched and all(b.startswith("2025-03-31_") for b in touched)
+    assert store.read().exceptAll(sessions(march)).count() == 0
+    assert sessions(march).exceptAll(store.read()).count() == 0
