@@ -18,7 +18,7 @@ from stayfunnel.functions import (
 )
 from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
 from stayfunnel.operators.joins import left_join
-from stayfunnel.operators.sessions import sessions
+from stayfunnel.operators.sessions import session_totals, sessions
 from stayfunnel.tables import Tables
 
 
@@ -79,6 +79,33 @@ def conversion_by_lead_bucket(search_log: DataFrame) -> DataFrame:
             .withColumn("rate", _rate("booked", "sessions")))
 
 
+def session_abandonment_by_step(search_log: DataFrame) -> DataFrame:
+    """Sessions by their total number of searches, and how many ended without a booking."""
+    return (session_totals(search_log)
+            .groupBy("searches")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum(F.when(F.col("txn") == 0, 1).otherwise(0)).cast("long").alias("abandoned"))
+            .withColumn("abandon_rate", (F.col("abandoned") / F.col("sessions")).cast("double")))
+
+
+def device_flavor_drift(search_log: DataFrame) -> DataFrame:
+    """Devices seen with more than one app flavor (after trimming and ignoring case).
+
+    A device id belongs to one app install, so two flavors point to shared or
+    re-registered ids. One row per such device: its normalised flavors
+    (sorted) and its searches.
+    """
+    s = distinct_searches(search_log.select("search_id", "device_id", "flavor"))
+    norm = F.lower(F.trim("flavor"))
+    per_flavor = (s.groupBy("device_id", norm.alias("flavor"))
+                  .agg(F.count(F.lit(1)).alias("n")))
+    return (per_flavor.groupBy("device_id")
+            .agg(F.count("flavor").alias("k"), F.sort_array(F.collect_list("flavor")).alias("flavors"),
+                 F.sum("n").alias("searches"))
+            .where(F.col("k") >= 2)
+            .select("device_id", "flavors", "searches"))
+
+
 def weekly_search_rhythm(search_log: DataFrame) -> DataFrame:
     """Searches and booking rate by weekday (1 = Monday) and hour of the search."""
     s = (distinct_searches(search_log.select("search_id", "ts", "bounced_at"))
@@ -345,3 +372,11 @@ def booking_gap_stats_job(spark: SparkSession, folder: str) -> DataFrame:
 def hotel_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return hotel_coverage(t.hotel_map, t.booking_log)
+
+
+def session_abandonment_by_step_job(spark: SparkSession, folder: str) -> DataFrame:
+    return session_abandonment_by_step(Tables(spark, folder).search_log)
+
+
+def device_flavor_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    return device_flavor_drift(Tables(spark, folder).search_log)
