@@ -69,7 +69,7 @@ def mean_booking_gap(first, last, n) -> Column:
 
 
 def inactivity_ratio(recency, gap) -> Column:
-    """Days since the reference booking over the average gap; NULL for a NULL or zero gap."""
+    """Days since the anchor booking (first or last) over the average gap; NULL for a NULL or zero gap."""
     return safe_ratio(recency, gap)
 
 
