@@ -10,9 +10,11 @@ longest of each batch first.
 
 from __future__ import annotations
 
+import collections
 import itertools
 import os
-from collections import defaultdict
+import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +30,24 @@ OPEN_SEQUENCES = 2048
 #: Id that ends every document.
 END_ID = 1
 #: Words whose ids a worker remembers (about 200 bytes each).
-WORD_CACHE = 400_000
+WORD_CACHE = 800_000
 #: Pieces that are placed together, longest first.
 BATCH_PIECES = 10_000
 
 _encoders: dict = {}
 
 
+LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: A word of Latin letters and the marks behind it, which tokens never join.
+WORD_AND_MARKS = re.compile(f"([{LATIN_LETTERS}]+)([!#$%&()*+,./:;=?@_|~-]*)")
+
+
 class WordEncoder:
     """Ids of whole texts, from a tokenizer whose tokens never cross white space.
 
     Most words of a text have been met before, so each distinct word is encoded
-    once and its ids are remembered as bytes.
+    once and its ids are remembered as bytes. Words of Latin letters go
+    straight to the merge model, which skips the general text normalisation.
     """
 
     def __init__(self, path: str):
@@ -47,19 +55,33 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        letters = re.findall(f"[{LATIN_LETTERS}]", "".join(map(chr, range(256))))
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        #: How the model spells each letter's bytes.
+        self.spelling = str.maketrans({c: split(c)[0][0] for c in letters})
         self.known: dict[str, bytes] = {}
 
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        parts = {w: (m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else ("", w) for w in words}
+        merge = self.tokenizer.model.tokenize
+        ids = {w: array("I", [t.id for t in merge(w.translate(self.spelling))]).tobytes() if w else b""
+               for w in {p[0] for p in parts.values()}}
+        rest = list({p[1] for p in parts.values()})
+        marks = {w: array("I", e.ids).tobytes()
+                 for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))}
+        return {w: ids[letters] + marks[after] for w, (letters, after) in parts.items()}
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
+        """32-bit ids of each text, in the machine's (little-endian) order."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         missing = list(set(itertools.chain.from_iterable(split)) - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        new = {w: np.array(e.ids, "<u4").tobytes() for w, e in zip(missing, encoded)}
+        new = self._encode_words(missing)
         if len(self.known) + len(new) <= WORD_CACHE:
             self.known.update(new)
             ids = self.known
         else:
-            ids = {w: self.known.get(w) or new.get(w, b"") for words in split for w in words}
+            ids = collections.ChainMap(new, self.known)
+            ids = {w: ids[w] for w in set(itertools.chain.from_iterable(split))}
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 
@@ -99,7 +121,7 @@ class OpenSequences:
     def __init__(self, capacity: int, most: int):
         self.capacity, self.most = capacity, most
         self.free = 0  # bit i: an open sequence has i tokens left
-        self.at: dict[int, list[int]] = defaultdict(list)
+        self.at: dict[int, list[int]] = collections.defaultdict(list)
         self.open = self.begun = 0
 
     def _take(self, room: int) -> int:
