@@ -146,10 +146,10 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
     texts = _keyed(docs, text_col).select("text", "key", "check")
 
     def anchors(batches):
-        for part in text_slices(batches, 0, 2 << 20):
+        for part in text_slices(batches, 0, 1 << 19):
             owner, *rest = find_anchors([t.encode() for t in part.column(0).to_pylist()], min_bytes)
-            own = part.take(pa.array(owner))
-            yield pa.RecordBatch.from_arrays([own.column(1), own.column(2), *[pa.array(c) for c in rest]],
+            own = [part.column(i).take(pa.array(owner)) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in rest]],
                                              names=["key", "check", "anchor", "at", "first", "last"])
 
     spots = texts.where(F.octet_length("text") >= min_bytes).mapInArrow(
