@@ -33,6 +33,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], at: int,
             start = stop
 
 
+def small_slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches to at most ``rows`` rows."""
+    return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
+
+
 def column_index(df: DataFrame, name: str) -> int:
     return [c.lower() for c in df.columns].index(name.lower())
 
@@ -55,6 +60,6 @@ def add_text_columns(df: DataFrame, text_col: str, ddl: str,
         for part in text_slices(batches, at):
             made = compute([t or "" for t in part.column(at).to_pylist()])
             yield pa.RecordBatch.from_arrays([part.column(i) for i in keep] 
-                                             + [pa.array(c, k) for c, k in zip(made, kinds)], names=names)
+                                             + [c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(made, kinds)], names=names)
 
     return df.mapInArrow(run, schema)
