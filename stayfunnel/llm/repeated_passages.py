@@ -7,7 +7,8 @@ which needs texts of bounded length, so the corpus is first cut into contexts:
 1. In every window of ``min_bytes`` bytes the short string with the least hash
    is its anchor. Equal windows have equal anchors, at the same place.
 2. An anchor that occurs once is in no repeated window. Each other occurrence
-   becomes a context: the bytes of all windows that it anchors.
+   becomes a context: the bytes of all windows that it anchors. Equal contexts
+   travel as one, with the list of their places.
 3. The contexts are laid side by side with their anchors in one column, and
    their suffixes are sorted column by column from the right. Each round puts
    one symbol before every suffix, which updates the order and the common
@@ -18,6 +19,8 @@ The comparison is exact: hashes decide only which contexts meet.
 
 from __future__ import annotations
 
+import collections
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayfunnel.llm.common import add_text_columns, read_table, text_slices
+from stayfunnel.llm.common import column_index, read_table, small_slices, text_slices
 from stayfunnel.session import work_dir
 
 MIN_BYTES = 400
@@ -162,35 +165,45 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
 
     def cut(batches):
         for part in text_slices(batches, 0, 1 << 20):
-            rows = [(s["anchor"], key, check, s["at"], s["first"], text[s["first"]:s["last"] + min_bytes])
-                    for text, key, check, spots in zip(map(str.encode, part.column(0).to_pylist()), part.column(1).to_pylist(),
-                                                       part.column(2).to_pylist(), part.column(3).to_pylist()) for s in spots]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(zip(*rows), context_types)], names=context_names)
-
-    context_names = ["anchor", "key", "check", "at", "first", "context"]
-    context_types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-    contexts = (texts.join(wanted, ["key", "check"]).select("text", "key", "check", "spots")
-                .mapInArrow(cut, "anchor long, key long, check int, at long, first long, context binary"))
+            places = collections.defaultdict(list)
+            for text, key, check, spots in zip(*[part.column(i).to_pylist() for i in range(4)]):
+                body = text.encode()
+                for s in spots:
+                    context = body[s["first"]:s["last"] + min_bytes]
+                    places[s["anchor"], s["at"] - s["first"], context].append((key, check, s["at"]))
+            columns = [*zip(*places), list(places.values())]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, context_schema.types)],
+                                             schema=context_schema)
+
+    place_type = pa.struct([("key", pa.int64()), ("check", pa.int32()), ("at", pa.int64())])
+    context_schema = pa.schema([("anchor", pa.int64()), ("before", pa.int64()), ("context", pa.binary()),
+                                ("places", pa.list_(place_type))])
+    contexts = (texts.join(wanted, ["key", "check"]).select("text", "key", "check", "spots").mapInArrow(
+        cut, "anchor long, before long, context binary, places array<struct<key:long,check:int,at:long>>"))
 
     def compare(batches):
         for bundle in _bundles(batches):
-            place = np.stack([bundle[n].to_numpy() for n in ("key", "check", "at")])
-            new = np.concatenate([[True], (place[:, 1:] != place[:, :-1]).any(0)])  # copies of a text
-            bundle = bundle.filter(pa.array(new))
-            at, first = bundle["at"].to_numpy(), bundle["first"].to_numpy()
-            found = repeated_windows(bundle["context"].to_pylist(), at - first, min_bytes)
+            places = collections.defaultdict(list)
+            for before, context, own in zip(*[bundle[n].to_pylist() for n in ("before", "context", "places")]):
+                places[before, context] += own
+            before, distinct = zip(*places)
+            found = repeated_windows(list(distinct), np.array(before), min_bytes)
+            for row, (context, own) in enumerate(zip(distinct, places.values())):
+                if len(own) > 1:
+                    start = min_bytes - ANCHOR_BYTES - before[row]
+                    found[row, start:start + len(context) - min_bytes + 1] = True
             edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype("int8"), axis=1)
             row, start = np.nonzero(edge == 1)
             stop = np.nonzero(edge == -1)[1]
-            shift = at[row] - (min_bytes - ANCHOR_BYTES)
-            own = bundle.select(["key", "check"]).take(pa.array(row)).combine_chunks()
-            for batch in own.to_batches():
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.columns, pa.array(start + shift), pa.array(stop - 1 + min_bytes + shift)],
-                    names=["key", "check", "start", "end"])
-
-    repeats = (contexts.repartition("anchor").sortWithinPartitions("anchor", "key", "check", "at")
+            own = list(places.values())
+            sizes = np.array([len(own[r]) for r in row.tolist()], "int64")
+            of = pa.array(list(itertools.chain.from_iterable(own[r] for r in row.tolist())), place_type)
+            shift = of.field("at").to_numpy() - (min_bytes - ANCHOR_BYTES)
+            yield pa.RecordBatch.from_arrays(
+                [of.field("key"), of.field("check"), pa.array(np.repeat(start, sizes) + shift),
+                 pa.array(np.repeat(stop - 1 + min_bytes, sizes) + shift)], names=["key", "check", "start", "end"])
+
+    repeats = (contexts.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(compare, "key long, check int, start long, end long"))
     copies = (texts.where(F.octet_length("text") >= min_bytes).groupBy("key", "check")
               .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
@@ -200,18 +213,19 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``docs`` with ``kept_bytes``, the UTF-8 text without repeats, and ``removed``.
+    """``docs`` with ``kept_bytes``, the UTF-8 text without repeats, ``kept_text`` and ``removed``.
 
-    ``removed`` lists the maximal byte spans that went. A NULL text counts as
+    ``kept_text`` is the same as text, without characters of which only a part
+    stayed. ``removed`` lists the maximal byte spans that went. A NULL text counts as
     empty; a text below ``min_bytes`` bytes stays whole. Of repeated rows or
     equal texts nothing stays if they are long enough. Columns of ``docs`` with
     the names of the new ones are replaced.
     """
     def apply(batches):
-        for part in text_slices(batches, 1, 2 << 20):
+        for part in small_slices(batches, 256):
             kept, removed = [], []
-            for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
-                body, runs = text.encode(), []
+            for text, spans in zip(part.column(0).field(at).to_pylist(), part.column(1).to_pylist()):
+                body, runs = (text or "").encode(), []
                 for s in spans or []:
                     if runs and s["start"] <= runs[-1]["end"]:
                         runs[-1]["end"] = max(runs[-1]["end"], s["end"])
@@ -220,15 +234,18 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN
                 ends = [0, *[r["end"] for r in runs]]
                 kept.append(b"".join(body[a:b] for a, b in zip(ends, [*[r["start"] for r in runs], len(body)])))
                 removed.append(runs)
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(kept, pa.binary()), pa.array(removed, spans_type)],
-                                             names=["doc", "kept_bytes", "removed"])
+            text = [k.decode(errors="ignore") for k in kept]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array(kept, pa.binary()), pa.array(text, pa.string()), pa.array(removed, spans_type)],
+                names=["doc", "kept_bytes", "kept_text", "removed"])
 
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-    rest = docs.drop("kept_bytes", "removed")
+    rest = docs.drop("kept_bytes", "kept_text", "removed")
     joined = _keyed(rest, text_col).join(find_repeats(docs, text_col, min_bytes), ["key", "check"], "left")
     schema = T.StructType([T.StructField("doc", rest.select(F.struct("*")).schema[0].dataType),
-                           *T.StructType.fromDDL("kept_bytes binary, removed array<struct<start:long,end:long>>")])
-    return joined.select("doc", "text", "spans").mapInArrow(apply, schema).select("doc.*", "kept_bytes", "removed")
+                           *T.StructType.fromDDL("kept_bytes binary, kept_text string, removed array<struct<start:long,end:long>>")])
+    at = column_index(rest, text_col)
+    return joined.select("doc", "spans").mapInArrow(apply, schema).select("doc.*", "kept_bytes", "kept_text", "removed")
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
