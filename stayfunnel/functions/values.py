@@ -25,7 +25,7 @@ def parse_amount(c="booking_amount") -> Column:
     """Whole value of a number written as text ('1234', '1234.0'); else NULL."""
     text = F.trim(_col(c).cast("string"))
     return F.when(text.rlike(NUMBER_TEXT),
-                  text.try_cast("double").try_cast("int"))
+                  text.try_cast("double").try_cast("bigint"))
 
 
 def parse_whole_int(c) -> Column:

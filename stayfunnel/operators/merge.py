@@ -16,6 +16,7 @@ same table, so a micro-batch that is replayed after a failure does no harm.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,11 @@ def default_buckets(spark: SparkSession) -> int:
     return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_DEFAULT_BUCKETS)
 
 
+def _is_missing(error: AnalysisException) -> bool:
+    """There is no such table yet; any other error must stop a merge, or it would lose stored rows."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _clustered(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", BUCKET)
 
@@ -69,7 +75,9 @@ class BucketedTable:
     def _stored_buckets(self) -> int | None:
         try:
             return int(self.spark.read.text(self._meta_path()).first()[0])
-        except Exception:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return None
 
     def _remember_buckets(self) -> None:
@@ -90,7 +98,9 @@ class BucketedTable:
         try:
             self.spark.read.parquet(self.path).schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if not _is_missing(error):
+                raise
             return False
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:

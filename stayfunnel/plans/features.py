@@ -30,7 +30,7 @@ from stayfunnel.operators.favourites import favourite_city
 from stayfunnel.operators.joins import left_join
 from stayfunnel.operators.sessions import keyed_bookings, sessions
 from stayfunnel.plans.profile import DEFAULT_AS_OF, profile_segments, user_profile
-from stayfunnel.session import fresh_dir
+from stayfunnel.session import job_dir
 from stayfunnel.tables import Tables, write_table
 
 FEATURE_COLUMNS = ["user_name", "session_key", "ap_bucket", "city_type", "asp_bucket",
@@ -81,7 +81,7 @@ def session_features_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                          output: str | None = None) -> DataFrame:
     """Build the feature table from a folder and store it (replacing the old one)."""
     return write_table(features_from_folder(spark, folder, as_of),
-                       output or fresh_dir(spark, "session_features"))
+                       output or job_dir(spark, "session_features", folder))
 
 
 HALF_YEAR_EDGES = ("2025-01-01", "2025-07-01", "2026-01-01")

@@ -12,10 +12,10 @@ WITH s AS (
                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS jn
     FROM g
 ), o AS (
-    SELECT user_name, device_id, jn, max(booked) AS journey_booked FROM j GROUP BY 1, 2, 3
+    SELECT user_name, device_id, jn, last(booked ORDER BY ts, search_id) AS journey_booked FROM j GROUP BY 1, 2, 3
 )
 SELECT j.prev_city AS from_city_id, j.city_id AS to_city_id, count(*) AS switches,
-       sum(o.journey_booked) AS booked_journeys
+       count(DISTINCT CASE WHEN o.journey_booked = 1 THEN row(user_name, device_id, jn) END) AS booked_journeys
 FROM j JOIN o USING (user_name, device_id, jn)
 WHERE j.st = 0 AND j.prev_city IS NOT NULL AND j.city_id IS NOT NULL AND j.prev_city <> j.city_id
 GROUP BY 1, 2

@@ -105,16 +105,18 @@ def journey_city_switches(search_log: DataFrame, gap_minutes: int = 10) -> DataF
 
     One row per (from_city_id, to_city_id) pair of different, non-NULL city
     ids seen on consecutive searches of one journey: switches (how many such
-    steps) and booked_journeys (how many of those steps belong to a journey
-    that ended in a booking).
+    steps) and booked_journeys (how many of the journeys with such a step
+    ended in a booking, that is with a booked last search).
     """
     assigned = assign_journeys(search_log, gap_minutes)
-    outcome = _journey_summaries(assigned).select(*PAIR, "journey", F.col("booked").alias("journey_booked"))
+    outcome = _journey_summaries(assigned).select(*PAIR, "journey", F.col("last_step.booked").alias("journey_booked"))
     steps = assigned.where(F.col("prev_city_id").isNotNull() & F.col("city_id").isNotNull()
                            & (F.col("prev_city_id") != F.col("city_id")))
     return (steps.join(outcome, [*PAIR, "journey"])
-            .groupBy(F.col("prev_city_id").alias("from_city_id"), F.col("city_id").alias("to_city_id"))
-            .agg(F.count(F.lit(1)).alias("switches"),
+            .groupBy(F.col("prev_city_id").alias("from_city_id"), F.col("city_id").alias("to_city_id"), *PAIR, "journey")
+            .agg(F.count(F.lit(1)).alias("switches"), F.max("journey_booked").alias("journey_booked"))
+            .groupBy("from_city_id", "to_city_id")
+            .agg(F.sum("switches").alias("switches"),
                  F.sum("journey_booked").cast("long").alias("booked_journeys")))
 
 

@@ -24,7 +24,7 @@ from stayfunnel.functions import (
     activity_bucket, inactivity_ratio, loyalty_bucket, mean_booking_gap, orientation_flag,
 )
 from stayfunnel.operators.users import user_booking_stats
-from stayfunnel.session import fresh_dir
+from stayfunnel.session import job_dir
 from stayfunnel.tables import Tables, write_table
 
 DEFAULT_AS_OF = "2026-01-01"
@@ -105,7 +105,7 @@ def user_profile_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     """Build the profile from a folder's logs and store it (replacing the old one)."""
     t = Tables(spark, folder)
     profile = user_profile(t.search_log, t.booking_log, as_of)
-    return write_table(profile, output or fresh_dir(spark, "user_profile"))
+    return write_table(profile, output or job_dir(spark, "user_profile", folder))
 
 
 def search_counts_job(spark: SparkSession, folder: str) -> DataFrame:

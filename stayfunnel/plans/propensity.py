@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from stayfunnel.operators.sampling import DEFAULT_SEED, assign_split
 from stayfunnel.plans.features import features_from_folder
 from stayfunnel.tables import write_table
-from stayfunnel.session import fresh_dir
+from stayfunnel.session import fresh_dir, job_dir
 from stayfunnel.sources.files import write_metric
 
 CATEGORY_COLUMNS = ["ap_bucket", "asp_bucket", "city_type", "loyalty_bucket", "activity"]
@@ -118,7 +118,7 @@ def auc_or_null(predictions: DataFrame, score_col: str, label_col: str = "label"
     if total == 0 or positives in (0, total):
         return None
     evaluator = BinaryClassificationEvaluator(rawPredictionCol=score_col, labelCol=label_col,
-                                              metricName="areaUnderROC")
+                                              metricName="areaUnderROC", numBins=0)
     return float(evaluator.evaluate(predictions))
 
 
@@ -147,8 +147,7 @@ def train_propensity(features: DataFrame, feature_cols=DEFAULT_FEATURES, seed: i
     coded = assign_split(assembler.transform(encoder.transform(features)), key, seed, test_share)
     coded = booked_label(coded, label_mode)
     spark = features.sparkSession
-    wanted = max(1, min(spark.sparkContext.defaultParallelism * 2,
-                        math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION)))
+    wanted = max(1, math.ceil(n_rows / ROWS_PER_TRAINING_PARTITION))
     if wanted < coded.rdd.getNumPartitions():
         coded = coded.coalesce(wanted)
     coded = coded.persist(StorageLevel.MEMORY_AND_DISK)
@@ -202,15 +201,13 @@ def score_batch(model: PipelineModel, features: DataFrame) -> tuple[DataFrame, f
 
 
 def grouped_auc(scored: DataFrame, groups: list[str], score: str = "probability",
-                label: str = "pscore", resolution: float = 1e-6) -> DataFrame:
-    """Area under ROC per group, from counts per (group, score bin).
+                label: str = "pscore") -> DataFrame:
+    """Area under ROC per group, from counts per (group, score).
 
-    Scores are binned at ``resolution`` (at most 1/resolution + 1 bins per
-    group, whatever the group size); equal bins count as ties (half). The
-    AUC is the Mann-Whitney statistic: for each positive, the negatives
+    Equal scores count as ties (half). The AUC is the Mann-Whitney statistic: for each positive, the negatives
     scored below it. NULL for a group with a single class.
     """
-    bins = (scored.groupBy(*groups, F.floor(F.col(score) / resolution).alias("bin"))
+    bins = (scored.groupBy(*groups, F.col(score).alias("bin"))
             .agg(F.sum(F.col(label)).alias("pos"), F.count(F.lit(1)).alias("n")))
     bins = bins.withColumn("neg", F.col("n") - F.col("pos"))
     below = Window.partitionBy(*groups).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
@@ -271,20 +268,30 @@ def train_leak_free_propensity_job(spark: SparkSession, folder: str, output: str
     return train_job(spark, folder, LEAK_FREE_FEATURES, output)
 
 
-def _trained_then_scored(spark: SparkSession, folder: str) -> tuple[DataFrame, float | None]:
-    out = fresh_dir(spark, "propensity")
-    train_job(spark, folder, DEFAULT_FEATURES, out)
-    model = load_model(f"{out}/model")
-    features = spark.read.parquet(f"{out}/session_features")
-    return score_batch(model, features)
+def _scored(spark: SparkSession, folder: str, model_path: str | None, output: str | None) -> DataFrame:
+    """Score a folder's sessions and store the one-row AUC table ``batch_auc`` under ``output``.
 
-
-def score_booking_propensity_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Train and save a model, load it back and score the folder's features."""
-    scored, _ = _trained_then_scored(spark, folder)
+    The model is the saved one at ``model_path``; without a path, one is
+    trained on the folder first.
+    """
+    out = output or job_dir(spark, "scored_propensity", folder)
+    if model_path is None:
+        train_job(spark, folder, DEFAULT_FEATURES, out)
+        features = spark.read.parquet(f"{out}/session_features")
+    else:
+        features = _stored_features(spark, folder, out)
+    scored, auc = score_batch(load_model(model_path or f"{out}/model"), features)
+    write_table(spark.createDataFrame([(auc,)], "auc_score double"), f"{out}/batch_auc")
+    return scored
+
+
+def score_booking_propensity_job(spark: SparkSession, folder: str, model_path: str | None = None,
+                                 output: str | None = None) -> DataFrame:
+    """Booking probability of every session by a saved model; stores the batch AUC."""
+    scored = _scored(spark, folder, model_path, output)
     return scored.select("user_name", "session_key", "pscore", "probability", "prediction")
 
 
-def propensity_by_segment_job(spark: SparkSession, folder: str) -> DataFrame:
-    scored, _ = _trained_then_scored(spark, folder)
-    return propensity_by_segment(scored)
+def propensity_by_segment_job(spark: SparkSession, folder: str, model_path: str | None = None,
+                              output: str | None = None) -> DataFrame:
+    return propensity_by_segment(_scored(spark, folder, model_path, output))

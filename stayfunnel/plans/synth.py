@@ -21,7 +21,7 @@ from stayfunnel.session import materialize, work_dir
 from stayfunnel.tables import SEARCH_LOG, Tables
 
 # The five hotel names every generated city gets.
-HOTEL_NAMES = ["Palm Woods", "The Robe Hotel", "Hotel City Lake", "The Pink Sheet", "Carpe Diem"]
+HOTEL_NAMES = ["Harbour House", "Maple Court", "Northgate Inn", "Stonebridge Rooms", "Velvet Lantern"]
 
 # Parts of generated e-mail-shaped user names and of generated city names.
 FIRST_NAMES = ["ana", "ben", "cato", "dara", "elin", "finn", "gia", "hugo", "ines", "jon",

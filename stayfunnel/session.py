@@ -10,6 +10,7 @@ folder so ``DataFrame.checkpoint`` works too.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -60,6 +61,11 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """Where a job stores its result for an input folder: the same place on every run."""
+    return f"{work_dir(spark)}/{job}-{hashlib.md5(folder.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the checkpoint folder and return it read from there.
 

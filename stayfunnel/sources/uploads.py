@@ -20,7 +20,6 @@ from stayfunnel.functions import parse_date, parse_timestamp, parse_whole_int
 from stayfunnel.session import fresh_dir
 from stayfunnel.tables import Tables
 
-MAX_FIELDS = 24
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -43,13 +42,13 @@ _TYPERS = {"text": lambda c: c, "int": parse_whole_int, "date": parse_date,
            "timestamp": parse_timestamp}
 
 
-def _parse_csv(c: str):
-    schema = ", ".join(f"c{i} string" for i in range(MAX_FIELDS))
+def _parse_csv(c: str, width: int):
+    schema = ", ".join(f"c{i} string" for i in range(width))
     return F.from_csv(F.col(c), schema, CSV_OPTIONS)
 
 
-def _as_array(c: str):
-    return F.array(*[F.col(c)[f"c{i}"] for i in range(MAX_FIELDS)])
+def _as_array(c: str, width: int):
+    return F.array(*[F.col(c)[f"c{i}"] for i in range(width)])
 
 
 def parse_upload_lines(upload_lines: DataFrame, prefix: str, fields) -> DataFrame:
@@ -65,11 +64,13 @@ def parse_upload_lines(upload_lines: DataFrame, prefix: str, fields) -> DataFram
     data = (files.where((F.col("line_no") > 1) & (F.col("line") != ""))
             .join(headers, "file_name", "left")
             .where(F.col("header").isNull() | (F.col("line") != F.col("header"))))
+    # as many fields as the widest header can name
+    width = headers.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
     # parse each line once; the arrays then index the parsed structs
     data = (data.select("file_name", "line_no", "line",
-                        _parse_csv("header").alias("_h"), _parse_csv("line").alias("_v"))
+                        _parse_csv("header", width).alias("_h"), _parse_csv("line", width).alias("_v"))
             .select("file_name", "line_no", "line",
-                    _as_array("_h").alias("_names"), _as_array("_v").alias("_values")))
+                    _as_array("_h", width).alias("_names"), _as_array("_v", width).alias("_values")))
     typed = []
     for name, kind in fields:
         pos = F.array_position("_names", name).cast("int")

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayfunnel.functions import booked_flag, lead_days, parse_amount, session_key
 from stayfunnel.operators.merge import BucketedTable
 from stayfunnel.operators.sessions import SESSION_COLUMNS, sessions_from_keyed
+from stayfunnel.plans.profile import DEFAULT_AS_OF
 from stayfunnel.plans.upsert import ProfileStore
 from stayfunnel.session import fresh_dir, work_dir
 from stayfunnel.tables import BOOKING_LOG, SCHEMAS, SEARCH_LOG
@@ -36,11 +37,14 @@ from stayfunnel.tables import BOOKING_LOG, SCHEMAS, SEARCH_LOG
 
 def table_stream(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (a file or a folder) in ``folder``."""
+    """Stream the Parquet files of table ``name`` (a file or a folder) in ``folder``.
+
+    The pattern matches that name alone; a plain path could not be one file.
+    """
     reader = spark.readStream.schema(SCHEMAS[name]).option("basePath", folder)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet*")
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def folder_stream(spark: SparkSession, path: str, name: str,
@@ -60,30 +64,15 @@ def _start(writer, checkpoint: str, available_now: bool, path: str | None = None
 
 # Ingest ---------------------------------------------------------------------------
 
-def deduplicated_searches(stream: DataFrame, copy_horizon: str | None = None) -> DataFrame:
-    """One row per search_id.
-
-    Without ``copy_horizon`` every id stays in state, so a copy is dropped
-    however late it comes, whatever the order of arrival. With a horizon
-    such as ``"2 days"`` the state is bounded: ids leave it once the newest
-    ``logged_at`` seen is that far past them. This is only right for a log
-    that arrives in ``logged_at`` order (copies keep their original
-    ``logged_at``): any row trailing the newest one by more than the horizon
-    is dropped as late.
-    """
-    if copy_horizon is None:
-        return stream.dropDuplicates(["search_id"])
-    # event-time watermarks need a zoned timestamp; a copy of logged_at serves
-    return (stream.withColumn("_arrived", F.col("logged_at").cast("timestamp"))
-            .withWatermark("_arrived", copy_horizon)
-            .dropDuplicatesWithinWatermark(["search_id"])
-            .drop("_arrived"))
+def deduplicated_searches(stream: DataFrame) -> DataFrame:
+    """One row per search_id. Every id stays in state, so a copy is dropped however late it comes."""
+    return stream.dropDuplicates(["search_id"])
 
 
 def typed_bookings(stream: DataFrame) -> DataFrame:
     """Bookings with an int amount (NULL for unreadable text), one row per booking_id."""
     return (stream.dropDuplicates(["booking_id"])
-            .withColumn("booking_amount", parse_amount("booking_amount")))
+            .withColumn("booking_amount", parse_amount("booking_amount").try_cast("int")))
 
 
 def start_ingest(stream: DataFrame, target: str, checkpoint: str,
@@ -255,8 +244,10 @@ def stream_daily_city_revenue_job(spark: SparkSession, folder: str, root: str |
                        ["city_id", "booking_day"], root)
 
 
-def stream_late_arrivals_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    return _merged_job(spark, folder, "stream_late", "search_log", late_arrivals, ["arrival_day"], root)
+def stream_late_arrivals_job(spark: SparkSession, folder: str, root: str | None = None,
+                             lateness: str = "1 hour") -> DataFrame:
+    return _merged_job(spark, folder, "stream_late", "search_log", lambda s: late_arrivals(s, lateness),
+                       ["arrival_day"], root)
 
 
 def stream_session_rollup_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -266,9 +257,10 @@ def stream_session_rollup_job(spark: SparkSession, folder: str, root: str | None
     return store.read()
 
 
-def stream_user_profile_job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+def stream_user_profile_job(spark: SparkSession, folder: str, root: str | None = None,
+                            as_of=DEFAULT_AS_OF) -> DataFrame:
     root = root or fresh_dir(spark, "stream_profile")
-    store = ProfileStore(spark, f"{root}/store")
+    store = ProfileStore(spark, f"{root}/store", as_of)
     _run(start_profile_stream(table_stream(spark, folder, "search_log"),
                               table_stream(spark, folder, "booking_log"), store, f"{root}/checkpoint"))
     return store.read()

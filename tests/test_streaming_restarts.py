@@ -101,7 +101,7 @@ def _sql(name):
     return sql_files()[name]
 
 
-def test_search_ingest_with_a_copy_horizon_in_arrival_order(spark, tmp_path):
+def test_search_ingest_month_by_month(spark, tmp_path):
     t = Tables(spark, data_dir("sf0.01"))
     months = t.search_log.withColumn("_split", F.date_format("logged_at", "yyyyMM"))
     paths = []
@@ -114,7 +114,7 @@ def test_search_ingest_with_a_copy_horizon_in_arrival_order(spark, tmp_path):
     for path in paths:
         _deliver([path], landing)
         stream = jobs.folder_stream(spark, landing, "search_log")
-        jobs.start_ingest(jobs.deduplicated_searches(stream, copy_horizon="3 days"), target,
+        jobs.start_ingest(jobs.deduplicated_searches(stream), target,
                           str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(target)
     assert got.count() == t.search_log.distinct().count()
