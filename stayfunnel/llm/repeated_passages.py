@@ -209,7 +209,7 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
               .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
               .where("n > 1").select("key", "check", F.lit(0).cast("long").alias("start"), "end"))
     return repeats.unionByName(copies).groupBy("key", "check").agg(
-        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
