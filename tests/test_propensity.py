@@ -170,3 +170,13 @@ def test_single_class_test_part_gives_null_auc_and_a_stored_metric(spark, tmp_pa
     assert metrics["auc_hard"] is None and metrics["auc_score"] is None
     stored = write_metric(propensity.metrics_frame(spark, metrics), str(tmp_path / "metric"))
     assert stored.first().auc_score is None
+
+
+def test_scoring_with_a_saved_model_stores_the_auc(spark, scratch):
+    folder = data_dir("sf0.001")
+    propensity.train_booking_propensity_job(spark, folder, f"{scratch}/trained")
+    scored = propensity.score_booking_propensity_job(spark, folder, f"{scratch}/trained/model", f"{scratch}/scored")
+    assert scored.count() > 0
+    assert 0 <= spark.read.parquet(f"{scratch}/scored/batch_auc").first().auc_score <= 1
+    segments = propensity.propensity_by_segment_job(spark, folder, f"{scratch}/trained/model", f"{scratch}/segments")
+    assert segments.agg({"rows": "sum"}).first()[0] == scored.count()
