@@ -9,7 +9,7 @@ from stayfunnel.functions.keys import hotel_key, session_key, session_user
 from stayfunnel.functions.values import (
     days_between, inactivity_ratio, iso_weekday, lead_days, mean_booking_gap, month_start,
     nightly_price, parse_amount, parse_date, parse_timestamp, parse_whole_int, recency_days,
-    room_nights, safe_ratio,
+    room_nights, safe_ratio, seconds_between,
 )
 
 __all__ = [
@@ -19,5 +19,5 @@ __all__ = [
     "hotel_key", "session_key", "session_user",
     "days_between", "inactivity_ratio", "iso_weekday", "lead_days", "mean_booking_gap",
     "month_start", "nightly_price", "parse_amount", "parse_date", "parse_timestamp",
-    "parse_whole_int", "recency_days", "room_nights", "safe_ratio",
+    "parse_whole_int", "recency_days", "room_nights", "safe_ratio", "seconds_between",
 ]

@@ -28,11 +28,11 @@ def parse_amount(c="booking_amount") -> Column:
                   text.try_cast("double").try_cast("bigint"))
 
 
-def parse_whole_int(c) -> Column:
-    """Integer from text such as '3' or '3.0'; any other text gives NULL."""
+def parse_whole_int(c, to: str = "int") -> Column:
+    """Integer (of type ``to``) from text such as '3' or '3.0'; any other text gives NULL."""
     text = _col(c)
     return F.when(text.rlike(WHOLE_NUMBER_TEXT),
-                  F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("int"))
+                  F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast(to))
 
 
 def parse_date(c) -> Column:
@@ -57,6 +57,14 @@ def days_between(start, end) -> Column:
     return F.datediff(F.to_date(_col(end)), F.to_date(_col(start)))
 
 
+def seconds_between(start, end) -> Column:
+    """Seconds with their fraction from ``start`` to ``end``, in any session time zone."""
+    def clock(c):
+        return (F.hour(c) * 3600 + F.minute(c) * 60).cast("double") + F.extract(F.lit("SECOND"), c).cast("double")
+    start, end = _col(start), _col(end)
+    return days_between(start, end) * F.lit(86400.0) + clock(end) - clock(start)
+
+
 def recency_days(ts, as_of=None) -> Column:
     """Calendar days from a booking's day to ``as_of`` (today when None)."""
     anchor = F.current_date() if as_of is None else F.lit(str(as_of)[:10]).cast("date")

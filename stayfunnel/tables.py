@@ -52,6 +52,17 @@ HOTEL_MAP = T.StructType([
     T.StructField("hotel_uuid", T.StringType()),
 ])
 
+HOTEL_ROOMS = T.StructType([
+    T.StructField("city_id", T.StringType()),
+    T.StructField("hotel_name", T.StringType()),
+    T.StructField("rooms", T.IntegerType()),
+])
+
+BOOKING_TIMES = T.StructType([
+    T.StructField("booking_id", T.StringType()),
+    T.StructField("created_at", T.TimestampNTZType()),
+])
+
 TRAVELERS = T.StructType([T.StructField("user_name", T.StringType())])
 
 UPLOAD_LINES = T.StructType([
@@ -65,6 +76,8 @@ SCHEMAS = {
     "booking_log": BOOKING_LOG,
     "city_master": CITY_MASTER,
     "hotel_map": HOTEL_MAP,
+    "hotel_rooms": HOTEL_ROOMS,
+    "booking_times": BOOKING_TIMES,
     "travelers": TRAVELERS,
     "upload_lines": UPLOAD_LINES,
 }

@@ -9,7 +9,8 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ["search_log", "booking_log", "city_master", "hotel_map", "travelers", "upload_lines"]
+RAW_TABLES = ["search_log", "booking_log", "city_master", "hotel_map", "hotel_rooms", "booking_times",
+              "travelers", "upload_lines"]
 
 
 def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
