@@ -95,19 +95,19 @@ def union_feature_batches(batches: list[DataFrame]) -> DataFrame:
     return out
 
 
-def half_year_batches_job(spark: SparkSession, folder: str, edges=HALF_YEAR_EDGES) -> DataFrame:
-    """Feature batches built separately for consecutive periods of search time, unioned.
+def period_features(t: Tables, start: str | None, end: str) -> DataFrame:
+    """Features from only the searches and bookings with ``start <= ts < end``.
 
-    Each batch sees only the searches and bookings whose ``ts`` lies in its
-    period (NULL times belong to none), as if each period had been scored
-    on its own.
+    NULL times belong to no period; without ``start`` the period has no beginning.
     """
+    in_period = F.col("ts") < F.lit(end).cast("timestamp_ntz")
+    if start is not None:
+        in_period &= F.col("ts") >= F.lit(start).cast("timestamp_ntz")
+    return session_features(t.search_log.where(in_period), t.booking_log.where(in_period),
+                            t.city_master, t.hotel_map)
+
+
+def half_year_batches_job(spark: SparkSession, folder: str, edges=HALF_YEAR_EDGES) -> DataFrame:
+    """Feature batches built separately for consecutive periods of search time, unioned."""
     t = Tables(spark, folder)
-    searches, bookings = t.search_log, t.booking_log
-    batches = []
-    for start, end in zip(edges[:-1], edges[1:]):
-        in_period = (F.col("ts") >= F.lit(start).cast("timestamp_ntz")) & \
-                    (F.col("ts") < F.lit(end).cast("timestamp_ntz"))
-        batches.append(session_features(searches.where(in_period), bookings.where(in_period),
-                                        t.city_master, t.hotel_map))
-    return union_feature_batches(batches)
+    return union_feature_batches([period_features(t, start, end) for start, end in zip(edges[:-1], edges[1:])])
