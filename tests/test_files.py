@@ -1,5 +1,6 @@
 """CSV readers and writers, cleaning helpers and repeatable shuffling."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -96,3 +97,18 @@ def test_shuffle_rows_is_repeatable(spark):
     a = [r.k for r in shuffle_rows(df, "k", 3).collect()]
     b = [r.k for r in shuffle_rows(df.repartition(7), "k", 3).collect()]
     assert a == b and sorted(a) == list(range(500)) and a != sorted(a)
+
+
+def test_csv_table_keeps_text_and_times(spark, scratch):
+    """Made-up awkward values come back unchanged from two appended batches."""
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()),
+                           T.StructField("at", T.TimestampNTZType()), T.StructField("day", T.DateType())])
+    texts = [None, "", " ", "  spaced  ", 'say "hi"', '"', '""', "a,b", "two\nlines", "cr\rhere", "crlf\r\nend", "\n",
+             "Zürich", "\\", 'back\\"slash', "NULL", "#note", "\ttab\t", "x" * 5000]
+    at = dt.datetime(2025, 3, 30, 2, 30, 0, 123456)
+    rows = [(3_000_000_000 + i, text, at if i % 2 else None, dt.date(2025, 2, 28)) for i, text in enumerate(texts)]
+    path = f"{scratch}/table"
+    files.append_csv_batch(spark.createDataFrame(rows[:7], schema), path)
+    files.append_csv_batch(spark.createDataFrame(rows[7:], schema), path)
+    got = [tuple(r) for r in files.read_csv_table(spark, path, schema).orderBy("id").collect()]
+    assert got == rows
