@@ -160,7 +160,7 @@ class BucketedTable:
         self.replace_buckets(materialize(_clustered(batch)))
 
     def recompute(self, touched: list, build) -> None:
-        """Replace the given buckets by ``build(touched)`` (rows without ``bucket``)."""
+        """Replace the given buckets by ``build(touched)``, which must not read this table."""
         if not touched:
             return
-        self.replace_buckets(materialize(_clustered(self.with_bucket(build(touched)))))
+        self.replace_buckets(_clustered(self.with_bucket(build(touched))))

@@ -1,17 +1,14 @@
 """Keep a stored user profile current by merging new searches and bookings.
 
-The store holds three tables, all bucketed by user name:
-
-* the distinct searches seen so far (search_id, user_name),
-* the distinct bookings seen so far (booking_id, user_name, ts),
-* the profile itself.
-
-Merging a batch appends the searches and bookings not stored yet, then
-recomputes the profile of the touched user buckets only, from the stored
-rows of those buckets, and overwrites just those buckets. Because profiles
-are recomputed from the deduplicated history rather than incremented, the
-result equals a full rebuild, copies count once, and merging the same batch
-again changes nothing.
+Copies of a record are equal rows, so they fall on the same day. The store
+therefore keeps, by period of time:
+
+* the searches (by arrival) and bookings (by booking time) seen so far,
+* each user's totals per day.
+
+A merge looks for copies, and counts again, only in the periods that the batch
+touches. Merging the same batch again changes nothing. Reading sums the daily
+totals and derives the rest for one date, so all rows are of that date.
 """
 
 from __future__ import annotations
@@ -19,51 +16,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayfunnel.operators.merge import BUCKET, BucketedTable
-from stayfunnel.plans.profile import DEFAULT_AS_OF, PROFILE_COLUMNS, user_profile
+from stayfunnel.operators.merge import BucketedTable
+from stayfunnel.plans.profile import DEFAULT_AS_OF, derive_profile
 from stayfunnel.session import fresh_dir, work_dir
 from stayfunnel.tables import Tables
 
-SEARCH_COLUMNS = ["search_id", "user_name"]
-BOOKING_COLUMNS = ["booking_id", "user_name", "ts"]
+WITHOUT_DAY = "none"
+
+
+def _period(unit: str):
+    """Column function: the row's day, or the first day of its week or month."""
+    day = (lambda: F.col("day")) if unit == "day" else (lambda: F.trunc("day", unit))
+    return lambda: F.coalesce(day().cast("string"), F.lit(WITHOUT_DAY))
+
+
+def _count_searches(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_name", "day").agg(F.count(F.lit(1)).alias("num_searches"))
+
+
+def _count_bookings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_name", "day").agg(
+        F.count(F.lit(1)).alias("num_txn"), F.min("ts").alias("first_txn_date"), F.max("ts").alias("last_txn_date"))
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, buckets: int | None = None):
+    """``period`` ("day", "week", "month") is the span of time that a merge rewrites as a whole."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, period: str = "week"):
         work_dir(spark)
-        self.spark = spark
         self.as_of = as_of
-        self.searches = BucketedTable(spark, f"{root}/searches", ["user_name"], buckets,
-                                      "search_id bigint, user_name string")
-        self.bookings = BucketedTable(spark, f"{root}/bookings", ["user_name"], buckets,
-                                      "booking_id string, user_name string, ts timestamp_ntz")
-        self.profile = BucketedTable(spark, f"{root}/profile", ["user_name"], buckets)
-
-    def initialize(self, search_log: DataFrame, booking_log: DataFrame) -> None:
-        """Store the history and its profile, replacing any previous store."""
-        s = search_log.where(F.col("user_name").isNotNull()).select(*SEARCH_COLUMNS).distinct()
-        b = booking_log.where(F.col("user_name").isNotNull()).select(*BOOKING_COLUMNS).distinct()
-        self.searches.write_all(s)
-        self.bookings.write_all(b)
-        stored_s = self.searches.read().select(*SEARCH_COLUMNS)
-        stored_b = self.bookings.read().select(*BOOKING_COLUMNS)
-        self.profile.write_all(user_profile(stored_s, stored_b, self.as_of))
-
-    def merge(self, search_batch: DataFrame, booking_batch: DataFrame) -> None:
-        """Merge a batch of new searches and bookings into the stored profile."""
-        s = search_batch.where(F.col("user_name").isNotNull()).select(*SEARCH_COLUMNS)
-        b = booking_batch.where(F.col("user_name").isNotNull()).select(*BOOKING_COLUMNS)
-        touched = sorted(set(self.searches.append_new(s, "search_id"))
-                         | set(self.bookings.append_new(b, "booking_id")))
-
-        def rebuild(buckets):
-            return user_profile(self.searches.read(buckets).select(*SEARCH_COLUMNS),
-                                self.bookings.read(buckets).select(*BOOKING_COLUMNS), self.as_of)
 
-        self.profile.recompute(touched, rebuild)
+        def table(name, keys, schema):
+            return BucketedTable(spark, f"{root}/{name}", keys, schema=schema, period=_period(period))
+        self.searches = table("searches", ["search_id"], "search_id bigint, user_name string, day date")
+        self.bookings = table("bookings", ["booking_id"],
+                              "booking_id string, user_name string, ts timestamp_ntz, day date")
+        self.search_days = table("search_days", ["user_name"], "user_name string, day date, num_searches bigint")
+        self.booking_days = table("booking_days", ["user_name"],
+                                  "user_name string, day date, num_txn bigint, first_txn_date timestamp_ntz, "
+                                  "last_txn_date timestamp_ntz")
 
-    def read(self) -> DataFrame:
-        return self.profile.read().select(*PROFILE_COLUMNS)
+    def merge(self, search_batch: DataFrame, booking_batch: DataFrame) -> None:
+        """Merge new searches (``search_id, user_name, logged_at``) and bookings (``booking_id, user_name, ts``)."""
+        named = F.col("user_name").isNotNull()
+        searches = search_batch.where(named).select("search_id", "user_name", F.to_date("logged_at").alias("day"))
+        bookings = booking_batch.where(named).select("booking_id", "user_name", "ts", F.to_date("ts").alias("day"))
+        self.search_days.recompute(self.searches.append_new(searches, "search_id"),
+                                   lambda periods: _count_searches(self.searches.read(periods)))
+        self.booking_days.recompute(self.bookings.append_new(bookings, "booking_id"),
+                                    lambda periods: _count_bookings(self.bookings.read(periods)))
+
+    def read(self, as_of=None) -> DataFrame:
+        """The profile on ``as_of`` (by default the store's own date)."""
+        searches = self.search_days.read().groupBy("user_name").agg(F.sum("num_searches").alias("num_searches"))
+        bookings = self.booking_days.read().groupBy("user_name").agg(
+            F.sum("num_txn").alias("num_txn"), F.min("first_txn_date").alias("first_txn_date"),
+            F.max("last_txn_date").alias("last_txn_date"))
+        return derive_profile(searches.join(bookings, "user_name", "left"), as_of or self.as_of)
 
 
 CUTOFF = "2025-07-01"
@@ -80,10 +89,7 @@ def upsert_user_profile_job(spark: SparkSession, folder: str, as_of=DEFAULT_AS_O
     store = ProfileStore(spark, root or fresh_dir(spark, "profile_store"), as_of)
     cut = F.lit(cutoff).cast("timestamp_ntz")
     searches, bookings = t.search_log, t.booking_log
-    store.initialize(searches.where(F.col("logged_at") < cut), bookings.where(F.col("ts") < cut))
+    store.merge(searches.where(F.col("logged_at") < cut), bookings.where(F.col("ts") < cut))
     store.merge(searches.where(~(F.col("logged_at") < cut) | F.col("logged_at").isNull()),
                 bookings.where(~(F.col("ts") < cut) | F.col("ts").isNull()))
     return store.read()
-
-
-__all__ = ["ProfileStore", "upsert_user_profile_job", "BUCKET"]

@@ -24,7 +24,8 @@ def build_session(master: str = "local[*]", app: str = "stayfunnel",
     AQE stays on so joins against dimension tables turn into broadcasts when
     their measured size allows it, skewed join partitions are split, and
     small shuffle partitions are coalesced. Streaming state (the ids seen by
-    the dedupe steps, open windows) lives in RocksDB, off the JVM heap.
+    the dedupe steps, open windows) lives in RocksDB, off the JVM heap. Spark deletes checkpoint
+    copies that nothing refers to any more.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
@@ -34,6 +35,7 @@ def build_session(master: str = "local[*]", app: str = "stayfunnel",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")

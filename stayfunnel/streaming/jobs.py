@@ -21,6 +21,7 @@ watermark either, so rows arriving late still update their window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -115,12 +116,22 @@ def late_arrivals(searches: DataFrame, lateness: str = "1 hour") -> DataFrame:
                  F.max(delay_seconds).cast("long").alias("max_delay_seconds")))
 
 
+def _computed_once(merge):
+    """A merge step for ``foreachBatch`` that reads its batch several times but computes it once."""
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge(batch)
+        finally:
+            batch.unpersist()
+    return run
+
+
 def start_merged_aggregate(aggregate: DataFrame, table: BucketedTable, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Run a streaming aggregate in update mode, upserting changed rows into ``table``."""
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(batch)
-    return _start(aggregate.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+    return _start(aggregate.writeStream.outputMode("update").foreachBatch(_computed_once(table.upsert)),
+                  checkpoint, available_now)
 
 
 # Session roll-up and user profile: recompute the touched buckets -------------------
@@ -168,27 +179,29 @@ class SessionStore:
 
 def start_session_rollup(searches: DataFrame, store: SessionStore, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    return _start(searches.writeStream.foreachBatch(lambda df, _id: store.merge(df)),
+    return _start(searches.writeStream.foreachBatch(_computed_once(store.merge)),
                   checkpoint, available_now)
 
 
 def tagged_log_rows(searches: DataFrame, bookings: DataFrame) -> DataFrame:
-    """Both logs as one stream of (kind, id, user_name, ts) rows."""
+    """Both logs as one stream of (kind, id, user_name, time) rows: arrival of searches, time of bookings."""
     s = searches.select(F.lit("search").alias("kind"), F.col("search_id").cast("string").alias("id"),
-                        "user_name", "ts")
-    b = bookings.select(F.lit("booking").alias("kind"), F.col("booking_id").alias("id"), "user_name", "ts")
+                        "user_name", F.col("logged_at").alias("time"))
+    b = bookings.select(F.lit("booking").alias("kind"), F.col("booking_id").alias("id"), "user_name",
+                        F.col("ts").alias("time"))
     return s.unionByName(b)
 
 
 def start_profile_stream(searches: DataFrame, bookings: DataFrame, store: ProfileStore,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch of both logs into a stored user profile."""
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        s = batch.where(F.col("kind") == "search").select(F.col("id").cast("long").alias("search_id"),
-                                                          "user_name")
-        b = batch.where(F.col("kind") == "booking").select(F.col("id").alias("booking_id"), "user_name", "ts")
-        store.merge(s, b)
-    return _start(tagged_log_rows(searches, bookings).writeStream.foreachBatch(merge), checkpoint,
+    def merge(batch: DataFrame) -> None:
+        is_search = F.col("kind") == "search"
+        store.merge(batch.where(is_search).select(F.expr("try_cast(id AS bigint)").alias("search_id"), "user_name",
+                                                  F.col("time").alias("logged_at")),
+                    batch.where(~is_search).select(F.col("id").alias("booking_id"), "user_name",
+                                                   F.col("time").alias("ts")))
+    return _start(tagged_log_rows(searches, bookings).writeStream.foreachBatch(_computed_once(merge)), checkpoint,
                   available_now)
 
 

@@ -63,7 +63,7 @@ def test_session_rollup_and_profile_survive_restarts(spark, staged, tmp_path):
     _, s_paths, b_paths, t = staged
     s_land, b_land = str(tmp_path / "s"), str(tmp_path / "b")
     sess_store = jobs.SessionStore(spark, str(tmp_path / "sessions"))
-    prof_store = ProfileStore(spark, str(tmp_path / "profile"), buckets=8)
+    prof_store = ProfileStore(spark, str(tmp_path / "profile"))
     for k in range(4):
         _deliver(s_paths[k:k + 1], s_land)
         _deliver(b_paths[k:k + 1], b_land)
