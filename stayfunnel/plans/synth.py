@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from stayfunnel.functions import surrogate_id, uniform, uniform_int, weighted_choice
 from stayfunnel.operators.sampling import DEFAULT_SEED, dense_index, draw_from, inject_nulls
-from stayfunnel.session import materialize, work_dir
-from stayfunnel.tables import SEARCH_LOG, Tables
+from stayfunnel.session import job_dir, materialize, work_dir
+from stayfunnel.tables import SEARCH_LOG, Tables, table_path, write_table
 
 # The five hotel names every generated city gets.
 HOTEL_NAMES = ["Harbour House", "Maple Court", "Northgate Inn", "Stonebridge Rooms", "Velvet Lantern"]
@@ -221,7 +221,22 @@ def add_noise(tables: dict[str, DataFrame], percent: float, seed: int = DEFAULT_
     return out
 
 
-def build_funnel_dataset_job(spark: SparkSession, folder: str, noise_percent: float = 0.0) -> DataFrame:
-    """Generate searches for the folder's travelers and cities (five per traveler plus journeys)."""
+#: The name under which each generated table is stored, as the jobs read it.
+STORED_AS = {"users": "travelers", "cities": "city_master", "hotels": "hotel_map",
+             "searches": "search_log", "bookings": "booking_log"}
+
+
+def build_funnel_dataset_job(spark: SparkSession, folder: str, searches_per_user: int = 5,
+                             journey_fraction: float = 0.01, noise_percent: float = 0.0,
+                             output: str | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Generate a data folder for a folder's travelers and cities; return its searches.
+
+    All other jobs can run on the new folder. ``searches_per_user`` and the
+    share of users with a journey set its size.
+    """
     t = Tables(spark, folder)
-    return build_dataset(spark, t.travelers, t.city_master, noise_percent=noise_percent)["searches"]
+    out = output or job_dir(spark, "funnel_dataset", folder)
+    tables = build_dataset(spark, t.travelers, t.city_master, searches_per_user, journey_fraction, noise_percent,
+                           seed=seed)
+    stored = {name: write_table(tables[name], table_path(out, as_name)) for name, as_name in STORED_AS.items()}
+    return stored["searches"]

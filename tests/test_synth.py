@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from stayfunnel.plans import synth
+from stayfunnel.plans.features import features_from_folder
 from stayfunnel.tables import SEARCH_LOG, Tables
 
 
@@ -95,3 +96,14 @@ def test_generated_dimensions(spark):
     # a generated data set can be built from generated dimensions alone
     out = synth.build_dataset(spark, users, cities, searches_per_user=2, journey_fraction=0.05)
     assert out["searches"].count() >= 2 * users.distinct().count()
+
+
+def test_job_stores_a_folder_that_other_jobs_read(spark, scratch):
+    searches = synth.build_funnel_dataset_job(spark, data_dir("sf0.001"), searches_per_user=2, output=scratch)
+    new = Tables(spark, scratch)
+    assert searches.count() == new.search_log.count()
+    assert new.booking_log.count() == new.search_log.where("bounced_at = 0").count()
+    assert new.hotel_map.count() == 5 * new.city_master.count()
+    assert features_from_folder(spark, scratch).where("pscore = 1").count() > 0
+    again = synth.build_funnel_dataset_job(spark, data_dir("sf0.001"), searches_per_user=4, output=f"{scratch}/more")
+    assert again.count() > searches.count()
