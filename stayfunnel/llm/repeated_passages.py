@@ -15,12 +15,16 @@ which needs texts of bounded length, so the corpus is first cut into contexts:
    prefixes of neighbours. A prefix of ``min_bytes`` or more is a repeat.
 
 The comparison is exact: hashes decide only which contexts meet.
+
+Passages can also be told by their number of words. Their windows are runs of
+words, compared by hashes of 128 bits, and found by the same kind of anchors.
 """
 
 from __future__ import annotations
 
 import collections
 import itertools
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +40,14 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 32
 #: Contexts that are sorted together; one anchor's contexts always are.
 BUNDLE = 6000
+#: Words of an anchor of word windows.
+ANCHOR_WORDS = 8
 _POSITION_BITS = np.uint64(28)
 _ABSENT = 256
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+#: For each character up to the last space: is it a space, is it part of a word's spelling. All later ones are letters.
+_SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
+_SPELLS = np.array([unicodedata.category(chr(c))[0] in "LMN" for c in range(0x3001)] + [True])
 
 
 def _hashes(raw: np.ndarray) -> np.ndarray:
@@ -65,14 +75,18 @@ def find_anchors(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
     sizes = np.array([len(t) for t in texts], "int64")
     if len(raw) < min_bytes:
         return tuple(np.zeros(0, "int64") for _ in range(5))
-    hashes = _hashes(raw)
+    return _least_in_windows(_hashes(raw), sizes, min_bytes, ANCHOR_BYTES)
+
+
+def _least_in_windows(hashes: np.ndarray, sizes: np.ndarray, length: int, short: int) -> tuple[np.ndarray, ...]:
+    """Anchors of ``short`` symbols in windows of ``length``, for texts of ``sizes`` symbols."""
     place = np.arange(len(hashes), dtype="uint64")
     ranked = (hashes >> _POSITION_BITS << _POSITION_BITS) | place  # equal ones: the first in the window
-    least = _sliding_least(ranked, min_bytes - ANCHOR_BYTES + 1)
-    text = np.repeat(np.arange(len(texts)), sizes)
+    least = _sliding_least(ranked, length - short + 1)
+    text = np.repeat(np.arange(len(sizes)), sizes)
     begin = sizes.cumsum() - sizes
     window = np.arange(len(least))
-    window = window[text[window] == text[window + min_bytes - 1]]
+    window = window[text[window] == text[window + length - 1]]
     at = (least[window] & np.uint64((1 << int(_POSITION_BITS)) - 1)).astype("int64")
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else np.zeros(0, "int64")
     last = np.concatenate([first[1:] - 1, [len(at) - 1]]) if len(at) else first
@@ -81,6 +95,43 @@ def find_anchors(texts: list[bytes], min_bytes: int) -> tuple[np.ndarray, ...]:
             window[first] - begin[owner], window[last] - begin[owner])
 
 
+def find_words(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """Words of all texts: text number, hash, first byte and end byte.
+
+    Words stand between spaces. Their punctuation plays no part in the hash,
+    and what has no letter or digit is no word.
+    """
+    raw = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le"), "uint32")
+    kind = np.minimum(raw, len(_SPACE) - 1)
+    space, spells = _SPACE[kind], _SPELLS[kind]
+    start = np.flatnonzero(~space & np.concatenate([[True], space[:-1]]))
+    if not len(start):
+        return tuple(np.zeros(0, t) for t in ("int64", "uint64", "int64", "int64"))
+    end = np.flatnonzero(space & np.concatenate([[False], ~space[:-1]]))
+    before = spells.cumsum() - spells
+    within = before[start[0]:] - np.repeat(before[start], np.diff(start, append=len(raw)))
+    power = np.full(within.max() + 1, _MIX).cumprod()
+    letter = (raw[start[0]:] + np.uint64(1)) * np.uint64(0xD6E8FEB86659FD93)
+    letter = (letter ^ (letter >> np.uint64(32))) * power[within] * spells[start[0]:]
+    value = np.add.reduceat(letter, start - start[0])
+    value = (value ^ (value >> np.uint64(32))) * _MIX
+    sizes = np.array([len(t) + 1 for t in texts])
+    begin = sizes.cumsum() - sizes
+    text = np.searchsorted(begin, start, "right") - 1
+    width = 1 + (raw >= 0x80).astype("int64") + (raw >= 0x800) + (raw >= 0x10000)
+    byte = width.cumsum() - width
+    real = np.add.reduceat(spells.astype("int64"), start) > 0
+    return text[real], value[real], (byte[start] - byte[begin[text]])[real], (byte[end] - byte[begin[text]])[real]
+
+
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each one on."""
+    found = np.zeros(max(0, len(words) - length + 1), "uint64")
+    for i in range(length):
+        found = (found ^ (found >> np.uint64(29))) * _MIX + words[i:i + len(found)]
+    return found ^ (found >> np.uint64(32))
+
+
 def repeated_windows(contexts: list[bytes], anchored: np.ndarray, min_bytes: int) -> np.ndarray:
     """Which windows of which contexts occur in another context too.
 
@@ -212,14 +263,59 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
+def find_word_repeats(docs: DataFrame, min_words: int, text_col: str = "text") -> DataFrame:
+    """Byte spans of each distinct text that lie in runs of ``min_words`` words found twice: ``key``, ``check``, ``spans``."""
+    texts = _keyed(docs, text_col).select("text", "key", "check").where(F.octet_length("text") >= 2 * min_words - 1)
+    short = min(ANCHOR_WORDS, min_words)
+
+    def anchors(batches):
+        for part in text_slices(batches, 0, 1 << 20):
+            text, words, _, _ = find_words(part.column(0).to_pylist())
+            if len(words) >= min_words:
+                owner, anchor, _, first, last = _least_in_windows(
+                    _run_hashes(words, short), np.bincount(text, minlength=part.num_rows), min_words, short)
+                own = [part.column(i).take(pa.array(owner)) for i in (1, 2)]
+                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in (anchor, first, last)]],
+                                                 names=["key", "check", "anchor", "first", "last"])
+
+    work_dir(docs.sparkSession)
+    spots = texts.mapInArrow(anchors, "key long, check int, anchor long, first long, last long").checkpoint()
+    shared = spots.groupBy("anchor").count().where("count > 1").select("anchor")
+    wanted = (spots.join(shared, "anchor", "left_semi").groupBy("key", "check")
+              .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("spots")))
+
+    def windows(batches):
+        for part in text_slices(batches, 0, 1 << 20):
+            text, words, start, end = find_words(part.column(0).to_pylist())
+            begin = np.searchsorted(text, np.arange(part.num_rows))
+            spots = part.column(3).flatten()
+            owner = np.repeat(np.arange(part.num_rows), part.column(3).value_lengths().to_numpy())
+            anchor, first, last = [spots.field(i).to_numpy() for i in range(3)]
+            sizes = last - first + 1
+            at = np.arange(sizes.sum()) + np.repeat(begin[owner] + first - (sizes.cumsum() - sizes), sizes)
+            own = [part.column(i).take(pa.array(np.repeat(owner, sizes))) for i in (1, 2)]
+            yield pa.RecordBatch.from_arrays(
+                [*own, *[pa.array(c) for c in (np.repeat(anchor, sizes), _run_hashes(words, min_words)[at].view("int64"),
+                                               start[at], end[at + min_words - 1])]],
+                names=["key", "check", "anchor", "run", "start", "end"])
+
+    runs = (texts.join(wanted, ["key", "check"]).select("text", "key", "check", "spots")
+            .mapInArrow(windows, "key long, check int, anchor long, run long, start long, end long").checkpoint())
+    repeated = runs.groupBy("anchor", "run").count().where("count > 1").select("anchor", "run")
+    return runs.join(repeated, ["anchor", "run"], "left_semi").groupBy("key", "check").agg(
+        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES,
+                   min_words: int | None = None) -> DataFrame:
     """``docs`` with ``kept_bytes``, the UTF-8 text without repeats, ``kept_text`` and ``removed``.
 
     ``kept_text`` is the same as text, without characters of which only a part
     stayed. ``removed`` lists the maximal byte spans that went. A NULL text counts as
     empty; a text below ``min_bytes`` bytes stays whole. Of repeated rows or
-    equal texts nothing stays if they are long enough. Columns of ``docs`` with
-    the names of the new ones are replaced.
+    equal texts nothing stays if they are long enough. With ``min_words``, runs
+    of so many words that occur more than once go too, however short they are.
+    Columns of ``docs`` with the names of the new ones are replaced.
     """
     def apply(batches):
         for part in small_slices(batches, 256):
@@ -241,7 +337,11 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN
 
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     rest = docs.drop("kept_bytes", "kept_text", "removed")
-    joined = _keyed(rest, text_col).join(find_repeats(docs, text_col, min_bytes), ["key", "check"], "left")
+    repeats = find_repeats(docs, text_col, min_bytes)
+    if min_words:
+        repeats = repeats.unionByName(find_word_repeats(docs, min_words, text_col)).groupBy("key", "check").agg(
+            F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    joined = _keyed(rest, text_col).join(repeats, ["key", "check"], "left")
     schema = T.StructType([T.StructField("doc", rest.select(F.struct("*")).schema[0].dataType),
                            *T.StructType.fromDDL("kept_bytes binary, kept_text string, removed array<struct<start:long,end:long>>")])
     at = column_index(rest, text_col)

@@ -28,3 +28,11 @@ def test_every_stage_and_the_whole_run(spark, scratch):
     assert ids(packed.where("piece = 0")) == ids(single)
     for _, stage in cp.STAGES:
         assert stage(spark, docs.limit(0), scratch).count() == 0
+
+
+def test_passages_of_51_short_words_go(spark, scratch):
+    passage = " ".join(f"{i % 10} {'abcdefg'[i % 7]}" for i in range(26))[:-2]
+    rows = [(i, " ".join(f"{end}{k}" for k in range(60)) + f" {passage} {end}") for i, end in enumerate(["left", "right"])]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    assert len(passage.split()) == 51 and len(passage) < 400
+    assert cp.repeated_passages(spark, docs, scratch).where(f"contains(text, '{passage[:20]}')").count() == 0

@@ -53,3 +53,18 @@ def test_column_sort_finds_equal_windows(texts):
     counts = Counter(t[i:i + size] for t in body for i in range(len(t) - size + 1))
     got = {(int(o), int(p) + int(c) - (size - rp.ANCHOR_BYTES)) for o, p, row in zip(owner, at, found) for c in np.flatnonzero(row)}
     assert got == {(o, i) for o, t in enumerate(body) for i in range(len(t) - size + 1) if counts[t[i:i + size]] > 1}
+
+
+def test_short_words_make_a_passage_too(spark):
+    rng = np.random.default_rng(6)
+    words = lambda n: " ".join(f"{c}{i}" for c, i in zip(rng.choice(list("aбé漢"), n), rng.integers(0, 999, n)))
+    passage, short, two = words(51), words(50), [words(30), words(30)]
+    alone = [words(n) for n in (60, 40, 70, 50, 20, 80, 33, 45, 90, 61)]
+    texts = [f"{alone[0]} {passage}. {alone[1]}", f"\u00a0 {alone[2]}\n({passage.replace(' ', '  ')}, {alone[3]}", f"{alone[4]} {short} {alone[5]}",
+             f"{alone[6]} {short} {alone[7]}", f"{alone[8]} {two[0]} {two[1]}", f"{two[1]} {alone[9]} {two[0]}", passage, "", None, "- " * 150, "| " * 150]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.kept_text for r in rp.remove_repeats(docs, min_words=51).collect()}
+    assert got == {**{i: t or "" for i, t in enumerate(texts)}, 0: f"{alone[0]}  {alone[1]}",
+                   1: f"\u00a0 {alone[2]}\n {alone[3]}", 6: ""}
+    kept = {r.doc_id: r.kept_text for r in rp.remove_repeats(docs).collect()}
+    assert kept[0] == texts[0]
