@@ -11,7 +11,9 @@ they share, the longest chain in the order of both texts counts, relative to
 all shingles of the two. Links of 0.8 or more join texts into classes.
 
 Equal texts are one node throughout. Each sample's texts are compared with a
-leader, not with one another; different samples choose different leaders.
+leader, not with one another; different samples choose different leaders. Where
+a leader does not link all of its texts, they are split by ever more shingles,
+and the texts of each part choose two leaders of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SAMPLES = 20
 SAMPLE_SHINGLES = 3
 #: Orders in which the samples choose their leaders.
 LEADER_ORDERS = 4
+#: Numbers of further shingles by which a sample's texts are split to choose new leaders.
+SPLITS = (0, 1, 2, 3, 4, 6, 8, 11, 15, 20, 27, 36, 57)
 
 _NONE = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -67,11 +71,16 @@ def shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (hashes + label * np.uint64(0xD6E8FEB86659FD93)) * _MIX, sizes - SHINGLE_WORDS + 1
 
 
-def order_samples(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """One number for each text (row) and sample: its least shingles in text order."""
+def order_samples(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One number for each text (row) and sample: its least shingles in text order.
+
+    The second array has a byte for each of these shingles, by which texts of
+    the same sample can be told apart.
+    """
     starts = sizes.cumsum() - sizes
     place = np.arange(len(hashes), dtype="uint64")
     out = np.empty((len(sizes), SAMPLES), "uint64")
+    marks = np.empty((len(sizes), SAMPLES, SAMPLE_SHINGLES), "uint8")
     mixed = hashes ^ (hashes >> np.uint64(32))
     for s in range(SAMPLES):
         factor = np.uint64(xxhash.xxh64_intdigest(b"%d" % s) | 1)
@@ -82,6 +91,8 @@ def order_samples(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             at = least & np.uint64((1 << int(_PLACE_BITS)) - 1)
             picked[:, i] = np.where(least == _NONE, _NONE, at)
             ranked[at[least != _NONE].astype("int64")] = _NONE
+        known = hashes[np.minimum(picked, len(hashes) - 1).astype("int64")]
+        marks[:, s] = np.where(picked == _NONE, np.uint64(0), known * _MIX >> np.uint64(56))
         picked.sort(axis=1)
         code = np.full(len(sizes), s + 1, "uint64")
         for i in range(SAMPLE_SHINGLES):
@@ -89,7 +100,7 @@ def order_samples(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             value = np.where(here == _NONE, np.uint64(0), hashes[np.minimum(here, len(hashes) - 1).astype("int64")])
             code = (code ^ (code >> np.uint64(31))) * _MIX + value
         out[:, s] = code
-    return out
+    return out, marks.reshape(len(sizes), -1)
 
 
 def aligned_similarity(first: str, second: str, least: float = MIN_SIMILARITY) -> float:
@@ -137,6 +148,22 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
 
 
+def _linked(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
+    """Those of the ``pairs`` of nodes whose texts are similar, with their ``similarity``."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
+    one_each = texts.join(wanted.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.max("text").alias("text"))
+
+    def align(batches):
+        for part in text_slices(batches, 2, 1 << 20):
+            values = [aligned_similarity(x, y, least) for x, y in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(values, pa.float64())],
+                                             names=["a", "b", "similarity"])
+
+    # the two texts of a pair differ, so they are its least and its greatest
+    return (one_each.join(wanted, "node").groupBy("a", "b").agg(F.min("text").alias("x"), F.max("text").alias("y"))
+            .mapInArrow(align, "a long, b long, similarity double").where(F.col("similarity") >= least))
+
+
 def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:
     """Links ``a``, ``b`` with their ``similarity`` between the hashes of different texts."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -145,34 +172,43 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
     def sample(batches):
         for part in text_slices(batches, 0, 2 << 20):
             hashes, sizes = shingles(part.column(0).to_pylist())
-            codes = order_samples(hashes, sizes)
+            codes, marks = order_samples(hashes, sizes)
+            own = [None] * codes.size
+            own[::SAMPLES] = [m.tobytes() for m in marks]  # once for each text
             yield pa.RecordBatch.from_arrays(
                 [pa.array(codes.ravel().view("int64")), pa.array(np.tile(np.arange(SAMPLES, dtype="int32"), len(sizes))),
-                 pa.array(np.repeat(part.column(1).to_numpy(), SAMPLES)), pa.array(np.repeat(sizes, SAMPLES))],
-                names=["code", "sample", "node", "size"])
+                 pa.array(np.repeat(part.column(1).to_numpy(), SAMPLES)), pa.array(np.repeat(sizes, SAMPLES)), pa.array(own, pa.binary())],
+                names=["code", "sample", "node", "size", "marks"])
 
     work_dir(docs.sparkSession)
-    samples = texts.mapInArrow(sample, "code long, sample int, node long, size long").distinct().checkpoint()
+    samples = texts.mapInArrow(sample, "code long, sample int, node long, size long, marks binary").distinct().checkpoint()
+    similar_size = F.least("size", "leader.size") >= least * F.greatest("size", "leader.size")
+    pair = {"a": F.least("node", "leader.node"), "b": F.greatest("node", "leader.node")}
+
     order = F.xxhash64(F.col("sample") % LEADER_ORDERS, "node")
     leaders = (samples.groupBy("code").agg(F.min_by(F.struct("node", "size"), order).alias("leader"), F.count("node").alias("n"))
                .where("n > 1").select("code", "leader"))
-    pairs = (samples.join(leaders, "code").where("node != leader.node")
-             .where(F.least("size", "leader.size") >= least * F.greatest("size", "leader.size"))
-             .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct()
-             .checkpoint())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    one_each = texts.join(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi") \
-        .groupBy("node").agg(F.max("text").alias("text"))
-
-    def align(batches):
-        for part in text_slices(batches, 2, 1 << 20):
-            values = [aligned_similarity(x, y, least) for x, y in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(values, pa.float64())],
-                                             names=["a", "b", "similarity"])
-
-    # the two texts of a pair differ, so they are its least and its greatest
-    return (one_each.join(wanted, "node").groupBy("a", "b").agg(F.min("text").alias("x"), F.max("text").alias("y"))
-            .mapInArrow(align, "a long, b long, similarity double").where(F.col("similarity") >= least))
+    members = samples.drop("marks").join(leaders, "code").where("node != leader.node").withColumns(pair)
+    pairs = members.where(similar_size).select("a", "b").distinct().checkpoint()
+    links = _linked(texts, pairs, least).checkpoint()
+
+    # texts that their leader links are known to be in one class: they have the same tie
+    tied = (members.join(links.select("a", "b", F.lit(True).alias("linked")), ["a", "b"], "left")
+            .select("code", "sample", "node", "size", F.when(F.col("linked"), F.col("leader.node")).otherwise(F.col("node")).alias("tie"))
+            .checkpoint())
+    mixed = tied.groupBy("code").agg(F.min("tie").alias("low"), F.max("tie").alias("high")).where("low < high").select("code")
+    others = F.expr(f"substring(concat(marks, marks), {SAMPLE_SHINGLES} * (sample + 1) + 1, {SAMPLE_SHINGLES * (SAMPLES - 1)})")
+    parts = (tied.join(mixed, "code", "left_semi").join(samples.where("sample = 0").select("node", "marks"), "node")
+             .withColumn("others", others).withColumn("split", F.explode(F.array(*map(F.lit, SPLITS))))
+             .select(F.xxhash64("code", "split", F.expr("substring(others, 1, split)")).alias("part"), "node", "size", "tie",
+                     F.xxhash64(F.col("sample") % LEADER_ORDERS, "split", "node").alias("order")))
+    whole = F.struct("node", "size", "tie")
+    leaders = (parts.groupBy("part").agg(F.array(F.min_by(whole, "order"), F.max_by(whole, "order")).alias("two"),
+                                         F.min("tie").alias("low"), F.max("tie").alias("high"))
+               .where("low < high").select("part", F.explode("two").alias("leader")))
+    more = (parts.join(leaders, "part").where("tie != leader.tie").where(similar_size).withColumns(pair)
+            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
+    return links.unionByName(_linked(texts, more, least))
 
 
 def near_copy_classes(docs: DataFrame, text_col: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:

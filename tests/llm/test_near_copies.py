@@ -55,3 +55,21 @@ def test_order_counts():
     a = " ".join(map(str, range(200)))
     b = " ".join(map(str, [*range(100, 200), *range(100)]))
     assert nc.aligned_similarity(a, a) == 1 and overlap(a, b) > 0.9 and nc.aligned_similarity(a, b) < 0.8
+
+
+def test_near_copies_within_a_family_of_similar_texts(spark):
+    rng = np.random.default_rng(5)
+    frame = [f"frame{i}" for i in range(600)]
+
+    def changed(words, blocks, name):
+        words = list(words)
+        for i in rng.choice(len(words) // 5, blocks, replace=False):
+            words[5 * i] = f"{name}x{i}"
+        return words
+
+    firsts = [changed(frame, 9, f"t{i}") for i in range(120)]
+    texts = [" ".join(w) for w in firsts] + [" ".join(changed(w, 12, f"u{i}")) for i, w in enumerate(firsts)]
+    assert overlap(texts[0], texts[120]) > 0.8 > overlap(texts[0], texts[1])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    near = {r.doc_id: r.near_class for r in nc.near_copy_classes(docs).collect()}
+    assert sum(near[i] != near[i + 120] for i in range(120)) == 0
