@@ -32,8 +32,10 @@ CAPITALS = bytes(range(ord("A"), ord("Z") + 1))
 #: Bytes of UTF-8 that continue a character.
 CONTINUATIONS = bytes(range(0x80, 0xC0))
 
-#: A prefix that holds more bytes of text than this is split by a longer one.
-PREFIX_BYTES = 32 << 20
+#: A prefix that holds more bytes of text than an equal share of this many per shuffle partition is split by a longer one.
+SHARES = 4
+#: Prefixes that hold fewer bytes stay whole.
+LEAST_BYTES = 1 << 20
 FIRST_PREFIX, PREFIX_GROWTH = 8, 8
 
 _MARKS = "doc_id long, part string, failed int, copies long, deal int, text binary"
@@ -157,7 +159,7 @@ def _find_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _batch([(doc_id, source, failed, n, None, None) for _, doc_id, (source, failed), n in trie.originals()])
 
 
-def crowded_prefixes(texts: DataFrame, limit: int = PREFIX_BYTES) -> dict[int, set]:
+def crowded_prefixes(texts: DataFrame, limit: int) -> dict[int, set]:
     """Prefixes that over ``limit`` bytes of longer texts share, by their length.
 
     The lengths grow until no prefix of that length is crowded; the last one
@@ -173,12 +175,12 @@ def crowded_prefixes(texts: DataFrame, limit: int = PREFIX_BYTES) -> dict[int, s
         if not rows:
             return found
         known = texts.sparkSession.createDataFrame([(r.head,) for r in rows], "head binary")
-        texts = texts.join(known, F.substring("text", 1, length) == known["head"], "left_semi")
+        texts = texts.join(F.broadcast(known), F.substring("text", 1, length) == known["head"], "left_semi")
         length *= PREFIX_GROWTH
 
 
 def filter_masks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "source",
-                 prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
+                 least_bytes: int = LEAST_BYTES) -> DataFrame:
     """``doc_id``, ``part``, ``failed`` (bits of the filters that the text fails, A lowest) and ``copies``.
 
     Rows that agree in all of these are counted in ``copies``. A NULL text or
@@ -188,7 +190,10 @@ def filter_masks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     table = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                         F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    crowded = crowded_prefixes(table.select("text"), prefix_bytes)
+    shares = SHARES * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = table.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # so there are at most as many crowded prefixes of a length as there are shares
+    crowded = crowded_prefixes(table.select("text"), max(least_bytes, total // shares))
     marked = table.mapInArrow(lambda batches: _mark(batches, crowded), _MARKS)
     return marked.repartition("deal").mapInArrow(_find_copies, _MARKS).select("doc_id", "part", "failed", "copies")
 

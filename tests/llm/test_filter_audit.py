@@ -62,7 +62,7 @@ def test_odd_documents_and_crowded_prefixes(spark):
     texts = [None, "", " \n", "É" * 300, "#", "A b " * 150, header, header + "x", header + "y", "z" * 200_000]
     docs = [(i, texts[i % len(texts)], [None, "", "a"][i % 3]) for i in range(60)]
     docs += [(None, header, "a"), (None, header, "a"), (None, "alone", None), (7, header + "x", "a"), (7, header + "x", "a"), (7, header + "x", "b")]
-    check(spark, docs, {0: (1, 0), 7: (None, 1), 12: (1, 1)}, prefix_bytes=2000)
+    check(spark, docs, {0: (1, 0), 7: (None, 1), 12: (1, 1)}, least_bytes=2000)
     assert not filter_audit.filter_masks(spark.createDataFrame([], "doc_id long, text string, source string")).count()
 
 
