@@ -12,7 +12,9 @@ from conftest import data_dir
 from stayfunnel.operators.sessions import sessions
 from stayfunnel.plans.profile import user_profile
 from stayfunnel.plans.upsert import ProfileStore
+from stayfunnel.reference_sql import reference_sql
 from stayfunnel.streaming import jobs
+from stayfunnel.streaming.visits import VisitStore, start_visit_stream
 from stayfunnel.tables import Tables
 
 
@@ -143,3 +145,17 @@ def test_session_store_touches_only_the_days_it_receives(spark, tmp_path):
     assert touched and all(b.startswith("2025-03-31_") for b in touched)
     assert store.read().exceptAll(sessions(march)).count() == 0
     assert sessions(march).exceptAll(store.read()).count() == 0
+
+
+def test_abandoned_visits_survive_restarts_and_late_searches(spark, staged, tmp_path):
+    _, s_paths, _, _ = staged
+    landing, seen = str(tmp_path / "land"), []
+    for k in range(4):  # the parts are cut by search id, so each holds searches that the ones before lacked
+        _deliver(s_paths[k:k + 1], landing)
+        store = VisitStore(spark, str(tmp_path / "store"))
+        stream = jobs.folder_stream(spark, landing, "search_log", max_files_per_trigger=1)
+        start_visit_stream(stream, store, str(tmp_path / "ck")).awaitTermination()
+        seen.append(store.abandoned().count())
+    assert all(seen) and 0 < seen[-1] <= store.abandoned(stream_ended=True).count()
+    expected = duckdb_frame(data_dir("sf0.01"), reference_sql("stream_abandoned_sessions"))
+    assert_same_rows(store.abandoned(stream_ended=True), expected)
