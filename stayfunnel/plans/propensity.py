@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from stayfunnel.operators.sampling import DEFAULT_SEED, assign_split
 from stayfunnel.plans.features import features_from_folder
-from stayfunnel.tables import write_table
+from stayfunnel.tables import is_stored, write_table
 from stayfunnel.session import fresh_dir, job_dir
 from stayfunnel.sources.files import write_metric
 
@@ -260,8 +260,14 @@ def train_job(spark: SparkSession, folder: str, feature_cols=DEFAULT_FEATURES,
     return write_metric(metrics_frame(spark, metrics), f"{out}/metric")
 
 
+def _trained(spark: SparkSession, folder: str) -> str:
+    """Where :func:`train_booking_propensity_job` keeps a folder's model unless told otherwise."""
+    return job_dir(spark, "booking_propensity", folder)
+
+
 def train_booking_propensity_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    return train_job(spark, folder, DEFAULT_FEATURES, output)
+    """Train on the default features; scoring the folder later loads this model."""
+    return train_job(spark, folder, DEFAULT_FEATURES, output or _trained(spark, folder))
 
 
 def train_leak_free_propensity_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -271,16 +277,15 @@ def train_leak_free_propensity_job(spark: SparkSession, folder: str, output: str
 def _scored(spark: SparkSession, folder: str, model_path: str | None, output: str | None) -> DataFrame:
     """Score a folder's sessions and store the one-row AUC table ``batch_auc`` under ``output``.
 
-    The model is the saved one at ``model_path``; without a path, one is
-    trained on the folder first.
+    The model is the saved one at ``model_path``; without a path, the one that
+    training saved for the folder. If there is none yet, it is trained first.
     """
     out = output or job_dir(spark, "scored_propensity", folder)
     if model_path is None:
-        train_job(spark, folder, DEFAULT_FEATURES, out)
-        features = spark.read.parquet(f"{out}/session_features")
-    else:
-        features = _stored_features(spark, folder, out)
-    scored, auc = score_batch(load_model(model_path or f"{out}/model"), features)
+        model_path = f"{_trained(spark, folder)}/model"
+        if not is_stored(spark, f"{model_path}/metadata"):
+            train_booking_propensity_job(spark, folder)
+    scored, auc = score_batch(load_model(model_path), _stored_features(spark, folder, out))
     write_table(spark.createDataFrame([(auc,)], "auc_score double"), f"{out}/batch_auc")
     return scored
 

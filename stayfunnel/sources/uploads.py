@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfunnel.functions import parse_date, parse_timestamp, parse_whole_int
-from stayfunnel.session import fresh_dir
+from stayfunnel.session import job_dir
 from stayfunnel.tables import Tables
 
 CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "", "mode": "PERMISSIVE",
@@ -146,12 +146,12 @@ def user_search_counts_from_text(upload_lines: DataFrame,
 
 
 def _ingest_job(spark, folder, ingest, name, output):
-    accepted, _ = ingest(Tables(spark, folder).upload_lines, output or fresh_dir(spark, name))
+    accepted, _ = ingest(Tables(spark, folder).upload_lines, output or job_dir(spark, name, folder))
     return accepted
 
 
 def ingest_search_uploads_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Parse uploaded search files; store accepted and quarantined lines; return accepted."""
+    """Parse uploaded search files; store accepted and quarantined lines, replacing the last ones; return accepted."""
     return _ingest_job(spark, folder, ingest_search_uploads, "search_uploads", output)
 
 

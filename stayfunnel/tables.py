@@ -6,6 +6,7 @@ Column names are snake_case; every column is nullable.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -109,6 +110,17 @@ class Tables:
         raise AttributeError(name)
 
 
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` has files; an error other than a missing path is passed on."""
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write a Parquet table, replacing the previous one, and return it read back.
 

@@ -31,7 +31,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, str):
@@ -45,8 +45,6 @@ def _norm(v):
         pass
     if hasattr(v, "item"):
         v = v.item()
-        if isinstance(v, float):
-            return round(v, 6)
     if hasattr(v, "date") and hasattr(v, "hour"):
         return pd.Timestamp(v).to_pydatetime().replace(tzinfo=None)
     return v
@@ -56,7 +54,15 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    # doubles that differ by rounding must not change the order, so they come last and rounded
+    return sorted(out, key=lambda r: (tuple((x is None, str(x)) for x in r if not isinstance(x, float)),
+                                      tuple(round(x, 3) for x in r if isinstance(x, float))))
+
+
+def same_cell(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        return a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame, label: str = ""):
@@ -66,4 +72,4 @@ def assert_same_rows(spark_df, expected: pd.DataFrame, label: str = ""):
     a, b = rows_of(got, cols), rows_of(expected, cols)
     assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} expected"
     for x, y in zip(a, b):
-        assert x == y, f"{label}: first difference\n spark: {x}\n   sql: {y}"
+        assert all(map(same_cell, x, y)), f"{label}: first difference\n spark: {x}\n   sql: {y}"
