@@ -16,8 +16,8 @@ which needs texts of bounded length, so the corpus is first cut into contexts:
 
 The comparison is exact: hashes decide only which contexts meet.
 
-Passages can also be told by their number of words. Their windows are runs of
-words, compared by hashes of 128 bits, and found by the same kind of anchors.
+Passages can also be measured in words. The symbols are then hashes of words,
+64 bits each, in place of bytes; all steps are the same.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ import collections
 import itertools
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,6 @@ BUNDLE = 6000
 #: Words of an anchor of word windows.
 ANCHOR_WORDS = 8
 _POSITION_BITS = np.uint64(28)
-_ABSENT = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 #: For each character up to the last space: is it a space, is it part of a word's spelling. All later ones are letters.
 _SPACE = np.array([chr(c).isspace() for c in range(0x3001)] + [False])
@@ -132,35 +132,96 @@ def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return found ^ (found >> np.uint64(32))
 
 
-def repeated_windows(contexts: list[bytes], anchored: np.ndarray, min_bytes: int) -> np.ndarray:
-    """Which windows of which contexts occur in another context too.
+@dataclass(frozen=True)
+class Bytes:
+    """Passages of ``length`` bytes, with their UTF-8 bytes as symbols."""
 
-    ``anchored`` is the place of the anchor in each context. The result has a
+    length: int = MIN_BYTES
+    short: int = ANCHOR_BYTES
+    symbol: str = "uint8"
+
+    @property
+    def least_bytes(self) -> int:
+        return self.length
+
+    def anchors(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        return find_anchors([t.encode() for t in texts], self.length)
+
+    def symbols(self, texts: list[str]) -> list[bytes]:
+        return [t.encode() for t in texts]
+
+    def spans(self, texts: list[str], spans: list) -> list[list[tuple[int, int]]]:
+        """Byte spans of spans of symbols; a span that no text reaches stands for the whole text."""
+        return [[(a, min(b, len(t.encode()))) for a, b in own] for t, own in zip(texts, spans)]
+
+
+@dataclass(frozen=True)
+class Words:
+    """Passages of ``length`` words, with the hashes of the words as symbols."""
+
+    length: int
+    symbol: str = "uint64"
+
+    @property
+    def short(self) -> int:
+        return min(ANCHOR_WORDS, self.length)
+
+    @property
+    def least_bytes(self) -> int:
+        return 2 * self.length - 1
+
+    def anchors(self, texts: list[str]) -> tuple[np.ndarray, ...]:
+        text, words, _, _ = find_words(texts)
+        if len(words) < self.length:
+            return tuple(np.zeros(0, "int64") for _ in range(5))
+        return _least_in_windows(_run_hashes(words, self.short), np.bincount(text, minlength=len(texts)), self.length, self.short)
+
+    def symbols(self, texts: list[str]) -> list[bytes]:
+        text, words, _, _ = find_words(texts)
+        ends = np.searchsorted(text, np.arange(len(texts)), "right")
+        return [words[a:b].tobytes() for a, b in zip([0, *ends], ends)]
+
+    def spans(self, texts: list[str], spans: list) -> list[list[tuple[int, int]]]:
+        text, _, start, end = find_words(texts)
+        ends = np.searchsorted(text, np.arange(len(texts)), "right").tolist()
+        return [[(int(start[at + a]), int(end[min(at + b, stop) - 1])) for a, b in own if stop - at >= self.length]
+                for at, stop, own in zip([0, *ends], ends, spans)]
+
+
+def repeated_windows(contexts: list[bytes], anchored: np.ndarray, length: int, short: int = ANCHOR_BYTES,
+                     symbol: str = "uint8") -> np.ndarray:
+    """Which windows of ``length`` symbols of which contexts occur in another context too.
+
+    ``anchored`` is the place of the anchor, ``short`` symbols, in each context. The result has a
     row for each context and a column for each window start, the last column
     being a window that starts with its anchor.
     """
-    n, before = len(contexts), min_bytes - ANCHOR_BYTES
-    width = before + min_bytes
-    symbols = np.full((width, n), _ABSENT, "uint16")
-    sizes = np.array([len(c) for c in contexts], "int64")
+    n, before = len(contexts), length - short
+    width = before + length
+    flat = np.frombuffer(b"".join(contexts), symbol)
+    sizes = np.array([len(c) for c in contexts], "int64") // flat.itemsize
+    if flat.itemsize > 1:
+        flat = np.unique(flat, return_inverse=True)[1]
+    absent = int(flat.max(initial=0)) + 1
+    symbols = np.full((width, n), absent, "uint16" if absent < 1 << 16 else "uint32")
     column = np.arange(sizes.sum()) - np.repeat(sizes.cumsum() - sizes, sizes) + np.repeat(before - anchored, sizes)
-    symbols[column, np.repeat(np.arange(n), sizes)] = np.frombuffer(b"".join(contexts), "uint8")
+    symbols[column, np.repeat(np.arange(n), sizes)] = flat
     found = np.zeros((n, before + 1), bool)
     order = np.arange(n)
     common = np.zeros(n + 1, "int32")  # of each suffix in order with the one before it
     for c in range(width - 1, -1, -1):
-        symbol = symbols[c, order]
-        moved = np.argsort(symbol, kind="stable")
+        own = symbols[c, order]
+        moved = np.argsort(own, kind="stable")
         # between two suffixes that the same symbol now precedes: the least of all between them
         bounds = np.empty(2 * n - 2, "int64")
         bounds[0::2], bounds[1::2] = moved[:-1] + 1, moved[1:] + 1
-        symbol = symbol[moved]
-        same = (symbol[1:] == symbol[:-1]) & (symbol[1:] != _ABSENT)
+        own = own[moved]
+        same = (own[1:] == own[:-1]) & (own[1:] != absent)
         pairs = bounds.reshape(-1, 2)[same].ravel()
         common = np.zeros(n + 1, "int32") if not len(pairs) else _joined(common, pairs, same, n)
         order = order[moved]
         if c <= before:
-            long = common >= min_bytes
+            long = common >= length
             found[order, c] = long[:-1] | long[1:]
     return found
 
@@ -195,18 +256,18 @@ def _keyed(docs: DataFrame, text_col: str) -> DataFrame:
                        F.xxhash64(text).alias("key"), F.hash(text).alias("check"))
 
 
-def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Byte spans to remove from each distinct text: ``key``, ``check``, ``spans``."""
+def find_repeats(docs: DataFrame, text_col: str = "text", unit: Bytes | Words = Bytes()) -> DataFrame:
+    """Spans of symbols to remove from each distinct text: ``key``, ``check``, ``spans``."""
     texts = _keyed(docs, text_col).select("text", "key", "check")
 
     def anchors(batches):
         for part in text_slices(batches, 0, 1 << 19):
-            owner, *rest = find_anchors([t.encode() for t in part.column(0).to_pylist()], min_bytes)
+            owner, *rest = unit.anchors(part.column(0).to_pylist())
             own = [part.column(i).take(pa.array(owner)) for i in (1, 2)]
             yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in rest]],
                                              names=["key", "check", "anchor", "at", "first", "last"])
 
-    spots = texts.where(F.octet_length("text") >= min_bytes).mapInArrow(
+    spots = texts.where(F.octet_length("text") >= unit.least_bytes).mapInArrow(
         anchors, "key long, check int, anchor long, at long, first long, last long").distinct()
     work_dir(docs.sparkSession)
     spots = spots.checkpoint()
@@ -214,13 +275,15 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
     wanted = (spots.join(shared, "anchor", "left_semi").groupBy("key", "check")
               .agg(F.collect_list(F.struct("anchor", "at", "first", "last")).alias("spots")))
 
+    size = np.dtype(unit.symbol).itemsize
+
     def cut(batches):
         for part in text_slices(batches, 0, 1 << 20):
             places = collections.defaultdict(list)
-            for text, key, check, spots in zip(*[part.column(i).to_pylist() for i in range(4)]):
-                body = text.encode()
+            text, *rest = [part.column(i).to_pylist() for i in range(4)]
+            for body, key, check, spots in zip(unit.symbols(text), *rest):
                 for s in spots:
-                    context = body[s["first"]:s["last"] + min_bytes]
+                    context = body[size * s["first"]:size * (s["last"] + unit.length)]
                     places[s["anchor"], s["at"] - s["first"], context].append((key, check, s["at"]))
             columns = [*zip(*places), list(places.values())]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, context_schema.types)],
@@ -238,74 +301,31 @@ def find_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_B
             for before, context, own in zip(*[bundle[n].to_pylist() for n in ("before", "context", "places")]):
                 places[before, context] += own
             before, distinct = zip(*places)
-            found = repeated_windows(list(distinct), np.array(before), min_bytes)
+            found = repeated_windows(list(distinct), np.array(before), unit.length, unit.short, unit.symbol)
             for row, (context, own) in enumerate(zip(distinct, places.values())):
                 if len(own) > 1:
-                    start = min_bytes - ANCHOR_BYTES - before[row]
-                    found[row, start:start + len(context) - min_bytes + 1] = True
+                    start = unit.length - unit.short - before[row]
+                    found[row, start:start + len(context) // size - unit.length + 1] = True
             edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype("int8"), axis=1)
             row, start = np.nonzero(edge == 1)
             stop = np.nonzero(edge == -1)[1]
             own = list(places.values())
             sizes = np.array([len(own[r]) for r in row.tolist()], "int64")
             of = pa.array(list(itertools.chain.from_iterable(own[r] for r in row.tolist())), place_type)
-            shift = of.field("at").to_numpy() - (min_bytes - ANCHOR_BYTES)
+            shift = of.field("at").to_numpy() - (unit.length - unit.short)
             yield pa.RecordBatch.from_arrays(
                 [of.field("key"), of.field("check"), pa.array(np.repeat(start, sizes) + shift),
-                 pa.array(np.repeat(stop - 1 + min_bytes, sizes) + shift)], names=["key", "check", "start", "end"])
+                 pa.array(np.repeat(stop - 1 + unit.length, sizes) + shift)], names=["key", "check", "start", "end"])
 
     repeats = (contexts.repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(compare, "key long, check int, start long, end long"))
-    copies = (texts.where(F.octet_length("text") >= min_bytes).groupBy("key", "check")
+    copies = (texts.where(F.octet_length("text") >= unit.least_bytes).groupBy("key", "check")
               .agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
               .where("n > 1").select("key", "check", F.lit(0).cast("long").alias("start"), "end"))
     return repeats.unionByName(copies).groupBy("key", "check").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
-def find_word_repeats(docs: DataFrame, min_words: int, text_col: str = "text") -> DataFrame:
-    """Byte spans of each distinct text that lie in runs of ``min_words`` words found twice: ``key``, ``check``, ``spans``."""
-    texts = _keyed(docs, text_col).select("text", "key", "check").where(F.octet_length("text") >= 2 * min_words - 1)
-    short = min(ANCHOR_WORDS, min_words)
-
-    def anchors(batches):
-        for part in text_slices(batches, 0, 1 << 20):
-            text, words, _, _ = find_words(part.column(0).to_pylist())
-            if len(words) >= min_words:
-                owner, anchor, _, first, last = _least_in_windows(
-                    _run_hashes(words, short), np.bincount(text, minlength=part.num_rows), min_words, short)
-                own = [part.column(i).take(pa.array(owner)) for i in (1, 2)]
-                yield pa.RecordBatch.from_arrays([*own, *[pa.array(c) for c in (anchor, first, last)]],
-                                                 names=["key", "check", "anchor", "first", "last"])
-
-    work_dir(docs.sparkSession)
-    spots = texts.mapInArrow(anchors, "key long, check int, anchor long, first long, last long").checkpoint()
-    shared = spots.groupBy("anchor").count().where("count > 1").select("anchor")
-    wanted = (spots.join(shared, "anchor", "left_semi").groupBy("key", "check")
-              .agg(F.collect_set(F.struct("anchor", "first", "last")).alias("spots")))
-
-    def windows(batches):
-        for part in text_slices(batches, 0, 1 << 20):
-            text, words, start, end = find_words(part.column(0).to_pylist())
-            begin = np.searchsorted(text, np.arange(part.num_rows))
-            spots = part.column(3).flatten()
-            owner = np.repeat(np.arange(part.num_rows), part.column(3).value_lengths().to_numpy())
-            anchor, first, last = [spots.field(i).to_numpy() for i in range(3)]
-            sizes = last - first + 1
-            at = np.arange(sizes.sum()) + np.repeat(begin[owner] + first - (sizes.cumsum() - sizes), sizes)
-            own = [part.column(i).take(pa.array(np.repeat(owner, sizes))) for i in (1, 2)]
-            yield pa.RecordBatch.from_arrays(
-                [*own, *[pa.array(c) for c in (np.repeat(anchor, sizes), _run_hashes(words, min_words)[at].view("int64"),
-                                               start[at], end[at + min_words - 1])]],
-                names=["key", "check", "anchor", "run", "start", "end"])
-
-    runs = (texts.join(wanted, ["key", "check"]).select("text", "key", "check", "spots")
-            .mapInArrow(windows, "key long, check int, anchor long, run long, start long, end long").checkpoint())
-    repeated = runs.groupBy("anchor", "run").count().where("count > 1").select("anchor", "run")
-    return runs.join(repeated, ["anchor", "run"], "left_semi").groupBy("key", "check").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-
-
 def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN_BYTES,
                    min_words: int | None = None) -> DataFrame:
     """``docs`` with ``kept_bytes``, the UTF-8 text without repeats, ``kept_text`` and ``removed``.
@@ -313,20 +333,26 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN
     ``kept_text`` is the same as text, without characters of which only a part
     stayed. ``removed`` lists the maximal byte spans that went. A NULL text counts as
     empty; a text below ``min_bytes`` bytes stays whole. Of repeated rows or
-    equal texts nothing stays if they are long enough. With ``min_words``, runs
-    of so many words that occur more than once go too, however short they are.
+    equal texts nothing stays if they are long enough. With ``min_words``,
+    passages are measured in words instead: runs of so many words that occur
+    more than once go, however short the words are.
     Columns of ``docs`` with the names of the new ones are replaced.
     """
     def apply(batches):
         for part in small_slices(batches, 256):
             kept, removed = [], []
-            for text, spans in zip(part.column(0).field(at).to_pylist(), part.column(1).to_pylist()):
-                body, runs = (text or "").encode(), []
-                for s in spans or []:
-                    if runs and s["start"] <= runs[-1]["end"]:
-                        runs[-1]["end"] = max(runs[-1]["end"], s["end"])
+            texts = [t or "" for t in part.column(0).field(at).to_pylist()]
+            spans = [[(s["start"], s["end"]) for s in own or []] for own in part.column(1).to_pylist()]
+            touched = [i for i, own in enumerate(spans) if own]
+            for i, own in zip(touched, unit.spans([texts[i] for i in touched], [spans[i] for i in touched])):
+                spans[i] = own
+            for text, own in zip(texts, spans):
+                body, runs = text.encode(), []
+                for start, end in own:
+                    if runs and start <= runs[-1]["end"]:
+                        runs[-1]["end"] = max(runs[-1]["end"], end)
                     else:
-                        runs.append(dict(s))
+                        runs.append({"start": start, "end": end})
                 ends = [0, *[r["end"] for r in runs]]
                 kept.append(b"".join(body[a:b] for a, b in zip(ends, [*[r["start"] for r in runs], len(body)])))
                 removed.append(runs)
@@ -337,10 +363,8 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", min_bytes: int = MIN
 
     spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
     rest = docs.drop("kept_bytes", "kept_text", "removed")
-    repeats = find_repeats(docs, text_col, min_bytes)
-    if min_words:
-        repeats = repeats.unionByName(find_word_repeats(docs, min_words, text_col)).groupBy("key", "check").agg(
-            F.sort_array(F.flatten(F.collect_list("spans"))).alias("spans"))
+    unit = Words(min_words) if min_words else Bytes(min_bytes)
+    repeats = find_repeats(docs, text_col, unit)
     joined = _keyed(rest, text_col).join(repeats, ["key", "check"], "left")
     schema = T.StructType([T.StructField("doc", rest.select(F.struct("*")).schema[0].dataType),
                            *T.StructType.fromDDL("kept_bytes binary, kept_text string, removed array<struct<start:long,end:long>>")])
