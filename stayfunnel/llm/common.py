@@ -63,3 +63,27 @@ def add_text_columns(df: DataFrame, text_col: str, ddl: str,
                                              + [c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(made, kinds)], names=names)
 
     return df.mapInArrow(run, schema)
+
+
+class WordCache:
+    """What ``encode`` makes of words, remembered for about ``most`` of the words met last.
+
+    Words are kept in two generations. When the younger one is full, the older
+    one is forgotten; a word that is met again moves to the younger one.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], dict[str, bytes]], most: int):
+        self.encode, self.most = encode, most
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
+
+    def look_up(self, words: set[str]) -> dict[str, bytes]:
+        """A dictionary that holds all ``words``, among others."""
+        missing = words - self.young.keys()
+        found = {w: self.old[w] for w in missing & self.old.keys()}
+        found |= self.encode(list(missing - found.keys()))
+        if len(self.young) + len(found) > self.most // 2:
+            self.old, self.young = self.young, {}
+            found |= {w: self.old[w] for w in words - found.keys()}
+        self.young |= found
+        return self.young

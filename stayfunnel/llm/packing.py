@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stayfunnel.llm.common import add_text_columns, column_index, read_table
+from stayfunnel.llm.common import WordCache, add_text_columns, column_index, read_table
 
 SEQUENCE_TOKENS = 4096
 OPEN_SEQUENCES = 2048
@@ -59,7 +59,7 @@ class WordEncoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         #: How the model spells each letter's bytes.
         self.spelling = str.maketrans({c: split(c)[0][0] for c in letters})
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(self._encode_words, WORD_CACHE)
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         parts = {w: (m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else ("", w) for w in words}
@@ -74,14 +74,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text, in the machine's (little-endian) order."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = list(set(itertools.chain.from_iterable(split)) - self.known.keys())
-        new = self._encode_words(missing)
-        if len(self.known) + len(new) <= WORD_CACHE:
-            self.known.update(new)
-            ids = self.known
-        else:
-            ids = collections.ChainMap(new, self.known)
-            ids = {w: ids[w] for w in set(itertools.chain.from_iterable(split))}
+        ids = self.known.look_up(set(itertools.chain.from_iterable(split)))
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
 

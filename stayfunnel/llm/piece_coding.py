@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayfunnel.llm.common import add_text_columns, read_table
+from stayfunnel.llm.common import WordCache, add_text_columns, read_table
 
 MARK = "▁"
 #: Words whose ids a worker remembers.
@@ -56,7 +56,7 @@ class PieceCoder:
         apart = re.escape("".join(sorted(set("!#$%&*+,-./:;=?@|~") - joined)) or "\n")
         # line ends are in no piece either
         self.word = re.compile(f"{MARK}*[^\\W_]++(?=[{apart}])|{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-        self.known: dict[str, bytes] = {}
+        self.known = WordCache(self.encode_words, WORD_CACHE)
         self.fitting: dict[tuple[str, str], bool] = {}
 
     def merge(self, text: str) -> list[str]:
@@ -83,13 +83,13 @@ class PieceCoder:
     def encode_words(self, words: Iterable[str]) -> dict[str, bytes]:
         """Ids of distinct marked words, as 32-bit numbers."""
         out, last = {}, ""
-        # for the first i characters: the last piece, all ids, and where longer pieces may have begun
-        pieces, ids, begun = [""], [b""], [()]
+        # for the first i characters: the last piece, where it starts, and where longer pieces may have begun
+        pieces, starts, begun = [""], [0], [()]
         for word in sorted(words):
             shared, most = 0, min(len(last), len(word))
             while shared < most and last[shared] == word[shared]:
                 shared += 1
-            del pieces[shared + 1:], ids[shared + 1:], begun[shared + 1:]
+            del pieces[shared + 1:], starts[shared + 1:], begun[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 growing, chosen = [], None
                 for start in (*begun[end - 1], end - 1):
@@ -101,20 +101,18 @@ class PieceCoder:
                         if fits or fits is None and self._fits(pieces[start], piece):
                             chosen = start
                             pieces.append(piece)
-                            ids.append(ids[start] + (self.id_bytes.get(piece) or self._id_bytes(piece)))
+                            starts.append(start)
                 begun.append(growing)
-            out[word], last = ids[-1], word
+            ids, end = [], len(word)
+            while end:
+                ids.append(self.id_bytes.get(pieces[end]) or self._id_bytes(pieces[end]))
+                end = starts[end]
+            out[word], last = b"".join(reversed(ids)), word
         return out
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [self.word.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        found = set(itertools.chain.from_iterable(split))
-        new = self.encode_words(found - self.known.keys())
-        if len(self.known) + len(new) <= WORD_CACHE:
-            self.known.update(new)
-            ids = self.known
-        else:
-            ids = {w: new.get(w) or self.known[w] for w in found}
+        ids = self.known.look_up(set(itertools.chain.from_iterable(split)))
         return [b"".join(map(ids.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
@@ -152,7 +150,9 @@ def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "piece_ids")
 
 
 def document_pieces_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
-    """Piece ids of every document."""
+    """Piece ids of every document, and whether they decode to its text again."""
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return encode_pieces(docs, path).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    pieces = decode_pieces(encode_pieces(docs, path), path)
+    whole = F.col("decoded") == F.translate(F.coalesce("text", F.lit("")), MARK, " ")
+    return pieces.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", whole.alias("decodes_back"))

@@ -26,6 +26,8 @@ PROBES = 10
 #: Vectors of a cell that one task compares at a time.
 CELL_ROWS = 20_000
 QUERY_BLOCK = 256
+#: Vectors that a cell passes on beyond those wanted, should the last ones differ by less than the ranking tells apart.
+SPARE = 2
 EVERY_CELL = 1 << 30
 
 
@@ -72,28 +74,33 @@ def _cells(probes: int, tables: int):
                 rows = _matrix(part.column(1))
                 rows = rows / np.linalg.norm(rows, axis=1, keepdims=True)
                 cells = np.concatenate([nearest_axes(rows, t, probes) for t in range(tables)], axis=1).astype("int32")
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], names=["id", "vector", "cells"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], names=["id", "vector", "first", "cells"])
     return run
 
 
 def _best_in_cell(keep: int):
-    """The ``keep`` best vectors of a cell for each query that looks into it."""
+    """The ``keep`` best vectors of a cell for each query that looks into it; of equally near ones those with the least ``first``."""
     def run(key, queries: pa.Table, points: pa.Table) -> pa.Table:
-        out = [np.zeros(0, "int64"), ], [np.zeros(0, "int64")], [np.zeros(0)]
+        out = [np.zeros(0, "int64")], [np.zeros(0, "int64")], [np.zeros(0, "int64")], [np.zeros(0)]
         if queries.num_rows and points.num_rows:
             q, p = _matrix(queries["vector"].combine_chunks()), _matrix(points["vector"].combine_chunks())
             p_norm, q_norm = (np.sqrt((x * x).sum(1)) for x in (p, q))
-            q_ids, p_ids = queries["id"].to_numpy(), points["id"].to_numpy()
+            q_ids, p_ids, first = queries["id"].to_numpy(), points["id"].to_numpy(), points["first"].to_numpy()
+            # one whole number ranks by nearness, to about 12 digits, and then by ``first``
+            steps = 2.0 ** (61 - len(p).bit_length())
+            place = np.empty(len(p), "int64")
+            place[np.lexsort((p_ids, first))] = np.arange(len(p))
+            k = min(keep + SPARE, len(p))
             for i in range(0, len(q), QUERY_BLOCK):
                 block = q[i:i + QUERY_BLOCK]
-                near = (block @ p.T) / p_norm
-                k = min(keep, len(p))
-                top = np.argpartition(-near, k - 1, axis=1)[:, :k]
+                near = (block @ p.T) / (p_norm * q_norm[i:i + QUERY_BLOCK, None])
+                ranked = place - (near * steps).round().astype("int64") * len(p)
+                top = np.argpartition(ranked, k - 1, axis=1)[:, :k]
                 # the same sum for the same pair, whatever block it is in
                 exact = (block[:, None, :] * p[top]).sum(2) / (q_norm[i:i + QUERY_BLOCK, None] * p_norm[top])
-                for column, values in zip(out, (np.repeat(q_ids[i:i + QUERY_BLOCK], k), p_ids[top].ravel(), exact.ravel())):
+                for column, values in zip(out, (np.repeat(q_ids[i:i + QUERY_BLOCK], k), p_ids[top].ravel(), first[top].ravel(), exact.ravel())):
                     column.append(values)
-        return pa.table({n: np.concatenate(c) for n, c in zip(("query", "point", "score"), out)})
+        return pa.table({n: np.concatenate(c) for n, c in zip(("query", "point", "first", "score"), out)})
     return run
 
 
@@ -117,27 +124,27 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 5, id_col: str = "vec
     # equal vectors: only the k + 1 smallest ids can be among anyone's k nearest
     order = Window.partitionBy("vector").orderBy("id")
     members = (rows.select("id", "vector").withColumn("place", F.row_number().over(order))
-               .where(F.col("place") <= k + 1).groupBy("vector").agg(F.min("id").alias("point"), F.collect_set("id").alias("ids")))
+               .where(F.col("place") <= k + 1).groupBy("vector").agg(F.min("id").alias("first"), F.collect_set("id").alias("ids")))
     work_dir(vectors.sparkSession)
     members = members.withColumn("class", F.xxhash64("vector")).checkpoint()
-    points = members.select(F.col("class").alias("id"), "vector")
+    points = members.select(F.col("class").alias("id"), "vector", "first")
     asking = rows.where("asks").select("id", F.xxhash64("vector").alias("class"))
     queries = points.join(asking.select(F.col("class").alias("id")).distinct(), "id", "left_semi")
 
-    kind = "id long, vector array<double>, cells array<int>"
-    filed = points.mapInArrow(_cells(1, tables), kind).select("id", "vector", F.explode("cells").alias("cell"))
+    kind = "id long, vector array<double>, first long, cells array<int>"
+    filed = points.mapInArrow(_cells(1, tables), kind).select("id", "vector", "first", F.explode("cells").alias("cell"))
     largest = filed.groupBy("cell").count().agg(F.max("count")).first()[0] or 0
     splits = -(-largest // CELL_ROWS) or 1
     filed = filed.withColumn("split", F.pmod(F.xxhash64("id"), F.lit(splits)))
-    order = Window.partitionBy("query").orderBy(F.desc("score"), "point")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "first", "point")
 
     def search(asked: DataFrame, probes: int, tables: int) -> DataFrame:
         looking = asked.mapInArrow(_cells(probes, tables), kind).select(
             "id", "vector", F.explode("cells").alias("cell"),
         ).withColumn("split", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(splits - 1).cast("long"))))
         best = (looking.groupBy("cell", "split").cogroup(filed.groupBy("cell", "split"))
-                .applyInArrow(_best_in_cell(k + 1), "query long, point long, score double"))
-        return (best.groupBy("query", "point").agg(F.max("score").alias("score"))
+                .applyInArrow(_best_in_cell(k + 1), "query long, point long, first long, score double"))
+        return (best.groupBy("query", "point").agg(F.max("score").alias("score"), F.min("first").alias("first"))
                 .withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1))
 
     near = search(queries, probes, tables).checkpoint()

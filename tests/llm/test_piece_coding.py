@@ -2,10 +2,12 @@
 
 import os
 
+from conftest import data_dir
 from hypothesis import given, settings, strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from stayfunnel.llm import piece_coding
+from stayfunnel.llm.common import WordCache
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 OWN = SentencePieceProcessor(model_file=MODEL)
@@ -25,5 +27,18 @@ def test_ids_equal_the_library_and_decode_back(spark):
 @given(st.lists(st.text("thean isé\n.", max_size=25), max_size=5))
 def test_random_words(texts):
     coder = piece_coding._coder(MODEL)
-    coder.known.clear()
+    coder.known = WordCache(coder.encode_words, 9)  # small enough to forget words all the time
     assert [list(memoryview(i).cast("i")) if i else [] for i in coder.encode(texts)] == OWN.encode(texts)
+
+
+def test_a_very_long_word(spark):
+    # made up for the test: a text without a single space
+    word = "".join(chr(97 + i * i % 23) for i in range(300_000))
+    docs = spark.createDataFrame([(1, word)], "doc_id int, text string")
+    row = piece_coding.decode_pieces(piece_coding.encode_pieces(docs, MODEL), MODEL).first()
+    assert row.decoded == word and len(row.piece_ids) > 10_000
+
+
+def test_job_decodes_every_document(spark):
+    rows = piece_coding.document_pieces_job(spark, data_dir("sf0.001"), MODEL).collect()
+    assert rows and all(r.decodes_back for r in rows)

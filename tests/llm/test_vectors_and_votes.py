@@ -38,6 +38,14 @@ def test_search_finds_most_true_neighbours(spark):
     assert [got[3000][i].vec_id for i in range(1, 6)] == [7, 2000, 2001, 2002, 2003]
 
 
+def test_ties_go_to_the_smallest_ids(spark):
+    rows = [(i, [float(i == j) for j in range(32)]) for i in range(32)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest_vectors(df, F.col("vec_id") % 10 == 0, probes=64).collect()
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {
+        (q, n, i) for q in (0, 10, 20, 30) for n, i in enumerate([i for i in range(32) if i != q][:5], 1)}
+
+
 def test_few_or_no_vectors(spark):
     df = spark.createDataFrame([(0, [1.0, 0.5]), (1, [0.2, 0.9]), (50, [1.0, 0.5])], "vec_id long, embedding array<float>")
     got = vector_search.nearest_vectors(df, F.col("vec_id") % 50 == 0, tables=8, probes=4).orderBy("query_id", "rank").collect()
