@@ -12,8 +12,8 @@ all shingles of the two. Links of 0.8 or more join texts into classes.
 
 Equal texts are one node throughout. Each sample's texts are compared with a
 leader, not with one another; different samples choose different leaders. Where
-a leader does not link all of its texts, they are split by ever more shingles,
-and the texts of each part choose two leaders of their own.
+the texts of a sample are still in several classes after that, they are split by
+ever more shingles, and the texts of each part choose two leaders of their own.
 """
 
 from __future__ import annotations
@@ -165,7 +165,7 @@ def _linked(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
 
 
 def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:
-    """Links ``a``, ``b`` with their ``similarity`` between the hashes of different texts."""
+    """Links ``a``, ``b`` with their ``similarity`` between the hashes of different texts: enough to join each class."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(text.alias("text"), F.xxhash64(text).alias("node"))
 
@@ -192,10 +192,9 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
     pairs = members.where(similar_size).select("a", "b").distinct().checkpoint()
     links = _linked(texts, pairs, least).checkpoint()
 
-    # texts that their leader links are known to be in one class: they have the same tie
-    tied = (members.join(links.select("a", "b", F.lit(True).alias("linked")), ["a", "b"], "left")
-            .select("code", "sample", "node", "size", F.when(F.col("linked"), F.col("leader.node")).otherwise(F.col("node")).alias("tie"))
-            .checkpoint())
+    # texts that are linked so far, directly or over others, have the same tie and need no further comparison
+    tied = (members.select("code", "sample", "node", "size").join(connected(links), "node", "left")
+            .select("code", "sample", "node", "size", F.coalesce("root", "node").alias("tie")).checkpoint())
     mixed = tied.groupBy("code").agg(F.min("tie").alias("low"), F.max("tie").alias("high")).where("low < high").select("code")
     others = F.expr(f"substring(concat(marks, marks), {SAMPLE_SHINGLES} * (sample + 1) + 1, {SAMPLE_SHINGLES * (SAMPLES - 1)})")
     parts = (tied.join(mixed, "code", "left_semi").join(samples.where("sample = 0").select("node", "marks"), "node")
@@ -219,10 +218,11 @@ def near_copy_classes(docs: DataFrame, text_col: str = "text", least: float = MI
     that name is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    classes = connected(near_copy_links(docs, text_col, least)).withColumnsRenamed({"node": "_node", "root": "_root"})
+    root = "root_of_" + max([text_col, *docs.columns], key=len)  # no column of docs
+    classes = connected(near_copy_links(docs, text_col, least)).select(F.col("node").alias("near_class"), F.col("root").alias(root))
     rows = docs.drop("near_class").withColumn("near_class", F.xxhash64(text))
-    joined = rows.join(classes, F.col("near_class") == F.col("_node"), "left")
-    return joined.withColumn("near_class", F.coalesce("_root", "near_class")).drop(classes["_node"], classes["_root"])
+    return rows.join(classes, "near_class", "left").select(
+        *[F.col(f"`{c}`") for c in rows.columns if c != "near_class"], F.coalesce(root, "near_class").alias("near_class"))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

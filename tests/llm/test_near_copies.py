@@ -33,7 +33,7 @@ def test_classes_match_brute_force(spark):
             if (texts[i] or "") == (texts[j] or "") or overlap(texts[i] or "", texts[j] or "") >= 0.8 and (texts[i] or "") and (texts[j] or ""):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
-    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, near_class long")
+    docs = spark.createDataFrame([(i, t, i, 1, 2) for i, t in enumerate(texts)], "doc_id long, text string, near_class long, _node int, root int")
     rows = nc.near_copy_classes(docs).select("doc_id", "near_class").collect()
     assert len(rows) == n
     name = {}
