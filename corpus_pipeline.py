@@ -38,7 +38,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages of over 50 words, or of 400 bytes, that occur more than once; no document goes."""
+    """Remove passages of over 50 words that occur more than once; no document goes."""
     return _with_text(remove_repeats(docs, min_words=51), "kept_text", docs.columns)
 
 
