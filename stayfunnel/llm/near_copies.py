@@ -201,6 +201,9 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
              .withColumn("others", others).withColumn("split", F.explode(F.array(*map(F.lit, SPLITS))))
              .select(F.xxhash64("code", "split", F.expr("substring(others, 1, split)")).alias("part"), "node", "size", "tie",
                      F.xxhash64(F.col("sample") % LEADER_ORDERS, "split", "node").alias("order")))
+    # within a part, one text stands for all that are in one class already; each part picks its own
+    parts = parts.groupBy("part", "tie").agg(F.min_by("node", "order").alias("node"), F.min_by("size", "order").alias("size"),
+                                             F.min("order").alias("order"))
     whole = F.struct("node", "size", "tie")
     leaders = (parts.groupBy("part").agg(F.array(F.min_by(whole, "order"), F.max_by(whole, "order")).alias("two"),
                                          F.min("tie").alias("low"), F.max("tie").alias("high"))
