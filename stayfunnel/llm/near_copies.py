@@ -39,6 +39,9 @@ LEADER_ORDERS = 4
 #: Numbers of further shingles by which a sample's texts are split to choose new leaders.
 SPLITS = (0, 1, 2, 3, 4, 6, 8, 11, 15, 20, 27, 36, 57)
 
+#: Links that one file of a round holds.
+LINKS_PER_FILE = 1_000_000
+
 _NONE = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _PLACE_BITS = np.uint64(24)
@@ -145,7 +148,9 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+        # links are small rows: few files hold them, and each round would add a file for every partition
+        files = 1 + summary[0] // LINKS_PER_FILE
+        edges = small.unionByName(least.withColumnRenamed("m", "v")).distinct().coalesce(files).checkpoint()
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
