@@ -47,6 +47,45 @@ def test_read_error_stops_a_merge(spark, scratch, monkeypatch):
     assert sorted(r.k for r in table.read().collect()) == ["a", "b"]
 
 
+def test_merge_stopped_at_any_step_loses_nothing(spark, scratch, monkeypatch):
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k string, v int")
+    stored = lambda table: sorted((r.k, r.v) for r in table.read().collect())
+    table = BucketedTable(spark, f"{scratch}/t", ["k"], buckets=2)
+    table.upsert(rows(("a", 1), ("b", 2), ("c", 3)))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for value in (10, 20, 30):  # both slots of the buckets take their turn
+        before = stored(table)
+        with monkeypatch.context() as m:
+            m.setattr(BucketedTable, "_switch", stop)  # all files are written, but the merge doesn't end
+            with pytest.raises(RuntimeError):
+                table.upsert(rows(("a", value), ("d", value)))
+        assert stored(table) == before
+        again = BucketedTable(spark, f"{scratch}/t", ["k"])
+        again.upsert(rows(("a", value), ("d", value)))
+        assert stored(again) == [("a", value), ("b", 2), ("c", 3), ("d", value)]
+
+
+def test_append_that_is_repeated_adds_no_copies(spark, scratch, monkeypatch):
+    table = BucketedTable(spark, f"{scratch}/t", ["k"], buckets=2)
+    batch = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, id int")
+    for _ in range(2):
+        assert table.append_new(batch, "id") == table.touched_buckets(batch)
+    assert sorted(r.id for r in table.read().collect()) == [1, 2, 3]
+
+
+def test_bucket_that_becomes_empty_shows_no_older_rows(spark, scratch):
+    table = BucketedTable(spark, f"{scratch}/t", ["k"], buckets=1)
+    kept = spark.createDataFrame([("a", 1)], "k string, v int")
+    for build, expected in ((kept, 1), (kept.where("v > 1"), 0), (kept, 1), (kept, 1), (kept.where("v > 1"), 0)):
+        table.recompute([0], lambda _: build)
+        assert table.read().count() == expected
+    table.upsert(kept)
+    assert table.read([0]).count() == 1
+
+
 def test_second_run_replaces_the_stored_profile(spark):
     paths = [{f.rsplit("/", 1)[0] for f in profile.user_profile_job(spark, data_dir("sf0.001")).inputFiles()} for _ in range(2)]
     assert paths[0] == paths[1] and len(paths[0]) == 1
