@@ -98,7 +98,42 @@ KINDS = (
 #: Kinds that are always reported; a span of another kind counts only where none of these lies.
 BASE_KINDS = ("email", "ip", "card", "phone")
 
-_SPANS = "array<struct<start:bigint,rank:int,end:bigint,kind:string,score:double>>"
+_SPAN = "struct<start:bigint,rank:int,end:bigint,kind:string,score:double>"
+_SPANS = f"array<{_SPAN}>"
+#: Array elements handled between two cuts. An array can only grow by being
+#: copied, so long ones are made of blocks: time stays near linear.
+BLOCK = 512
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _running(items: Column, carry: Column, kind: str, step: Callable, begin: Callable | None = None,
+             finish: Callable = lambda done: F.flatten(done["out"])) -> Column:
+    """Walk through an array with a running state and gather what each element adds.
+
+    ``step(done, item)`` returns the next ``done``, a struct of ``carry`` and
+    of ``out``, the values of type ``kind`` gathered in this block.
+    ``begin(carry, block)`` may prepare the state for a block.
+    """
+    def walk(items: Column) -> Column:
+        def block(done: Column, first: Column) -> Column:
+            def run(part: Column) -> Column:
+                state = begin(done["carry"], part) if begin else done["carry"]
+                return F.aggregate(
+                    part, F.struct(state.alias("carry"), F.array().cast(f"array<{kind}>").alias("out")), step,
+                    lambda end: F.struct(end["carry"].alias("carry"), F.concat(done["out"], F.array(end["out"])).alias("out")))
+            return _bind(F.slice(items, first + 1, BLOCK), run)
+
+        start = F.struct(carry.alias("carry"), F.array().cast(f"array<array<{kind}>>").alias("out"))
+        return F.aggregate(F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK)), start, block, finish)
+    return _bind(items, walk)
+
+
+def _added(done: Column, carry: Column, value: Column, when: Column) -> Column:
+    return F.struct(carry.alias("carry"), F.when(when, F.concat(done["out"], F.array(value))).otherwise(done["out"]).alias("out"))
 
 
 def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
@@ -107,22 +142,35 @@ def _spans_of(text: Column, rank: int, kind: Kind) -> Column:
                          F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("found"))
 
     def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["found"]), F.lit(0))
-        before = F.lower(F.substr(text, F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)).cast("int"),
-                                  F.least(start, F.lit(CONTEXT_CHARS)).cast("int")))
-        score = kind.score + F.when(before.rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
+        start = done["carry"]["at"] + F.length(part["gap"])
+        match = F.coalesce(part["found"], F.lit(""))
+        end = start + F.length(match)
+        before = F.right(F.concat(done["carry"]["before"], part["gap"]), F.lit(CONTEXT_CHARS))
+        score = kind.score + F.when(F.lower(before).rlike(rf"\b(?:{kind.context})"), CONTEXT_BONUS).otherwise(0.0)
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                        F.lit(kind.name).alias("kind"), score.alias("score"))
-        valid = F.when(part["found"].isNotNull(), kind.confirm(part["found"])).otherwise(False)
-        return F.struct(end.cast("bigint").alias("at"),
-                        F.when(valid, F.concat(done["spans"], F.array(span).cast(_SPANS)))
-                        .otherwise(done["spans"]).alias("spans"))
+                        F.lit(kind.name).alias("kind"), score.alias("score")).cast(_SPAN)
+        carry = F.struct(end.alias("at"), F.right(F.concat(before, match), F.lit(CONTEXT_CHARS)).alias("before"))
+        return _added(done, carry, span, F.when(part["found"].isNotNull(), kind.confirm(part["found"])).otherwise(False))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("before"))
+    return F.when(text.contains(kind.hint) & text.rlike(kind.pattern), _running(parts, start, _SPAN, add)) \
+            .otherwise(F.array().cast(_SPANS))
+
+
+def _without_covered(spans: Column) -> Column:
+    """Sorted ``spans`` without those of further kinds that overlap one of ``BASE_KINDS``."""
+    is_base = lambda s: s["rank"] < len(BASE_KINDS)
 
-    none = F.array().cast(_SPANS)
-    found = F.aggregate(parts, F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans")), add,
-                        lambda done: done["spans"])
-    return F.when(text.contains(kind.hint) & text.rlike(kind.pattern), found).otherwise(none)
+    def after_base(done: Column, s: Column) -> Column:
+        reach = F.when(is_base(s), F.greatest(done["carry"], s["end"])).otherwise(done["carry"])
+        return _added(done, reach, s, is_base(s) | (s["start"] >= done["carry"]))
+
+    def before_base(done: Column, s: Column) -> Column:
+        next_start = F.when(is_base(s), s["start"]).otherwise(done["carry"])
+        return _added(done, next_start, s, is_base(s) | (s["end"] <= done["carry"]))
+
+    forward = _running(spans, F.lit(0).cast("bigint"), _SPAN, after_base)
+    return F.reverse(_running(F.reverse(forward), F.lit(2**62), _SPAN, before_base))
 
 
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -137,9 +185,8 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     more = F.filter(F.concat(*[v for k, v in each.items() if k not in BASE_KINDS]), lambda s: s["score"] >= MIN_SCORE)
     # two steps, so that the patterns run once and not once for every use of their spans
     found = docs.withColumn("pii_spans", F.struct(base.alias("base"), more.alias("more")))
-    free = F.filter("pii_spans.more", lambda s: ~F.exists(
-        "pii_spans.base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("pii_spans", F.array_sort(F.concat("pii_spans.base", free)))
+    every = F.array_sort(F.concat("pii_spans.base", "pii_spans.more"))
+    return found.withColumn("pii_spans", F.when(F.size("pii_spans.more") > 0, _without_covered(every)).otherwise(every))
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -151,16 +198,22 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.col(text_col)
     marks = F.create_map(*[F.lit(x) for k in KINDS for x in (k.name, k.mark or k.name.upper())])
 
+    def cut(carry: Column, block: Column) -> Column:
+        """The part of the text that a block of spans lies in, so that no step searches the whole text."""
+        length = F.array_max(F.transform(block, lambda s: s["end"])) - carry["at"]
+        part = F.substr(text, (carry["at"] + 1).cast("int"), F.coalesce(length, F.lit(0)).cast("int"))
+        return F.struct(carry["at"].alias("at"), carry["at"].alias("from"), part.alias("part"))
+
     def add(done: Column, span: Column) -> Column:
-        gap = F.substr(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        mark = F.concat(gap, F.lit("["), marks[span["kind"]], F.lit("]"))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], F.concat(done["out"], mark))
-                        .otherwise(done["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("pii_spans", start, add,
-                         lambda done: F.concat(done["out"], F.substr(text, (done["at"] + 1).cast("int"))))
+        carry = done["carry"]
+        gap = F.substr(carry["part"], (carry["at"] - carry["from"] + 1).cast("int"), (span["start"] - carry["at"]).cast("int"))
+        after = F.struct(F.greatest(carry["at"], span["end"]).alias("at"), carry["from"].alias("from"), carry["part"].alias("part"))
+        return _added(done, after, F.concat(gap, F.lit("["), marks[span["kind"]], F.lit("]")), span["start"] >= carry["at"])
+
+    zero = F.lit(0).cast("bigint")
+    masked = _running(F.col("pii_spans"), F.struct(zero.alias("at"), zero.alias("from"), F.lit("").alias("part")), "string", add, cut,
+                      lambda done: F.concat(F.array_join(F.flatten(done["out"]), ""),
+                                            F.substr(text, (done["carry"]["at"] + 1).cast("int"))))
     return (find_personal_data(docs, text_col)
             .withColumn(text_col, F.when(F.size("pii_spans") > 0, masked).otherwise(text)).drop("pii_spans"))
 

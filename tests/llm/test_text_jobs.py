@@ -142,6 +142,17 @@ def test_personal_data_matches_plain_version(spark, odd_docs, scratch):
     assert by_id[15].n_iban == 1 and by_id[16].n_ssn == 2
 
 
+def test_text_with_thousands_of_matches(spark):
+    # an invented server log, longer than one block of matches, with identity numbers between
+    lines = [f"10.0.{i % 256}.7 +49 170 {i % 900 + 100} 4567; ssn 123-45-{i % 9000 + 1000}, a{i}@b.org" for i in range(1500)]
+    df = spark.createDataFrame([("\n".join(lines),)], "text string")
+    spans = personal_data.find_personal_data(df).first().pii_spans
+    text = "\n".join(lines)
+    assert [text[s.start:s.end] for s in spans] == [
+        part for i in range(1500) for part in (f"10.0.{i % 256}.7", f"+49 170 {i % 900 + 100} 4567", f"123-45-{i % 9000 + 1000}", f"a{i}@b.org")]
+    assert personal_data.mask_personal_data(df).first().text == "\n".join(["[IP] [PHONE]; ssn [SSN], [EMAIL]"] * 1500)
+
+
 def test_masking(spark):
     df = spark.createDataFrame([("é a@b.org and +1 (269) 555-3296 4111111111111111 or +1 (269) 555-3296, end",), (None,), ("none",)], "text string")
     assert [r.text for r in personal_data.mask_personal_data(df).collect()] == [
