@@ -1,8 +1,8 @@
 """Approximate distinct counts and quantiles for large-scale monitoring.
 
-HyperLogLog++ sketches (``approx_count_distinct``) and Greenwald-Khanna
-quantile summaries (``percentile_approx``) merge map-side, so each group
-ships a fixed-size sketch through the shuffle however many rows it holds.
+HyperLogLog sketches and Greenwald-Khanna quantile summaries
+(``percentile_approx``) merge map-side, so each group ships a sketch of
+bounded size through the shuffle however many rows it holds.
 Copies of a row do not change a distinct-count sketch, so those queries
 need no dedupe; the quantile queries dedupe first because the counts and
 ranks must be exact per record.
@@ -18,20 +18,25 @@ from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
 from stayfunnel.operators.joins import left_join
 from stayfunnel.tables import Tables
 
-# Relative standard errors: 0.01 keeps a 5% bound five deviations away;
-# 0.005 keeps a 3% bound six deviations away.
-CITY_DAY_RSD = 0.01
+# 2^14 registers have a relative standard error of about 0.7%, which keeps a 5%
+# bound seven deviations away.
+CITY_DAY_REGISTERS_LOG2 = 14
+# Relative standard error: 0.005 keeps a 3% bound six deviations away.
 MONTHLY_RSD = 0.005
 # Rank error of percentile_approx is at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_city_daily_searchers(search_log: DataFrame, rsd: float = CITY_DAY_RSD) -> DataFrame:
-    """Estimated distinct searchers per city id and search day."""
+def approx_city_daily_searchers(search_log: DataFrame, registers_log2: int = CITY_DAY_REGISTERS_LOG2) -> DataFrame:
+    """Estimated distinct searchers per city id and search day.
+
+    Most cities have few searchers on a day. Their sketches list the users
+    seen and stay small; only busy ones grow to full size.
+    """
     s = search_log.where(F.col("ts").isNotNull() & F.col("city_id").isNotNull()
                          & F.col("user_name").isNotNull())
     return (s.groupBy("city_id", F.to_date("ts").alias("day"))
-            .agg(F.approx_count_distinct("user_name", rsd).alias("searchers_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_name", registers_log2)).alias("searchers_est")))
 
 
 def approx_monthly_active_searchers(search_log: DataFrame, rsd: float = MONTHLY_RSD) -> DataFrame:

@@ -113,10 +113,13 @@ def booked_searches_without_booking(search_log: DataFrame, booking_log: DataFram
 
 
 def unknown_city_searches(search_log: DataFrame, city_master: DataFrame) -> DataFrame:
-    """Searched city ids missing from the city master, with the names seen."""
-    s = (distinct_searches(search_log.select("search_id", "city_id", "city_name"))
-         .where(F.col("city_id").isNotNull())
-         .join(city_master.select("city_id"), "city_id", "left_anti"))
+    """Searched city ids missing from the city master, with the names seen.
+
+    The ids are compared first, so only searches of unknown cities are shuffled.
+    """
+    unknown = (search_log.where(F.col("city_id").isNotNull()).select("city_id").distinct()
+               .join(city_master.select("city_id"), "city_id", "left_anti"))
+    s = distinct_searches(search_log.select("search_id", "city_id", "city_name").join(unknown, "city_id", "left_semi"))
     return (s.groupBy("city_id")
             .agg(F.count(F.lit(1)).alias("searches"),
                  F.sort_array(F.collect_set("city_name")).alias("city_names")))

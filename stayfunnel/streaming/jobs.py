@@ -35,8 +35,12 @@ from stayfunnel.session import fresh_dir, work_dir
 from stayfunnel.tables import BOOKING_LOG, SCHEMAS, SEARCH_LOG
 
 
+#: Files of one micro-batch at most, so that the first run over a long history is no single batch.
+MAX_FILES = 1000
+
+
 def table_stream(spark: SparkSession, folder: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """Stream the Parquet files of table ``name`` (a file or a folder) in ``folder``.
 
     The pattern matches that name alone; a plain path could not be one file.
@@ -48,7 +52,7 @@ def table_stream(spark: SparkSession, folder: str, name: str,
 
 
 def folder_stream(spark: SparkSession, path: str, name: str,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = MAX_FILES) -> DataFrame:
     """Stream a landing folder whose files hold rows of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from stayfunnel.functions import parse_amount
-from stayfunnel.operators.cleaning import clean_bookings
+from stayfunnel.operators.cleaning import amounts_beyond_int, clean_bookings
 from stayfunnel.operators.merge import BucketedTable
 from stayfunnel.plans import journeys, profile
 from stayfunnel.sources import uploads
@@ -28,6 +28,9 @@ def test_upload_with_many_columns_is_accepted(spark, scratch):
 def test_large_amounts_keep_their_value(spark):
     df = spark.createDataFrame([("3000000000",), ("3000000000.0",), ("12O0",)], "booking_amount string")
     assert [r[0] for r in df.select(parse_amount()).collect()] == [3_000_000_000, 3_000_000_000, None]
+    ids = df.withColumn("booking_id", F.col("booking_amount"))
+    assert {tuple(r) for r in amounts_beyond_int(ids).collect()} == {
+        ("3000000000", 3_000_000_000), ("3000000000.0", 3_000_000_000)}
     whole = spark.createDataFrame([], BOOKING_LOG)
     assert dict(clean_bookings(whole).dtypes)["booking_amount"] == "int"
 
