@@ -26,9 +26,9 @@ from stayfunnel.session import work_dir
 
 #: Symbols of the longest context.
 DEPTH = 5
-#: Least share of all symbols that a context must precede. So at most
-#: 1 / MIN_SHARE contexts of each length exist, however large the corpus is.
-MIN_SHARE = 3e-6
+#: Symbols that a context must precede at least. A larger corpus shows more
+#: contexts that often, so the tree grows with it.
+MIN_COUNT = 50
 #: Least gain, in nats over the training symbols, of a context over the shorter one.
 MIN_GAIN = 20.0
 #: Weight, in symbols, of the shorter context's distribution in the longer one's.
@@ -135,12 +135,12 @@ def _count_symbols(batches):
     yield flush(keys, np.bincount(at, counts, len(keys)).astype("int64"))
 
 
-def fit_suffix_tree(docs: DataFrame, text_col: str = "text", min_share: float = MIN_SHARE) -> SuffixTree:
+def fit_suffix_tree(docs: DataFrame, text_col: str = "text", min_count: int = MIN_COUNT) -> SuffixTree:
     """The suffix tree of all texts of ``docs``.
 
     Spark counts the symbols after every context of full length and sums them
-    for the shorter ones; only the frequent contexts, whose number
-    ``min_share`` bounds, come to the driver for the divergence tests.
+    for the shorter ones; only contexts seen at least ``min_count`` times
+    come to the driver for the divergence tests.
     """
     full = (docs.select(text_col).mapInArrow(_count_symbols, "packed long, n long")
             .groupBy("packed").agg(F.sum("n").alias("n")))
@@ -150,10 +150,7 @@ def fit_suffix_tree(docs: DataFrame, text_col: str = "text", min_share: float =
     sums = full.select("n", lengths).groupBy("s.length", "s.row").agg(F.sum("n").alias("n"))
     contexts = sums.groupBy("length", F.shiftrightunsigned("row", 8).alias("context")).agg(
         F.sum("n").alias("total"), F.collect_list(F.struct("row", "n")).alias("next"))  # 256 symbols at most
-    work_dir(docs.sparkSession)
-    contexts = contexts.checkpoint()
-    symbols_read = contexts.where("length = 0").agg(F.sum("total")).first()[0] or 0
-    frequent = (contexts.where(F.col("total") >= min_share * symbols_read)
+    frequent = (contexts.where((F.col("length") == 0) | (F.col("total") >= min_count))
                 .select("length", F.inline("next")).toArrow())
     tree = SuffixTree()
     length = frequent["length"].to_numpy()
@@ -208,6 +205,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     Without training texts all symbols are equally likely.
     """
     spark = docs.sparkSession
+    work_dir(spark)
     tree = spark.sparkContext.broadcast(fit_suffix_tree(training, text_col))
     counts = count_words(training, text_col).checkpoint()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
