@@ -106,7 +106,13 @@ def category_codes(features: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
 def encoded_features(features: DataFrame, encoder: PipelineModel | None = None) -> DataFrame:
     """Model-ready rows: counts, the favourite flag and the five category codes."""
     encoder = encoder or fit_encoder(features)
-    return encoder.transform(features).select(*ENCODED_COLUMNS)
+    coded = encoder.transform(features)
+    for stage in encoder.stages:
+        # an indexer of several columns pads the shorter label lists with NULLs, and no file takes NULLs in column metadata
+        for name, labels in zip(stage.getOutputCols(), stage.labelsArray):
+            values = [v for v in labels if v is not None]
+            coded = coded.withMetadata(name, {"ml_attr": {"name": name, "type": "nominal", "vals": values}})
+    return coded.select(*ENCODED_COLUMNS)
 
 
 def auc_or_null(predictions: DataFrame, score_col: str, label_col: str = "label",

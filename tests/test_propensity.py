@@ -155,6 +155,14 @@ def _planted(spark, n=4000, all_unbooked=False):
     return spark.createDataFrame(rows, schema)
 
 
+def test_encoded_features_can_be_stored(spark, tmp_path):
+    # the columns have different numbers of categories
+    coded = propensity.encoded_features(_planted(spark, n=70))
+    stored = write_table(coded, str(tmp_path / "encoded"))
+    assert stored.count() == 70 and stored.exceptAll(coded).count() == 0
+    assert stored.schema["city_type_n"].metadata["ml_attr"]["vals"] == ["NA", "Leisure"]
+
+
 def test_leak_free_model_recovers_a_planted_signal(spark):
     model, metrics = propensity.train_propensity(_planted(spark), propensity.LEAK_FREE_FEATURES)
     assert metrics["n_dropped"] == 0
