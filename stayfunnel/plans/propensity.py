@@ -287,11 +287,19 @@ def _scored(spark: SparkSession, folder: str, model_path: str | None, output: st
     training saved for the folder. If there is none yet, it is trained first.
     """
     out = output or job_dir(spark, "scored_propensity", folder)
+    features = None
     if model_path is None:
-        model_path = f"{_trained(spark, folder)}/model"
+        trained = _trained(spark, folder)
+        model_path = f"{trained}/model"
         if not is_stored(spark, f"{model_path}/metadata"):
             train_booking_propensity_job(spark, folder)
-    scored, auc = score_batch(load_model(model_path), _stored_features(spark, folder, out))
+            # training has just built and stored the same sessions
+            features = spark.read.parquet(f"{trained}/session_features")
+            if out != trained:
+                features = write_table(features, f"{out}/session_features")
+    if features is None:
+        features = _stored_features(spark, folder, out)
+    scored, auc = score_batch(load_model(model_path), features)
     write_table(spark.createDataFrame([(auc,)], "auc_score double"), f"{out}/batch_auc")
     return scored
 

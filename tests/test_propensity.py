@@ -188,3 +188,17 @@ def test_scoring_with_a_saved_model_stores_the_auc(spark, scratch):
     assert 0 <= spark.read.parquet(f"{scratch}/scored/batch_auc").first().auc_score <= 1
     segments = propensity.propensity_by_segment_job(spark, folder, f"{scratch}/trained/model", f"{scratch}/segments")
     assert segments.agg({"rows": "sum"}).first()[0] == scored.count()
+
+
+def test_first_scoring_builds_the_features_once(spark, monkeypatch, tmp_path):
+    built = []
+
+    def build(spark, folder):
+        built.append(folder)
+        return _planted(spark, n=700)
+    monkeypatch.setattr(propensity, "features_from_folder", build)
+    folder = str(tmp_path)  # no model is stored for it yet
+    first = propensity.score_booking_propensity_job(spark, folder, output=f"{folder}/scored")
+    assert first.count() == 700 and built == [folder]
+    again = propensity.score_booking_propensity_job(spark, folder, output=f"{folder}/again")
+    assert again.exceptAll(first).count() == 0 and built == [folder] * 2
