@@ -7,7 +7,8 @@ search instant, and per session -- each with a map-side partial step. No
 exchange ever carries the uncombined rows of one key, so neither a session
 holding a large share of all searches nor a search re-sent a great many
 times can load a single task; the price is one exchange per level, each
-smaller than the last.
+smaller than the last. Exchanged rows name their session by user, search day
+and check-in day; the longer text key is only put together at the end.
 
 Per-instant maxima are kept on purpose: ``searches`` is the largest number of
 searches sharing one timestamp, so searches minutes apart give 1.
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from stayfunnel.functions import booked_flag, hotel_key, lead_days, nightly_price, parse_amount, session_key
 
+#: What tells sessions apart.
+SESSION = ["user_name", "search_day", "check_in"]
 SESSION_COLUMNS = ["user_name", "session_key", "city_search", "ap_period",
                    "last_search_ts", "txn", "searches"]
 
@@ -38,10 +41,10 @@ def keyed_searches(search_log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def _instant_rollup(keyed: DataFrame) -> DataFrame:
-    per_city = (keyed.groupBy("session_key", "user_name", "ts", "lead", "city_name")
+def _instant_rollup(keyed: DataFrame, session=("session_key", "user_name", "lead")) -> DataFrame:
+    per_city = (keyed.groupBy(*session, "ts", "city_name")
                 .agg(F.count(F.lit(1)).alias("n"), F.max("booked").alias("txn_tag")))
-    return (per_city.groupBy("session_key", "user_name", "ts", "lead")
+    return (per_city.groupBy(*session, "ts")
             .agg(F.sum("n").alias("total_search"),
                  F.count("city_name").alias("city_search"),
                  F.max("txn_tag").alias("txn_tag")))
@@ -84,9 +87,25 @@ def sessions_from_keyed(keyed: DataFrame) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
+def session_rollup(search_log: DataFrame) -> DataFrame:
+    """:func:`sessions` by the columns :data:`SESSION`, without the text key and the lead that follow from them."""
+    searches = (search_log.where(session_key().isNotNull())
+                .select("user_name", F.to_date("ts").alias("search_day"), "check_in", "search_id", "ts", "city_name",
+                        booked_flag().alias("booked"))
+                .distinct())
+    return (_instant_rollup(searches, SESSION).groupBy(*SESSION)
+            .agg(F.max("city_search").alias("city_search"),
+                 F.max("ts").alias("last_search_ts"),
+                 F.max("txn_tag").alias("txn"),
+                 F.max("total_search").alias("searches")))
+
+
 def sessions(search_log: DataFrame) -> DataFrame:
     """One row per session with per-instant maxima of searches and cities."""
-    return sessions_from_keyed(keyed_searches(search_log))
+    return (session_rollup(search_log)
+            .withColumn("session_key", session_key(ts="search_day"))
+            .withColumn("ap_period", lead_days("search_day"))
+            .select(*SESSION_COLUMNS))
 
 
 def session_totals(search_log: DataFrame) -> DataFrame:
@@ -104,21 +123,20 @@ def session_totals(search_log: DataFrame) -> DataFrame:
             .select(*SESSION_COLUMNS))
 
 
-def keyed_bookings(booking_log: DataFrame) -> DataFrame:
-    """Distinct bookings with their session key, hotel key and nightly price.
+def bookings_of_sessions(booking_log: DataFrame) -> DataFrame:
+    """Distinct bookings with the columns :data:`SESSION`, their hotel key and nightly price.
 
-    Bookings whose key is NULL can never belong to a session and are left out.
+    Bookings that lack one of these columns can never belong to a session and are left out.
     """
-    return (booking_log
-            .select(session_key().alias("session_key"), "booking_id",
+    return (booking_log.where(session_key().isNotNull())
+            .select("user_name", F.to_date("ts").alias("search_day"), "check_in", "booking_id",
                     hotel_key().alias("hotel_key"),
                     nightly_price(parse_amount("booking_amount"), "room_nights").alias("nightly_price"))
-            .where(F.col("session_key").isNotNull())
             .distinct())
 
 
 def session_bookings(search_log: DataFrame, booking_log: DataFrame) -> DataFrame:
     """Each session with its bookings; a session without one keeps one empty row."""
-    return (sessions(search_log)
-            .join(keyed_bookings(booking_log), "session_key", "left")
-            .select("session_key", "user_name", "booking_id", "hotel_key", "nightly_price"))
+    return (session_rollup(search_log)
+            .join(bookings_of_sessions(booking_log), SESSION, "left")
+            .select(session_key(ts="search_day").alias("session_key"), "user_name", "booking_id", "hotel_key", "nightly_price"))

@@ -14,7 +14,8 @@ booking gives one row with empty booking values). Columns:
 Plan shape: searches are rolled up with map-side combining (see
 ``operators.sessions``) and bookings are joined to the hotel catalog *before*
 they meet the sessions, so unbooked sessions (NULL hotel key) never pile up
-in one join partition; bookings without a hotel key bypass that join too. The two per-user lookups (profile segment and
+in one join partition. That join is on the columns that the roll-up ends with, so the
+sessions are not shuffled for it; bookings without a hotel key bypass that join too. The two per-user lookups (profile segment and
 favourite city) are joined to each other first, so the sessions are shuffled
 by user only once; AQE splits the partition of a very heavy user.
 """
@@ -24,11 +25,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayfunnel.functions import booked_label, is_favourite, label_missing, lead_bucket, price_bucket
+from stayfunnel.functions import (
+    booked_label, is_favourite, label_missing, lead_bucket, lead_days, price_bucket, session_key,
+)
 from stayfunnel.operators.catalog import hotel_catalog
 from stayfunnel.operators.favourites import favourite_city
 from stayfunnel.operators.joins import left_join
-from stayfunnel.operators.sessions import keyed_bookings, sessions
+from stayfunnel.operators.sessions import SESSION, bookings_of_sessions, session_rollup
 from stayfunnel.plans.profile import DEFAULT_AS_OF, profile_segments, user_profile
 from stayfunnel.session import job_dir
 from stayfunnel.tables import Tables, write_table
@@ -46,20 +49,20 @@ def session_features(search_log: DataFrame, booking_log: DataFrame, city_master:
         profile = user_profile(search_log, booking_log, as_of, close_gaps=close_gaps)
     catalog = hotel_catalog(hotel_map, city_master).select(
         "hotel_key", "city_type", F.col("city_id").alias("hotel_city_id"))
-    bookings = left_join(keyed_bookings(booking_log), catalog, "hotel_key")
+    bookings = left_join(bookings_of_sessions(booking_log), catalog, "hotel_key")
 
     per_user = (profile_segments(profile, close_gaps=close_gaps)
                 .select("user_name", "loyalty_bucket", "activity")
                 .join(favourite_city(search_log).select("user_name", F.col("city_id").alias("fav_city_id")),
                       "user_name", "left"))
 
-    rows = (sessions(search_log)
-            .join(bookings, "session_key", "left")
+    rows = (session_rollup(search_log)
+            .join(bookings, SESSION, "left")
             .join(per_user, "user_name", "left"))
     return rows.select(
         "user_name",
-        "session_key",
-        lead_bucket("ap_period").alias("ap_bucket"),
+        session_key(ts="search_day").alias("session_key"),
+        lead_bucket(lead_days("search_day")).alias("ap_bucket"),
         label_missing("city_type").alias("city_type"),
         price_bucket("nightly_price", close_gaps=close_gaps).alias("asp_bucket"),
         label_missing("loyalty_bucket").alias("loyalty_bucket"),

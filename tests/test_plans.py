@@ -28,6 +28,12 @@ def test_sessions_combine_map_side_before_every_shuffle_and_never_join(tables):
             assert "HashAggregate" in lines[i + 1], lines[i + 1]
 
 
+def test_sessions_are_shuffled_by_narrow_columns_and_not_again_for_bookings(tables):
+    plan = _plan(features.session_features(tables.search_log, tables.booking_log, tables.city_master, tables.hotel_map))
+    exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
+    assert exchanges and not any("session_key" in ln for ln in exchanges)
+
+
 def test_no_python_or_cartesian_in_core_jobs(spark, tables):
     jobs = [
         profile.user_profile(tables.search_log, tables.booking_log),
