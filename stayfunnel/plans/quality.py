@@ -8,6 +8,8 @@ traveler's history.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,38 +19,29 @@ from stayfunnel.operators.dedupe import distinct_bookings, distinct_searches
 from stayfunnel.operators.joins import left_join
 from stayfunnel.tables import SCHEMAS, Tables
 
+#: Types whose values group by exact equality; others are compared as text.
+EXACT_TYPES = (T.StringType, T.IntegralType, T.DateType, T.TimestampType, T.TimestampNTZType)
 RAW_TABLES = ["city_master", "hotel_map", "travelers", "search_log", "booking_log", "upload_lines"]
 
 
 def column_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, NULLs, blank texts and distinct values of every column of a table.
 
-    Each row is unpivoted into (column, value-as-text) pairs and counted per
-    distinct pair with a map-side partial aggregate; a second aggregate per
-    column then sums those counts. Text forms of ints, dates and timestamps
-    are distinct exactly when the values are.
+    Each column is counted apart: rows per distinct value with a map-side
+    partial aggregate, then the sum of those counts. So a task holds values of
+    one column at a time, in their own type, and the scan reads just that column.
     """
-    text_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
-    cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                 F.lit(c in text_cols).alias("is_text"))
-        for c in df.columns
-    ]))
-    per_value = (df.select(cells.alias("cell")).select("cell.*")
-                 .groupBy("column_name", "value", "is_text")
-                 .agg(F.count(F.lit(1)).alias("n")))
-    blank = F.col("is_text") & (F.trim("value") == "")
-    per_column = (per_value.groupBy("column_name")
-                  .agg(F.sum("n").alias("rows"),
-                       F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-                       F.sum(F.when(blank, F.col("n")).otherwise(0)).alias("empty"),
-                       F.count("value").alias("distinct_values")))
-    names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
-    zero = F.lit(0).cast("long")
-    return (names.join(per_column, "column_name", "left")
-            .select(F.lit(table_name).alias("table_name"), "column_name",
-                    *[F.coalesce(F.col(c).cast("long"), zero).alias(c)
-                      for c in ["rows", "nulls", "empty", "distinct_values"]]))
+    zero, columns = F.lit(0).cast("long"), []
+    for field in df.schema.fields:
+        value = F.col(field.name)
+        per_value = (df.select((value if isinstance(field.dataType, EXACT_TYPES) else value.cast("string")).alias("value"))
+                     .groupBy("value").agg(F.count(F.lit(1)).alias("n")))
+        blank = F.trim("value") == "" if isinstance(field.dataType, T.StringType) else F.lit(False)
+        counts = {"rows": F.sum("n"), "nulls": F.sum(F.when(F.col("value").isNull(), F.col("n"))),
+                  "empty": F.sum(F.when(blank, F.col("n"))), "distinct_values": F.count("value")}
+        columns.append(per_value.agg(*[F.coalesce(c, zero).alias(name) for name, c in counts.items()])
+                       .select(F.lit(table_name).alias("table_name"), F.lit(field.name).alias("column_name"), *counts))
+    return reduce(DataFrame.unionByName, columns)
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:

@@ -34,6 +34,11 @@ def test_sessions_are_shuffled_by_narrow_columns_and_not_again_for_bookings(tabl
     assert exchanges and not any("session_key" in ln for ln in exchanges)
 
 
+def test_column_profile_keeps_columns_apart(tables):
+    # unpivoted rows would put the values of all columns into one hash table
+    assert "Generate" not in _plan(quality.column_profile(tables.search_log, "search_log"))
+
+
 def test_no_python_or_cartesian_in_core_jobs(spark, tables):
     jobs = [
         profile.user_profile(tables.search_log, tables.booking_log),
