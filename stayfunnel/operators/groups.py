@@ -9,9 +9,16 @@ from stayfunnel.session import fresh_dir
 from stayfunnel.tables import write_table
 
 
+def shared_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
+    """The distinct members of the groups that have several; a group of one links nothing."""
+    rows = rows.select(group, member).distinct()
+    several = rows.groupBy(group).agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1).select(group)
+    return rows.join(several, group, "left_semi")
+
+
 def star_links(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Link every member of a group to the group's smallest one: (node, other), node > other."""
-    rows = rows.select(group, F.col(member).alias("node")).distinct()
+    rows = shared_groups(rows, group, member).withColumnRenamed(member, "node")
     smallest = rows.groupBy(group).agg(F.min("node").alias("other"))
     return rows.join(smallest, group).where(F.col("node") > F.col("other")).select("node", "other")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stayfunnel.operators.groups import group_leaders, star_links
 from stayfunnel.plans.quality import normalised_name
-from stayfunnel.tables import Tables
+from stayfunnel.session import fresh_dir
+from stayfunnel.tables import Tables, write_table
 
 SUGGESTED_CITIES = 5
 #: Cities of one searcher that are paired in one row; more are cut into blocks.
@@ -21,6 +22,8 @@ def resolve_travelers(search_log: DataFrame, booking_log: DataFrame) -> DataFram
     """
     users = (search_log.select("user_name").unionByName(booking_log.select("user_name"))
              .where(F.col("user_name").isNotNull()).distinct())
+    # stored, since the names are needed for the links and again for the result
+    users = write_table(users, f"{fresh_dir(search_log.sparkSession, 'users')}/users")
     on_devices = search_log.where(F.col("user_name").isNotNull() & F.col("device_id").isNotNull())
     links = (star_links(on_devices, "device_id", "user_name")
              .unionByName(star_links(users.withColumn("spelling", normalised_name()), "spelling", "user_name")))

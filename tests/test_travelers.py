@@ -5,7 +5,7 @@ import random
 import pandas as pd
 
 from conftest import data_dir
-from stayfunnel.operators.groups import group_leaders
+from stayfunnel.operators.groups import group_leaders, shared_groups, star_links
 from stayfunnel.plans.travelers import also_searched_cities, resolve_travelers
 from stayfunnel.tables import BOOKING_LOG, SEARCH_LOG, Tables
 
@@ -35,6 +35,13 @@ def test_leaders_of_chains_stars_and_random_links(spark):
     assert got == {n: first for n, first in expected.items() if n != first}
 
 
+def test_only_groups_with_several_members_are_linked(spark):
+    rows = spark.createDataFrame([(1, "b"), (1, "a"), (1, "b"), (1, "c"), (2, "x"), (2, "x"), (None, "y"), (None, "z")],
+                                 "device long, name string")
+    assert sorted(map(tuple, shared_groups(rows, "device", "name").collect())) == [(1, "a"), (1, "b"), (1, "c")]
+    assert sorted(map(tuple, star_links(rows, "device", "name").collect())) == [("b", "a"), ("c", "a")]
+
+
 def test_travelers_of_the_logs(spark):
     for scale in ("sf0.001", "odd"):
         t = Tables(spark, data_dir(scale))
