@@ -32,17 +32,19 @@ PAIR = ["user_name", "device_id"]
 CHUNK = PAIR + ["chunk_day", "chunk_hour"]
 
 
-def assign_journeys(search_log: DataFrame, gap_minutes: int = 10) -> DataFrame:
+def assign_journeys(search_log: DataFrame, gap_minutes: int = 10, copies: bool = True) -> DataFrame:
     """Every distinct search with a user and a time, with its journey and predecessor.
 
+    A log known to hold each search once needs no shuffle to find copies (``copies=False``).
+
     Columns: user_name, device_id, ts, search_id, city_id, booked, journey
     (struct of the journey's first ts and search_id), starts (whether the
     search opens its journey) and prev_city_id (city of the previous search
     of the same journey, NULL for the first).
     """
     gap = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
-    s = (distinct_searches(search_log.select("search_id", "user_name", "device_id", "ts",
-                                             "city_id", "bounced_at"))
+    s = search_log.select("search_id", "user_name", "device_id", "ts", "city_id", "bounced_at")
+    s = ((distinct_searches(s) if copies else s)
          .where(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
          .select(*PAIR, "ts", "search_id", "city_id", booked_flag().alias("booked"),
                  F.to_date("ts").alias("chunk_day"), F.hour("ts").alias("chunk_hour")))

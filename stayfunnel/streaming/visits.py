@@ -22,10 +22,10 @@ SILENT_MINUTES = 30
 VISIT_COLUMNS = [*PAIR, "started_at", "last_search_at", "searches", "last_city_id"]
 
 
-def visits(searches: DataFrame, silent_minutes: int = SILENT_MINUTES) -> DataFrame:
+def visits(searches: DataFrame, silent_minutes: int = SILENT_MINUTES, copies: bool = True) -> DataFrame:
     """One row per visit, with ``booked`` telling whether any of its searches was."""
     latest = F.max(F.struct("ts", "search_id", "city_id"))
-    return (assign_journeys(searches, silent_minutes).groupBy(*PAIR, "journey")
+    return (assign_journeys(searches, silent_minutes, copies).groupBy(*PAIR, "journey")
             .agg(F.min("ts").alias("started_at"), latest.alias("last"), F.count(F.lit(1)).alias("searches"),
                  (F.max("booked") == 1).alias("booked"))
             .select(*PAIR, "started_at", F.col("last.ts").alias("last_search_at"), "searches",
@@ -44,7 +44,8 @@ class VisitStore:
         rows = batch.where(F.col("user_name").isNotNull() & F.col("ts").isNotNull()).select(
             "search_id", *PAIR, "ts", "city_id", "bounced_at")
         touched = self.searches.append_new(rows, "search_id")
-        self.visits.recompute(touched, lambda buckets: visits(self.searches.read(buckets)))
+        # the stored log has each search once
+        self.visits.recompute(touched, lambda buckets: visits(self.searches.read(buckets), copies=False))
 
     def abandoned(self, stream_ended: bool = False) -> DataFrame:
         """Visits that are over and weren't booked.

@@ -5,6 +5,7 @@ import pytest
 from conftest import data_dir
 from stayfunnel.operators import sessions as S
 from stayfunnel.plans import features, journeys, profile, quality, reports
+from stayfunnel.streaming.visits import visits
 from stayfunnel.tables import Tables
 
 
@@ -34,6 +35,11 @@ def test_sessions_are_shuffled_by_narrow_columns_and_not_again_for_bookings(tabl
     assert exchanges and not any("session_key" in ln for ln in exchanges)
 
 
+def test_visits_of_unique_searches_are_shuffled_less(tables):
+    shuffles = [_plan(visits(tables.search_log, copies=c)).count("Exchange hashpartitioning") for c in (True, False)]
+    assert shuffles[1] <= shuffles[0] - 2
+
+
 def test_column_profile_keeps_columns_apart(tables):
     # unpivoted rows would put the values of all columns into one hash table
     assert "Generate" not in _plan(quality.column_profile(tables.search_log, "search_log"))
