@@ -2,13 +2,13 @@
 
 A session is one user's searches made on one day for one check-in day; its
 key is ``user#search-day#check-in``. The roll-up is a stack of hash
-aggregates -- distinct searches, then per search instant and city, per
-search instant, and per session -- each with a map-side partial step. No
-exchange ever carries the uncombined rows of one key, so neither a session
-holding a large share of all searches nor a search re-sent a great many
-times can load a single task; the price is one exchange per level, each
-smaller than the last. Exchanged rows name their session by user, search day
-and check-in day; the longer text key is only put together at the end.
+aggregates: distinct searches, then per search instant and city, per
+search instant, and per session. One exchange by session serves them all, and
+what it carries is combined map-side, so a search re-sent a great many times
+loads no task. A session is what one user searched in a day for one check-in
+day: even an account that holds a tenth of the log is spread over many tasks.
+Exchanged rows name their session by user, search day and check-in day; the
+longer text key is only put together at the end.
 
 Per-instant maxima are kept on purpose: ``searches`` is the largest number of
 searches sharing one timestamp, so searches minutes apart give 1.
@@ -88,11 +88,15 @@ def sessions_from_keyed(keyed: DataFrame) -> DataFrame:
 
 
 def session_rollup(search_log: DataFrame) -> DataFrame:
-    """:func:`sessions` by the columns :data:`SESSION`, without the text key and the lead that follow from them."""
+    """:func:`sessions` by the columns :data:`SESSION`, without the text key and the lead that follow from them.
+
+    The searches of a session travel as one set, without copies. All levels of the roll-up then run where the sets are.
+    """
+    search = F.struct("search_id", "ts", "city_name", booked_flag().alias("booked"))
     searches = (search_log.where(session_key().isNotNull())
-                .select("user_name", F.to_date("ts").alias("search_day"), "check_in", "search_id", "ts", "city_name",
-                        booked_flag().alias("booked"))
-                .distinct())
+                .groupBy("user_name", F.to_date("ts").alias("search_day"), "check_in")
+                .agg(F.collect_set(search).alias("searches"))
+                .select(*SESSION, F.inline("searches")))
     return (_instant_rollup(searches, SESSION).groupBy(*SESSION)
             .agg(F.max("city_search").alias("city_search"),
                  F.max("ts").alias("last_search_ts"),

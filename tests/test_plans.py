@@ -29,6 +29,10 @@ def test_sessions_combine_map_side_before_every_shuffle_and_never_join(tables):
             assert "HashAggregate" in lines[i + 1], lines[i + 1]
 
 
+def test_one_shuffle_serves_all_levels_of_the_session_rollup(tables):
+    assert _plan(S.session_rollup(tables.search_log)).count("Exchange hashpartitioning") == 1
+
+
 def test_sessions_are_shuffled_by_narrow_columns_and_not_again_for_bookings(tables):
     plan = _plan(features.session_features(tables.search_log, tables.booking_log, tables.city_master, tables.hotel_map))
     exchanges = [ln for ln in plan.splitlines() if "Exchange hashpartitioning" in ln]
