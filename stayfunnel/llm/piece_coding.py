@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from stayfunnel.llm.common import WordCache, add_text_columns, read_table
 
 MARK = "▁"
-#: Words whose ids a worker remembers.
-WORD_CACHE = 800_000
+#: Words whose ids a worker remembers, about 250 bytes each.
+WORD_CACHE = 300_000
+#: Bytes of text that are split into words at once; the words take some twenty times as much.
+SLICE_BYTES = 2 << 20
 
 _coders: dict = {}
 
@@ -137,7 +139,7 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text") -> D
         ends = np.cumsum([0, *[len(i) // 4 for i in ids]]).astype("int32")
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "int32")))]
 
-    return add_text_columns(docs, text_col, "piece_ids array<int>", encode)
+    return add_text_columns(docs, text_col, "piece_ids array<int>", encode, SLICE_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "piece_ids") -> DataFrame:

@@ -1,6 +1,7 @@
 """Piece ids against the model's own library, and round trips."""
 
 import os
+import sys
 
 from conftest import data_dir
 from hypothesis import given, settings, strategies as st
@@ -31,6 +32,14 @@ def test_random_words(texts):
     assert [list(memoryview(i).cast("i")) if i else [] for i in coder.encode(texts)] == OWN.encode(texts)
 
 
+def test_remembered_words_take_little_memory():
+    coder = piece_coding.PieceCoder(MODEL)
+    for start in range(0, 600_000, 100_000):
+        # made up for the test: words that all differ
+        coder.encode([" ".join(f"w{i}" for i in range(start, start + 100_000))])
+    assert sum(sys.getsizeof(x) for words in (coder.known.young, coder.known.old) for item in words.items() for x in item) < 60e6
+
+
 def test_a_very_long_word(spark):
     # made up for the test: a text without a single space
     word = "".join(chr(97 + i * i % 23) for i in range(300_000))
