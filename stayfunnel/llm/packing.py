@@ -62,14 +62,18 @@ class WordEncoder:
         self.known = WordCache(self._encode_words, WORD_CACHE)
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        parts = {w: (m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else ("", w) for w in words}
+        plain = {w: w.lower() for w in words if w.isascii() and w.isalpha()}
+        parts = {w: (m[1].lower(), m[2]) if (m := WORD_AND_MARKS.fullmatch(w)) else ("", w) for w in words if w not in plain}
         merge = self.tokenizer.model.tokenize
-        ids = {w: array("I", [t.id for t in merge(w.translate(self.spelling))]).tobytes() if w else b""
-               for w in {p[0] for p in parts.values()}}
+        ids = {"": b""}
+        for w in {*plain.values(), *[p[0] for p in parts.values()]} - {""}:
+            # the same letters with other marks behind them may have been met before
+            ids[w] = self.known.young.get(w) or array("I", [t.id for t in merge(w.translate(self.spelling))]).tobytes()
         rest = list({p[1] for p in parts.values()})
         marks = {w: array("I", e.ids).tobytes()
                  for w, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))}
-        return {w: ids[letters] + marks[after] for w, (letters, after) in parts.items()}
+        # ids also holds the letters alone, for later words
+        return ids | {w: ids[letters] for w, letters in plain.items()} | {w: ids[letters] + marks[after] for w, (letters, after) in parts.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text, in the machine's (little-endian) order."""

@@ -157,3 +157,12 @@ def test_masking(spark):
     df = spark.createDataFrame([("é a@b.org and +1 (269) 555-3296 4111111111111111 or +1 (269) 555-3296, end",), (None,), ("none",)], "text string")
     assert [r.text for r in personal_data.mask_personal_data(df).collect()] == [
         "é [EMAIL] and [PHONE] [CARD] or [PHONE], end", None, "none"]
+
+
+def test_letters_are_merged_once_whatever_marks_follow():
+    coder = packing.WordEncoder(TOKENIZER)
+    texts = ["Reservations, reservations. (reservations) été été, ÉTÉ", "reservations! 12, x9 a_b", "", " \n"]
+    coder.encode(["reservations, été;"])
+    assert {"reservations", "été"} <= coder.known.young.keys()
+    want = [e.ids for e in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "uint32").tolist() for ids in coder.encode(texts)] == want
