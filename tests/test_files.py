@@ -1,14 +1,17 @@
 """CSV readers and writers, cleaning helpers and repeatable shuffling."""
 
 import datetime as dt
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import types as T
 
 from stayfunnel.operators import cleaning
 from stayfunnel.operators.sampling import shuffle_rows
 from stayfunnel.sources import files
+from stayfunnel.tables import write_table
 
 
 def _write(path, text):
@@ -112,3 +115,10 @@ def test_csv_table_keeps_text_and_times(spark, scratch):
     files.append_csv_batch(spark.createDataFrame(rows[7:], schema), path)
     got = [tuple(r) for r in files.read_csv_table(spark, path, schema).orderBy("id").collect()]
     assert got == rows
+
+
+def test_stored_tables_are_compressed_well(spark, scratch):
+    stored = write_table(spark.range(1000).selectExpr("id", "concat('user', id) name"), f"{scratch}/compressed")
+    assert stored.count() == 1000
+    groups = [pq.ParquetFile(f).metadata.row_group(0) for f in glob.glob(f"{scratch}/compressed/*.parquet")]
+    assert {g.column(i).compression for g in groups for i in range(2)} == {"ZSTD"}
