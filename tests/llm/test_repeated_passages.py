@@ -1,5 +1,6 @@
 """Removed passages against a plain search for every string."""
 
+import hashlib
 from collections import Counter
 
 import numpy as np
@@ -68,3 +69,13 @@ def test_short_words_make_a_passage_too(spark):
                    1: f"\u00a0 {alone[2]}\n {alone[3]}", 6: ""}
     kept = {r.doc_id: r.kept_text for r in rp.remove_repeats(docs).collect()}
     assert kept[0] == texts[0]
+
+
+def test_job_returns_the_text_that_is_left(spark, scratch):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = words("shared", 60)
+    texts = [f"{words('a', 30)} {passage}", f"{passage} {words('b', 30)}", words("c", 90), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/passages/documents.parquet")
+    got = {r.doc_id: r for r in rp.repeated_passages_job(spark, f"{scratch}/passages").collect()}
+    assert [got[i].text for i in range(4)] == [words("a", 30) + " ", " " + words("b", 30), texts[2], ""]
+    assert all(r.n_bytes - r.n_removed == len(r.text) and r.kept_sha256 == hashlib.sha256(r.text.encode()).hexdigest() for r in got.values())
