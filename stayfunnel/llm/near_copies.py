@@ -9,6 +9,8 @@ keep the order, agreement follows edit similarity rather than mere overlap.
 Compared texts are aligned within a band around the diagonal: of the shingles
 they share, the longest chain in the order of both texts counts, relative to
 all shingles of the two. Links of 0.8 or more join texts into classes.
+Before that, short parity sketches rule out pairs that differ in too many
+shingles; they never rule out a link.
 
 Equal texts are one node throughout. Each sample's texts are compared with a
 leader, not with one another; different samples choose different leaders. Where
@@ -27,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfunnel.llm.common import read_table, text_slices
-from stayfunnel.session import work_dir
+from stayfunnel.session import fresh_dir, work_dir
+from stayfunnel.tables import write_table
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -38,6 +41,8 @@ SAMPLE_SHINGLES = 3
 LEADER_ORDERS = 4
 #: Numbers of further shingles by which a sample's texts are split to choose new leaders.
 SPLITS = (0, 1, 2, 3, 4, 6, 8, 11, 15, 20, 27, 36, 57)
+#: 64-bit words of a text's parity sketch.
+SKETCH_WORDS = 16
 
 _NONE = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -103,6 +108,19 @@ def order_samples(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return out, marks.reshape(len(sizes), -1)
 
 
+def parity_sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each text (row) bits that tell whether an odd number of its shingles falls on them.
+
+    A shingle that only one of two texts has changes one bit, so their sketches
+    never differ in more bits than the texts do in shingles.
+    """
+    bit = hashes * _MIX >> np.uint64(32)
+    word = np.repeat(np.arange(len(sizes)), sizes) * SKETCH_WORDS + (bit >> np.uint64(6)).astype("int64") % SKETCH_WORDS
+    out = np.zeros(len(sizes) * SKETCH_WORDS, "uint64")
+    np.bitwise_xor.at(out, word, np.uint64(1) << (bit & np.uint64(63)))
+    return out.view("int64").reshape(len(sizes), SKETCH_WORDS)
+
+
 def aligned_similarity(first: str, second: str, least: float = MIN_SIMILARITY) -> float:
     """Shingles in the longest common chain over all shingles; 0 if surely below ``least``."""
     (a, _), (b, _) = shingles([first]), shingles([second])
@@ -148,6 +166,15 @@ def connected(links: DataFrame) -> DataFrame:
         edges = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
 
 
+def _possible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
+    """``pairs`` without those that differ in more shingles than similar texts can."""
+    first, second = (sketches.select(F.col("node").alias(n), F.col("size").alias(f"{n}_size"), F.col("sketch").alias(f"{n}_sketch"))
+                     for n in "ab")
+    differ = F.aggregate(F.zip_with("a_sketch", "b_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    most = (F.col("a_size") + F.col("b_size")) * ((1 - least) / (1 + least)) + 1e-6
+    return pairs.join(first, "a").join(second, "b").where(differ <= most).select("a", "b")
+
+
 def _linked(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """Those of the ``pairs`` of nodes whose texts are similar, with their ``similarity``."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
@@ -173,31 +200,36 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
         for part in text_slices(batches, 0, 2 << 20):
             hashes, sizes = shingles(part.column(0).to_pylist())
             codes, marks = order_samples(hashes, sizes)
-            own = [None] * codes.size
+            own, sketches = [None] * codes.size, [None] * codes.size
             own[::SAMPLES] = [m.tobytes() for m in marks]  # once for each text
+            sketches[::SAMPLES] = list(parity_sketches(hashes, sizes))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(codes.ravel().view("int64")), pa.array(np.tile(np.arange(SAMPLES, dtype="int32"), len(sizes))),
-                 pa.array(np.repeat(part.column(1).to_numpy(), SAMPLES)), pa.array(np.repeat(sizes, SAMPLES)), pa.array(own, pa.binary())],
-                names=["code", "sample", "node", "size", "marks"])
+                 pa.array(np.repeat(part.column(1).to_numpy(), SAMPLES)), pa.array(np.repeat(sizes, SAMPLES)), pa.array(own, pa.binary()),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                names=["code", "sample", "node", "size", "marks", "sketch"])
 
-    work_dir(docs.sparkSession)
-    samples = texts.mapInArrow(sample, "code long, sample int, node long, size long, marks binary").distinct().checkpoint()
+    samples = texts.mapInArrow(sample, "code long, sample int, node long, size long, marks binary, sketch array<long>").distinct()
+    samples = write_table(samples, fresh_dir(docs.sparkSession, "text-samples"))  # columns take less room than a checkpoint
+    once = samples.where("sample = 0").select("node", "size", "marks", "sketch")
     similar_size = F.least("size", "leader.size") >= least * F.greatest("size", "leader.size")
     pair = {"a": F.least("node", "leader.node"), "b": F.greatest("node", "leader.node")}
 
     order = F.xxhash64(F.col("sample") % LEADER_ORDERS, "node")
     leaders = (samples.groupBy("code").agg(F.min_by(F.struct("node", "size"), order).alias("leader"), F.count("node").alias("n"))
                .where("n > 1").select("code", "leader"))
-    members = samples.drop("marks").join(leaders, "code").where("node != leader.node").withColumns(pair)
+    members = samples.drop("marks", "sketch").join(leaders, "code").where("node != leader.node").withColumns(pair)
     pairs = members.where(similar_size).select("a", "b").distinct().checkpoint()
-    links = _linked(texts, pairs, least).checkpoint()
+    links = _linked(texts, _possible(pairs, once, least).checkpoint(), least).checkpoint()
 
     # texts that are linked so far, directly or over others, have the same tie and need no further comparison
     tied = (members.select("code", "sample", "node", "size").join(connected(links), "node", "left")
             .select("code", "sample", "node", "size", F.coalesce("root", "node").alias("tie")).checkpoint())
     mixed = tied.groupBy("code").agg(F.min("tie").alias("low"), F.max("tie").alias("high")).where("low < high").select("code")
     others = F.expr(f"substring(concat(marks, marks), {SAMPLE_SHINGLES} * (sample + 1) + 1, {SAMPLE_SHINGLES * (SAMPLES - 1)})")
-    parts = (tied.join(mixed, "code", "left_semi").join(samples.where("sample = 0").select("node", "marks"), "node")
+    unresolved = (tied.join(mixed, "code", "left_semi").groupBy("node", "size", "tie")
+                  .agg(F.collect_list(F.struct("code", "sample")).alias("own")))  # at most SAMPLES of each text
+    parts = (unresolved.join(once.select("node", "marks"), "node").select("node", "size", "tie", "marks", F.inline("own"))
              .withColumn("others", others).withColumn("split", F.explode(F.array(*map(F.lit, SPLITS))))
              .select(F.xxhash64("code", "split", F.expr("substring(others, 1, split)")).alias("part"), "node", "size", "tie",
                      F.xxhash64(F.col("sample") % LEADER_ORDERS, "split", "node").alias("order")))
@@ -209,8 +241,8 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
                                          F.min("tie").alias("low"), F.max("tie").alias("high"))
                .where("low < high").select("part", F.explode("two").alias("leader")))
     more = (parts.join(leaders, "part").where("tie != leader.tie").where(similar_size).withColumns(pair)
-            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti").checkpoint())
-    return links.unionByName(_linked(texts, more, least))
+            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    return links.unionByName(_linked(texts, _possible(more, once, least).checkpoint(), least))
 
 
 def near_copy_classes(docs: DataFrame, text_col: str = "text", least: float = MIN_SIMILARITY) -> DataFrame:

@@ -73,3 +73,17 @@ def test_near_copies_within_a_family_of_similar_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     near = {r.doc_id: r.near_class for r in nc.near_copy_classes(docs).collect()}
     assert sum(near[i] != near[i + 120] for i in range(120)) == 0
+
+
+def test_sketches_rule_out_pairs_but_no_link(spark):
+    rng = np.random.default_rng(6)
+    frame = " ".join(f"w{i}" for i in range(400))
+    texts = [frame] + [edited(rng, frame, e) for e in range(1, 60) for _ in range(3)]
+    hashes, sizes = nc.shingles(texts)
+    sketches = nc.parity_sketches(hashes, sizes)
+    table = spark.createDataFrame([(i, int(n), s.tolist()) for i, (n, s) in enumerate(zip(sizes, sketches))],
+                                  "node long, size long, sketch array<long>")
+    pairs = spark.createDataFrame([(i, j) for j in range(len(texts)) for i in range(0, j, 5)], "a long, b long")
+    left = {tuple(r) for r in nc._possible(pairs, table, 0.8).collect()}
+    similar = {(r.a, r.b) for r in pairs.collect() if nc.aligned_similarity(texts[r.a], texts[r.b]) >= 0.8}
+    assert similar and similar <= left and len(left) < 1.5 * len(similar)
