@@ -43,6 +43,8 @@ LEADER_ORDERS = 4
 SPLITS = (0, 1, 2, 3, 4, 6, 8, 11, 15, 20, 27, 36, 57)
 #: 64-bit words of a text's parity sketch.
 SKETCH_WORDS = 16
+#: Links between texts that are stored together while classes are put together.
+LINKS_PER_PARTITION = 200_000
 
 _NONE = np.uint64(2**64 - 1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -147,10 +149,12 @@ def connected(links: DataFrame) -> DataFrame:
     """``node`` and the least node of its component, ``root``, for all nodes of the links ``a``, ``b``.
 
     Every round hangs each node's neighbours on its least neighbour, once for
-    the larger and once for the smaller ones, until only stars are left.
+    the larger and once for the smaller ones, until only stars are left. Links
+    are stored in partitions that suit their number, so that few links make few files.
     """
     work_dir(links.sparkSession)
-    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").distinct().checkpoint()
+    edges = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).where("u != v").checkpoint()
+    ways = F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v")))
     state = None
     while True:
         summary = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
@@ -158,12 +162,14 @@ def connected(links: DataFrame) -> DataFrame:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
                 edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
         state = summary
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        partitions = 1 + summary[0] // LINKS_PER_PARTITION
+        both = edges.coalesce(partitions).select(F.inline(ways))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).repartition("u").distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
-        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = small.unionByName(least.withColumnRenamed("m", "v")).distinct().checkpoint()
+        # a node's link to its least neighbour stays, its other neighbours move there
+        small = large.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"), F.col("m").alias("v"))
+        edges = small.coalesce(partitions).checkpoint()
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, least: float) -> DataFrame:
@@ -217,7 +223,7 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
 
     order = F.xxhash64(F.col("sample") % LEADER_ORDERS, "node")
     leaders = (samples.groupBy("code").agg(F.min_by(F.struct("node", "size"), order).alias("leader"), F.count("node").alias("n"))
-               .where("n > 1").select("code", "leader"))
+               .where("n > 1").select("code", "leader").checkpoint())
     members = samples.drop("marks", "sketch").join(leaders, "code").where("node != leader.node").withColumns(pair)
     pairs = members.where(similar_size).select("a", "b").distinct().checkpoint()
     links = _linked(texts, _possible(pairs, once, least).checkpoint(), least).checkpoint()
@@ -234,13 +240,16 @@ def near_copy_links(docs: DataFrame, text_col: str = "text", least: float = MIN_
              .select(F.xxhash64("code", "split", F.expr("substring(others, 1, split)")).alias("part"), "node", "size", "tie",
                      F.xxhash64(F.col("sample") % LEADER_ORDERS, "split", "node").alias("order")))
     # within a part, one text stands for all that are in one class already; each part picks its own
-    parts = parts.groupBy("part", "tie").agg(F.min_by("node", "order").alias("node"), F.min_by("size", "order").alias("size"),
-                                             F.min("order").alias("order"))
-    whole = F.struct("node", "size", "tie")
-    leaders = (parts.groupBy("part").agg(F.array(F.min_by(whole, "order"), F.max_by(whole, "order")).alias("two"),
-                                         F.min("tie").alias("low"), F.max("tie").alias("high"))
-               .where("low < high").select("part", F.explode("two").alias("leader")))
-    more = (parts.join(leaders, "part").where("tie != leader.tie").where(similar_size).withColumns(pair)
+    parts = parts.groupBy("part", "tie").agg(F.min(F.struct("order", "node", "size")).alias("text"))
+    whole = F.struct("text", "tie")
+    # the two leaders meet once: the first is no candidate of the last
+    two = F.array(F.struct(F.col("first").alias("leader"), F.lit(None).cast("long").alias("met")),
+                  F.struct(F.col("last").alias("leader"), F.col("first.text.node").alias("met")))
+    leaders = (parts.groupBy("part").agg(F.min(whole).alias("first"), F.max(whole).alias("last")).where("first != last")
+               .select("part", F.inline(two))
+               .select("part", F.struct("leader.text.node", "leader.text.size", "leader.tie").alias("leader"), "met"))
+    parts = parts.select("part", "tie", "text.node", "text.size")
+    more = (parts.join(leaders, "part").where("not tie <=> leader.tie and not node <=> met").where(similar_size).withColumns(pair)
             .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
     return links.unionByName(_linked(texts, _possible(more, once, least).checkpoint(), least))
 

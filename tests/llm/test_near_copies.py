@@ -1,6 +1,7 @@
 """Near-copy classes against brute-force shingle overlap."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -51,6 +52,23 @@ def test_chain_becomes_one_component(spark):
     assert got == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_few_links_make_few_files(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(5, 0)] * 9, "a long, b long")
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")
+    old = {n: spark.conf.get(n) for n in names}
+    stored = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(stored.rglob("part-*"))
+    try:
+        for name, value in zip(names, ("40", "false")):
+            spark.conf.set(name, value)
+        got = sorted(tuple(r) for r in nc.connected(links).select("node", "root").collect())
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert got == [(i, 0) for i in range(61)]
+    assert 0 < len(set(stored.rglob("part-*")) - before) < 40  # all rounds together; one round has 40 partitions
+
+
 def test_order_counts():
     a = " ".join(map(str, range(200)))
     b = " ".join(map(str, [*range(100, 200), *range(100)]))
