point_in_time_features: only busy accounts' hours are added up apart

Symptom: point_in_time_features shuffled 1,031 MB for 80 MB of input, because every user's events were grouped by hour and the hours joined back to all events.
Evidence: on ten times the sf0.1 logs the plan had 13 exchanges and 2 sort-merge joins, and most users have about one event an hour, so the hourly rows were nearly as many as the events.
Fix: running_totals cuts only the busiest accounts into hours (at most 1,000, found by a sketch of fixed size) and passes their earlier totals on as rows of the same window; everyone else is one window, and no table is joined to all events but that short list.
Effect: at 1 GB of input CPU 1311 -> 734 s, shuffle 10.70 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.55 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 302 MB; at 6 GB of input CPU 5732 -> 2837 s, shuffle 64.87 -> 25.98 GB, spill 0.00 -> 0.00 GB, read 8.31 -> 9.30 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 570 MB; with hot keys, at 1 GB of input CPU 1185 -> 840 s, shuffle 9.83 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.49 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -1,49 +1,58 @@
 """What had happened up to the moment of each row.
 
-A window over all rows of a user would sort them in one task, and one account
-can hold a tenth of the log. Here time is cut into hours: each hour of a key
-is its own window, and the totals of the hours before it come from a window
-over one row per hour. Both parts are then combined.
+A window over all rows of a user sorts them in one task. That is cheap for
+nearly everyone, but one account can hold a tenth of the log. The time of such
+busy accounts is cut into hours: each hour is a window of its own and begins
+with a row that carries the totals of the hours before it. Only the busy
+accounts' events are shuffled a second time, to add up their hours.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Per kind of total: its aggregate and how two partial results combine.
-KINDS = {
-    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
-    "min": (F.min, F.least),
-    "max": (F.max, F.greatest),
-}
+#: At most so many values count as busy; any other one holds less than a thousandth of the rows.
+BUSIEST = 1000
 FRAME_ENDS = {"before": "INTERVAL '0.000001' SECOND PRECEDING", "at": "CURRENT ROW"}
 
 
-def running_totals(events: DataFrame, keys: list[str], totals: dict[str, tuple[str, str]],
+def busiest(logs: list[DataFrame], key: str) -> DataFrame:
+    """``_busy``: hashes of the values of ``key`` with the most rows in ``logs``, from a small sketch of each task.
+
+    Estimated: it decides how rows are spread, never what they add up to.
+    """
+    rows = reduce(DataFrame.unionByName, [log.select(F.xxhash64(key).alias("_busy")) for log in logs])
+    top = rows.agg(F.expr(f"approx_top_k(_busy, {BUSIEST})").alias("top"))
+    return top.select(F.explode("top.item").alias("_busy"))
+
+
+def running_totals(events: DataFrame, keys: list[str], totals: dict[str, tuple[str, str]], busy: DataFrame,
                    upto: str = "before") -> DataFrame:
     """Add to each event the totals over the earlier events of the same keys.
 
     ``totals`` maps a new column to (kind, column), the kind being ``sum``,
     ``min`` or ``max``. Events need a non-NULL ``ts``. ``upto="before"`` counts
     events with a smaller ``ts`` only, ``"at"`` also those of the same
-    instant. A sum over nothing is 0, a minimum or maximum NULL. Events with a
-    NULL key see only events of their own hour, so callers blank those.
+    instant. A sum over nothing is 0, a minimum or maximum NULL. ``busy`` is
+    what :func:`busiest` finds for the first key.
     """
-    hourly = events.withColumn("_hour", F.date_trunc("hour", "ts").cast("timestamp_ntz"))
-    by_hour = ", ".join([*keys, "_hour"])
-    within = hourly.select("*", *[
-        F.expr(f"{kind}({column}) OVER (PARTITION BY {by_hour} ORDER BY ts "
-               f"RANGE BETWEEN UNBOUNDED PRECEDING AND {FRAME_ENDS[upto]})").alias(f"_in_{name}")
-        for name, (kind, column) in totals.items()])
-
-    hours = hourly.groupBy(*keys, "_hour").agg(
-        *[KINDS[kind][0](column).alias(f"_of_{name}") for name, (kind, column) in totals.items()])
+    is_busy, hour = F.xxhash64(keys[0]) == F.col("_busy"), F.date_trunc("hour", "ts").cast("timestamp_ntz")
+    hours = (events.join(F.broadcast(busy), is_busy, "left_semi").groupBy(*keys, hour.alias("_hour"))
+             .agg(*[F.expr(f"{kind}({column})").alias(f"_{name}") for name, (kind, column) in totals.items()]))
     earlier = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    before = hours.select(*keys, "_hour", *[
-        KINDS[kind][0](f"_of_{name}").over(earlier).alias(f"_pre_{name}") for name, (kind, _) in totals.items()])
-
-    return within.join(before, [*keys, "_hour"], "left").select(
-        *events.columns,
-        *[KINDS[kind][1](F.col(f"_in_{name}"), F.col(f"_pre_{name}")).alias(name)
-          for name, (kind, _) in totals.items()])
+    carried = hours.select(*keys, "_hour", F.expr("_hour - INTERVAL '0.000001' SECOND").alias("ts"), F.lit(True).alias("_carried"), *[
+        F.expr(f"{kind}(_{name})").over(earlier).alias(f"_{name}") for name, (kind, _) in totals.items()])
+
+    rows = (events.join(F.broadcast(busy), is_busy, "left")
+            .select(*events.columns, F.when(F.col("_busy").isNotNull(), hour).alias("_hour"), F.lit(False).alias("_carried"),
+                    *[F.col(column).alias(f"_{name}") for name, (_, column) in totals.items()])
+            .unionByName(carried, allowMissingColumns=True))
+    over = (f"OVER (PARTITION BY {', '.join(keys)}, _hour ORDER BY ts "
+            f"RANGE BETWEEN UNBOUNDED PRECEDING AND {FRAME_ENDS[upto]})")
+    return (rows.select("*", *[F.expr(f"{kind}(_{name}) {over}").alias(name) for name, (kind, _) in totals.items()])
+            .where(~F.col("_carried"))
+            .select(*events.columns, *[F.coalesce(name, F.lit(0)).alias(name) if kind == "sum" else name
+                                       for name, (kind, _) in totals.items()]))

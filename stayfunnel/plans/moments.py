@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayfunnel.functions import booked_flag, days_between, lead_days, loyalty_bucket, seconds_between
-from stayfunnel.operators.history import running_totals
+from stayfunnel.operators.history import busiest, running_totals
 from stayfunnel.tables import Tables
 
 
@@ -19,9 +19,9 @@ def point_in_time_features(search_log: DataFrame, booking_log: DataFrame) -> Dat
     searches = (search_log.where(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
                 .select("search_id", "user_name", "ts", "city_id", lead_days().alias("lead"),
                         booked_flag().alias("booked")).distinct())
-    one = F.lit(1).cast("long")
+    one, busy = F.lit(1).cast("long"), busiest([search_log, booking_log], "user_name")
     in_city = running_totals(searches.withColumn("_one", one), ["user_name", "city_id"],
-                             {"prior_city_searches": ("sum", "_one")})
+                             {"prior_city_searches": ("sum", "_one")}, busy).drop("_one")
     bookings = (booking_log.where(F.col("user_name").isNotNull() & F.col("ts").isNotNull())
                 .select("booking_id", "user_name", "ts").distinct())
     events = (in_city.select("*", one.alias("_search"), F.col("ts").alias("_search_ts"))
@@ -29,7 +29,7 @@ def point_in_time_features(search_log: DataFrame, booking_log: DataFrame) -> Dat
                            allowMissingColumns=True))
     seen = running_totals(events, ["user_name"], {
         "prior_searches": ("sum", "_search"), "prior_bookings": ("sum", "_booking"),
-        "last_search": ("max", "_search_ts"), "last_booking": ("max", "_booking_ts")})
+        "last_search": ("max", "_search_ts"), "last_booking": ("max", "_booking_ts")}, busy)
     return seen.where(F.col("_search") == 1).select(
         "search_id", "user_name", "ts", "prior_searches", "prior_bookings",
         F.when(F.col("city_id").isNull(), 0).otherwise(F.col("prior_city_searches")).cast("long")
@@ -57,7 +57,8 @@ def search_to_booking_path(booking_log: DataFrame, booking_times: DataFrame, sea
               .unionByName(bookings.select("booking_id", "user_name", "city_id", F.col("created_at").alias("ts"),
                                            "named_ts"), allowMissingColumns=True))
     seen = running_totals(events, ["user_name", "city_id"], {
-        "city_searches": ("sum", "_search"), "first_search_ts": ("min", "_search_ts")}, upto="at")
+        "city_searches": ("sum", "_search"), "first_search_ts": ("min", "_search_ts")},
+        busiest([search_log, booking_log], "user_name"), upto="at")
     return seen.where(F.col("booking_id").isNotNull()).select(
         "booking_id", F.col("ts").alias("created_at"),
         seconds_between("named_ts", "ts").alias("latency_seconds"), "city_searches", "first_search_ts")
