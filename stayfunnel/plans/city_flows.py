@@ -85,14 +85,16 @@ def frequent_city_paths(search_log: DataFrame, city_master: DataFrame, min_share
     least = max(min_users / max(1, total), min_share)
     users = searches.select("user_name", "city_id").distinct().groupBy("city_id").agg(F.count(F.lit(1)).alias("n"))
     enough = users.where((F.col("n") >= min_users) & (F.col("n") / F.lit(total) >= min_share))
-    instants = (searches.join(enough.select("city_id"), "city_id", "left_semi").groupBy("user_name", "ts")
+    # few at any size: at most the mean number of cities that a user searches, divided by min_share
+    instants = (searches.join(F.broadcast(enough.select("city_id")), "city_id", "left_semi").groupBy("user_name", "ts")
                 .agg(F.array_sort(F.collect_set("city_id")).alias("cities")))
     before = F.lag("cities").over(Window.partitionBy("user_name").orderBy("ts"))
     changes = instants.withColumn("_before", before).where((F.size("cities") > 1) | ~F.col("cities").eqNullSafe(F.col("_before")))
     sequences = (changes.groupBy("user_name").agg(F.array_sort(F.collect_list(F.struct("ts", "cities"))).alias("steps"))
                  .select(F.col("steps.cities").alias("sequence")))
     # a hair less than the least share, so that rounding loses no path; the exact test follows
-    found = PrefixSpan(minSupport=least * (1 - 1e-9), maxPatternLength=2 ** 31 - 1).findFrequentSequentialPatterns(sequences)
+    found = (PrefixSpan(minSupport=least * (1 - 1e-9), maxPatternLength=2 ** 31 - 1)
+             .findFrequentSequentialPatterns(materialize(sequences)))
     path = F.flatten("sequence")
     differ = F.forall(F.sequence(F.lit(1), F.size(path) - 1), lambda i: F.element_at(path, i) != F.element_at(path, i + 1))
     single = F.forall("sequence", lambda cities: F.size(cities) == 1)

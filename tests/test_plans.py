@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from stayfunnel.operators import sessions as S
-from stayfunnel.plans import features, journeys, profile, quality, reports
+from stayfunnel.plans import city_flows, features, journeys, profile, quality, reports
 from stayfunnel.streaming.visits import visits
 from stayfunnel.tables import Tables
 
@@ -44,6 +44,14 @@ def test_visits_of_unique_searches_are_shuffled_less(tables):
     assert shuffles[1] <= shuffles[0] - 2
 
 
+def test_paths_are_mined_from_stored_sequences(tables, monkeypatch):
+    mine, plans = city_flows.PrefixSpan.findFrequentSequentialPatterns, []
+    monkeypatch.setattr(city_flows.PrefixSpan, "findFrequentSequentialPatterns", lambda self, rows: plans.append(_plan(rows)) or mine(self, rows))
+    city_flows.frequent_city_paths(tables.search_log, tables.city_master)
+    # mining reads its input several times, and must not build it from the log each time
+    assert plans and "Exchange" not in plans[0] and "FileScan" not in plans[0]
+
+
 def test_column_profile_keeps_columns_apart(tables):
     # unpivoted rows would put the values of all columns into one hash table
     assert "Generate" not in _plan(quality.column_profile(tables.search_log, "search_log"))

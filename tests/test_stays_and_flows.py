@@ -7,6 +7,7 @@ from itertools import groupby
 import numpy as np
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from stayfunnel.plans import city_flows, matching, stays
 from stayfunnel.tables import BOOKING_LOG, HOTEL_MAP, Tables
@@ -106,6 +107,14 @@ def test_frequent_city_paths(spark):
     assert got == expected and len(got) > 3
 
 
+def test_paths_ignore_copies_and_searches_that_lack_a_key(spark):
+    rows = [(10 * n + i, user, f"2025-01-01 10:0{i}:00", city) for n, user in enumerate("abcd") for i, city in enumerate("xyy")]
+    odd = [(90, None, "2025-01-01 10:00:00", "x"), (91, "a", None, "x"), (92, "e", "2025-01-01 10:00:00", "unknown"), (93, "e", "2025-01-01 10:01:00", None)]
+    searches = spark.createDataFrame(rows + rows + odd, "search_id long, user_name string, ts string, city_id string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    cities = spark.createDataFrame([("x",), ("y",), ("y",)], "city_id string")
+    assert [tuple(r) for r in city_flows.frequent_city_paths(searches, cities).collect()] == [(["x", "y"], 4, 1.0)]
+
+
 def test_names_match_by_characters(spark):
     rows = [("1", "u", "x", "Grand Hôtel", 0, 1), ("2", "u", "x", "Grand Hotel", 0, 1), ("3", "u", "y", "Any", 0, 1), ("3", "u", "y", "Any", 0, 1), ("4", "u", "x", "", 0, 1)]
     hotels = [(name, None, city, None) for city, name in [("x", "Grand Hotel"), ("x", "Grand Hötel"), ("x", "Ab"), ("x", "Aa"), ("x", None), (None, "Any")]]
